@@ -44,5 +44,6 @@ def timestamp_literal(instant) -> Column:
 
     if instant.tzinfo is None:
         instant = instant.replace(tzinfo=dt.timezone.utc)
-    micros = int(round(instant.timestamp() * 1_000_000))
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (instant - epoch) // dt.timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(micros))
