@@ -191,3 +191,10 @@ def apply_cooldown(candidates: DataFrame, keys: list[str], cooldown: int = COOLD
         return pdf.loc[keep, columns]
 
     return runs.groupBy(*keys, "_run").applyInPandas(scan, schema)
+
+
+def outbox_payloads(alerts: DataFrame) -> DataFrame:
+    """One JSON notification document per critical alert; warnings give nothing."""
+    doc = F.to_json(F.struct("symbol", "alert_type", "rule_name", "price", "indicator_value", "threshold",
+                             "alert_time", "message"))
+    return alerts.where(F.col("severity") == "CRITICAL").select("symbol", "alert_time", doc.alias("payload"))

@@ -66,17 +66,10 @@ def alert_cooldown(spark: SparkSession, root: str) -> DataFrame:
     return al.apply_cooldown(candidates, ["symbol", "rule_name"]).select(*ALERT_FIELDS)
 
 
-def outbox_payloads(alerts: DataFrame) -> DataFrame:
-    """One JSON notification document per critical alert."""
-    doc = F.to_json(F.struct("symbol", "alert_type", "rule_name", "price", "indicator_value", "threshold",
-                             "alert_time", "message"))
-    return alerts.where(F.col("severity") == "CRITICAL").select("symbol", "alert_time", doc.alias("payload"))
-
-
 def alert_outbox(spark: SparkSession, root: str) -> DataFrame:
     """Critical alerts' payloads, appended to an outbox table and read back."""
     path = f"{new_run_dir(spark, 'alert_outbox')}/alert_outbox"
-    outbox_payloads(FeedContext(spark, root).stream_alerts).write.mode("append").parquet(path)
+    al.outbox_payloads(FeedContext(spark, root).stream_alerts).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
