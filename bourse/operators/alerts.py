@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bourse.operators.scan import clustered, ordered_scan
 from bourse.settings import (
     BAND_K,
     BAND_PCT,
@@ -173,7 +174,9 @@ def cooldown_keep(times: list[int], cooldown: int = COOLDOWN_SECONDS) -> list[bo
 def apply_cooldown(candidates: DataFrame, keys: list[str], cooldown: int = COOLDOWN_SECONDS) -> DataFrame:
     """Emit a candidate unless an alert with the same ``keys`` was emitted less than ``cooldown`` s before.
 
-    Suppressed candidates do not extend the wait.
+    Suppressed candidates do not extend the wait. Runs of candidates separated by at least the
+    cooldown are independent, so rows are clustered by key and run (spreading a busy key over
+    many tasks) and one ordered pass keeps the last emitted time per run.
     """
     w = Window.partitionBy(*keys).orderBy("alert_time")
     t = F.unix_micros("alert_time")
@@ -183,14 +186,23 @@ def apply_cooldown(candidates: DataFrame, keys: list[str], cooldown: int = COOLD
         "_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
     ).drop("_start")
     columns = candidates.columns
-    schema = candidates.schema
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_t", kind="mergesort").reset_index(drop=True)
-        keep = cooldown_keep(pdf["_t"].astype("int64").tolist(), cooldown * 1_000_000)
-        return pdf.loc[keep, columns]
-
-    return runs.groupBy(*keys, "_run").applyInPandas(scan, schema)
+    limit = cooldown * 1_000_000
+
+    class State:
+        def __init__(self):
+            self.last = None
+
+    def step(st, part: pd.DataFrame) -> pd.DataFrame:
+        keep = []
+        for x in part["_t"].astype("int64").tolist():
+            ok = st.last is None or x - st.last >= limit
+            keep.append(ok)
+            if ok:
+                st.last = x
+        return part.loc[keep, columns]
+
+    ordered = clustered(runs, [*keys, "_run"], ["_t"])
+    return ordered_scan(ordered, [*keys, "_run"], candidates.schema, State, step)
 
 
 def outbox_payloads(alerts: DataFrame) -> DataFrame:

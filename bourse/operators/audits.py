@@ -88,11 +88,11 @@ def raw_bar_audit(raw: DataFrame) -> DataFrame:
     both = counts.crossJoin(distinct)
     rows = F.array(
         F.struct(F.lit("missing_columns").alias("check_name"), F.lit(missing).cast("long").alias("failing")),
-        F.struct(F.lit("rows_with_null"), F.col("rows_with_null").cast("long")),
-        F.struct(F.lit("duplicate_rows"), (F.col("_rows") - F.col("_distinct")).cast("long")),
-        F.struct(F.lit("non_positive_price"), F.col("non_positive_price").cast("long")),
-        F.struct(F.lit("negative_volume"), F.col("negative_volume").cast("long")),
-        F.struct(F.lit("bad_ohlc_order"), F.col("bad_ohlc_order").cast("long")),
+        F.struct(F.lit("rows_with_null").alias("check_name"), F.col("rows_with_null").cast("long").alias("failing")),
+        F.struct(F.lit("duplicate_rows").alias("check_name"), (F.col("_rows") - F.col("_distinct")).cast("long").alias("failing")),
+        F.struct(F.lit("non_positive_price").alias("check_name"), F.col("non_positive_price").cast("long").alias("failing")),
+        F.struct(F.lit("negative_volume").alias("check_name"), F.col("negative_volume").cast("long").alias("failing")),
+        F.struct(F.lit("bad_ohlc_order").alias("check_name"), F.col("bad_ohlc_order").cast("long").alias("failing")),
     )
     return both.select(F.inline(rows))
 

@@ -2,21 +2,20 @@
 
 Moving means, lags and gaps are native window functions. EMA and Wilder RSI depend on their own
 previous value, which no window frame can express, so they are computed by one ordered pass per
-entity in ``applyInPandas``; a group is one entity's daily history, a few hundred rows a year.
-The pass runs on the partitioning the windows already produced, so it adds no shuffle.
+entity: rows are clustered by entity and date once, the windows run on that clustering, and a
+``mapInPandas`` pass walks it in order with a few numbers of state per entity, so the whole
+job has one shuffle and no entity's history is ever held in memory at once.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from bourse.functions.numeric import round_half_away
+from bourse.operators.scan import clustered, ordered_scan
 from bourse.settings import (
     AVG_VOLUME_PERIOD,
     EMA_PERIOD,
@@ -93,29 +92,66 @@ def _with_fields(schema: StructType, names: list[str]) -> StructType:
     return StructType(list(schema.fields) + [StructField(n, DoubleType(), True) for n in names])
 
 
+class _DailyState:
+    """Running EMA values, Wilder averages and row count of one entity."""
+
+    __slots__ = ("n", "prev", "e20", "e12", "e26", "sg", "sl", "g", "lo")
+
+    def __init__(self):
+        self.n = 0
+        self.prev = self.e20 = self.e12 = self.e26 = None
+        self.sg = self.sl = 0.0
+        self.g = self.lo = None
+
+
+def _daily_step(close: str):
+    a20, a12, a26 = 2.0 / (EMA_PERIOD + 1), 2.0 / (MACD_FAST + 1), 2.0 / (MACD_SLOW + 1)
+    p = RSI_PERIOD
+
+    def step(st: _DailyState, part: pd.DataFrame) -> pd.DataFrame:
+        ema20, rsi, macd = [], [], []
+        for x in part[close].astype(float).tolist():
+            st.n += 1
+            if st.e20 is None:
+                st.e20 = st.e12 = st.e26 = x
+            else:
+                st.e20 = (1.0 - a20) * st.e20 + a20 * x
+                st.e12 = (1.0 - a12) * st.e12 + a12 * x
+                st.e26 = (1.0 - a26) * st.e26 + a26 * x
+            r = None
+            if st.prev is not None:
+                ch = x - st.prev
+                gain, loss = max(ch, 0.0), max(-ch, 0.0)
+                if st.n <= p + 1:
+                    st.sg += gain
+                    st.sl += loss
+                    if st.n == p + 1:
+                        st.g, st.lo = st.sg / p, st.sl / p
+                        r = _rsi(st.g, st.lo)
+                else:
+                    st.g = ((p - 1) * st.g + gain) / p
+                    st.lo = ((p - 1) * st.lo + loss) / p
+                    r = _rsi(st.g, st.lo)
+            st.prev = x
+            ema20.append(st.e20 if st.n >= EMA_PERIOD else None)
+            macd.append(st.e12 - st.e26 if st.n >= MACD_SLOW else None)
+            rsi.append(r)
+        out = part.copy()
+        out["ema20"] = pd.Series(ema20, index=part.index, dtype=object)
+        out["rsi14"] = pd.Series(rsi, index=part.index, dtype=object)
+        out["macd"] = pd.Series(macd, index=part.index, dtype=object)
+        return out
+
+    return step
+
+
 def _recurrence_pass(df: DataFrame, entity: str, date_col: str, close: str) -> DataFrame:
-    """EMA20, MACD (EMA12 - EMA26) and Wilder RSI14 in one ordered pass per entity."""
+    """EMA20, MACD (EMA12 - EMA26) and Wilder RSI14 in one ordered pass per entity.
+
+    ``df`` must already be clustered by ``entity`` and sorted by date within partitions.
+    """
     out_schema = _with_fields(df.schema, ["ema20", "rsi14", "macd"])
-    columns = df.columns
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(date_col, kind="mergesort").reset_index(drop=True)
-        closes = pdf[close].astype(float).tolist()
-        n = len(closes)
-        row = np.arange(1, n + 1)
-        ema20 = np.array(ema_series(closes, EMA_PERIOD), dtype=float)
-        macd = np.array(ema_series(closes, MACD_FAST), dtype=float) - np.array(
-            ema_series(closes, MACD_SLOW), dtype=float
-        )
-        rsi = np.array([math.nan if v is None else v for v in wilder_rsi_series(closes)], dtype=float)
-        pdf["ema20"] = pd.Series(np.where(row >= EMA_PERIOD, ema20, np.nan)).astype("Float64")
-        pdf["rsi14"] = pd.Series(rsi).astype("Float64")
-        pdf["macd"] = pd.Series(np.where(row >= MACD_SLOW, macd, np.nan)).astype("Float64")
-        for c in ("ema20", "rsi14", "macd"):
-            pdf[c] = pdf[c].mask(pdf[c].isna(), None)
-        return pdf[columns + ["ema20", "rsi14", "macd"]]
-
-    return df.groupBy(entity).applyInPandas(scan, out_schema)
+    return ordered_scan(df, [entity], out_schema, _DailyState, _daily_step(close))
 
 
 def add_daily_indicators(
@@ -134,7 +170,7 @@ def add_daily_indicators(
     prev = F.lag(close).over(w)
     last20 = w.rowsBetween(-(SMA_PERIOD - 1), 0)
     lastv = w.rowsBetween(-(AVG_VOLUME_PERIOD - 1), 0)
-    windowed = df.select(
+    windowed = clustered(df, [entity], [date_col]).select(
         *df.columns,
         (F.col(close) - prev).alias("price_change"),
         F.try_divide(F.col(close) - prev, F.when(prev != 0, prev)).alias("pct_change"),
@@ -161,15 +197,35 @@ def simple_rsi(df: DataFrame, entity: str, date_col: str = "trading_date", close
 
 def ewm_rsi(df: DataFrame, entity: str, date_col: str = "trading_date", close: str = "close_price") -> DataFrame:
     """RSI with exponential averages (alpha 1/14) seeded by the first change; unrounded."""
-    base = df.select(entity, date_col, close)
+    base = clustered(df.select(entity, date_col, close), [entity], [date_col])
     schema = StructType([base.schema[entity], base.schema[date_col], StructField("rsi", DoubleType(), True)])
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(date_col, kind="mergesort").reset_index(drop=True)
-        vals = ewm_rsi_series(pdf[close].astype(float).tolist())
-        return pd.DataFrame({entity: pdf[entity], date_col: pdf[date_col], "rsi": pd.Series(vals, dtype=object)})
-
-    return base.groupBy(entity).applyInPandas(scan, schema)
+    keep, step_w = (RSI_PERIOD - 1) / RSI_PERIOD, 1.0 / RSI_PERIOD
+
+    class State:
+        def __init__(self):
+            self.n, self.prev, self.g, self.lo = 0, None, None, None
+
+    def step(st, part: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for x in part[close].astype(float).tolist():
+            st.n += 1
+            r = None
+            if st.prev is not None:
+                ch = x - st.prev
+                gain, loss = max(ch, 0.0), max(-ch, 0.0)
+                if st.g is None:
+                    st.g, st.lo = gain, loss
+                else:
+                    st.g = keep * st.g + step_w * gain
+                    st.lo = keep * st.lo + step_w * loss
+                if st.n > RSI_PERIOD and st.lo != 0:
+                    r = 100.0 - 100.0 / (1.0 + st.g / st.lo)
+            st.prev = x
+            out.append(r)
+        return pd.DataFrame({entity: part[entity].values, date_col: part[date_col].values,
+                             "rsi": pd.Series(out, dtype=object)})
+
+    return ordered_scan(base, [entity], schema, State, step)
 
 
 def bar_gaps(df: DataFrame, entity: str = "symbol", date_col: str = "trading_date", min_gap: int = 3) -> DataFrame:

@@ -2,17 +2,16 @@
 
 A session is one symbol on one local (UTC+7) calendar day; candles are ordered by candle time.
 VWAP, sigma, volume ratio and overlays are native running or sliding windows over the session.
-The intraday RSI depends on its own previous value, so it is one ordered pass per session in
-``applyInPandas``; a session has at most one candle per minute (1,440), so no group is large even
-when one symbol carries a large share of all messages. Its versions are collapsed first by a
-partial aggregation, before any shuffle.
+The intraday RSI depends on its own previous value, so it is one ordered ``mapInPandas`` pass
+over rows clustered by session; a session has at most one candle per minute (1,440), and a
+symbol's versions are collapsed first by a partial aggregation before any shuffle, so a symbol
+with a large share of all messages does not make a large session.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from bourse.functions.numeric import round_half_away
 from bourse.functions.timeutil import local_date, local_second_of_day
 from bourse.operators.latest import latest_per_key
+from bourse.operators.scan import clustered, ordered_scan
 from bourse.settings import (
     BAND_K,
     RSI_BUFFER,
@@ -175,18 +175,51 @@ def buffered_wilder_rsi(closes: list[float], period: int = RSI_PERIOD, buffer: i
     return out
 
 
-def _rsi_pass(df: DataFrame) -> DataFrame:
-    schema = StructType(list(df.schema.fields) + [StructField("_rsi_raw", DoubleType(), True)])
-    columns = df.columns
+class _SessionRsi:
+    """Closes of the session so far (at most ``RSI_BUFFER`` kept) and the running Wilder averages."""
+
+    def __init__(self):
+        self.closes: list[float] = []
+        self.n = 0
+        self.g = self.lo = None
+        self.sg = self.sl = 0.0
+
+
+def _rsi_step(st: _SessionRsi, part: pd.DataFrame) -> pd.DataFrame:
+    p = RSI_PERIOD
+    out = []
+    for x in part["close"].astype(float).tolist():
+        st.n += 1
+        if st.closes:
+            ch = x - st.closes[-1]
+            gain, loss = max(ch, 0.0), max(-ch, 0.0)
+            if st.n <= p + 1:
+                st.sg += gain
+                st.sl += loss
+                if st.n == p + 1:
+                    st.g, st.lo = st.sg / p, st.sl / p
+            else:
+                st.g = ((p - 1) * st.g + gain) / p
+                st.lo = ((p - 1) * st.lo + loss) / p
+        st.closes.append(x)
+        if len(st.closes) > RSI_BUFFER:
+            del st.closes[0]
+        if st.n <= p:
+            out.append(None)
+        elif st.n <= RSI_BUFFER:
+            out.append(100.0 if st.lo == 0 else 100.0 - 100.0 / (1.0 + st.g / st.lo))
+        else:
+            r = buffered_wilder_rsi(st.closes, p, RSI_BUFFER)[-1]
+            out.append(None if r != r else r)
+    res = part.copy()
+    res["_rsi_raw"] = pd.Series(out, index=part.index, dtype=object)
+    return res
 
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("candle_time", kind="mergesort").reset_index(drop=True)
-        raw = buffered_wilder_rsi(pdf["close"].astype(float).tolist())
-        pdf["_rsi_raw"] = pd.Series(np.array(raw, dtype=float)).astype("Float64")
-        pdf["_rsi_raw"] = pdf["_rsi_raw"].mask(pdf["_rsi_raw"].isna(), None)
-        return pdf[columns + ["_rsi_raw"]]
 
-    return df.groupBy("symbol", "session_date").applyInPandas(scan, schema)
+def _rsi_pass(df: DataFrame) -> DataFrame:
+    """Wilder RSI per session, over rows clustered by session and sorted by candle time."""
+    schema = StructType(list(df.schema.fields) + [StructField("_rsi_raw", DoubleType(), True)])
+    return ordered_scan(df, ["symbol", "session_date"], schema, _SessionRsi, _rsi_step)
 
 
 def session_indicators(latest: DataFrame, k: float = BAND_K) -> DataFrame:
@@ -194,7 +227,7 @@ def session_indicators(latest: DataFrame, k: float = BAND_K) -> DataFrame:
     s = with_session(latest).select(
         "symbol", "candle_time", "session_date", "_sod", "open", "high", "low", "close", "volume"
     )
-    windowed = s.select(
+    windowed = clustered(s, ["symbol", "session_date"], ["candle_time"]).select(
         "symbol", "candle_time", "session_date", "open", "high", "low", "close", "volume",
         *vwap_columns(k), volume_ratio_column(),
     )

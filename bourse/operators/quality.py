@@ -370,3 +370,18 @@ def event_fact_checks(dim_symbol: DataFrame, dim_date: DataFrame) -> tuple[list[
         foreign_key("date_key", dim_date, "date_key", "dim_date"),
     ]
     return checks, ("event_id", "symbol_key", "date_key", "event_date")
+
+
+def failing_batches(df: DataFrame, checks: Sequence[Check], batch_cols: Sequence[str]) -> DataFrame:
+    """Batches (by ``batch_cols``) where a row-level check fails: the batch keys, ``row_count``
+    and the sorted names of the failed checks. One grouped aggregation; passing batches absent.
+    """
+    row_checks = [c for c in checks if c.violation is not None and all(x in df.columns for x in c.columns)]
+    agg = df.groupBy(*batch_cols).agg(
+        F.count("*").alias("row_count"),
+        *[F.max(chk.violation().cast("int")).alias(f"_v{i}") for i, chk in enumerate(row_checks)],
+    )
+    names = F.array(*[F.when(F.col(f"_v{i}") == 1, F.lit(chk.name)) for i, chk in enumerate(row_checks)])
+    return agg.select(
+        *batch_cols, "row_count", F.array_sort(F.filter(names, lambda x: x.isNotNull())).alias("errors")
+    ).where(F.size("errors") > 0)

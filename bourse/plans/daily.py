@@ -32,14 +32,8 @@ def bar_bronze(spark: SparkSession, root: str) -> DataFrame:
     ctx = FeedContext(spark, root)
     bronze = cleaning.bronze_bars(ctx.feed("bar_feed"), ctx.as_of)
     checks, req = q.bronze_bar_checks()
-    res = q.validate(bronze, checks, "bronze_ohlcv", req)
-    if not res.is_valid:
-        run = new_run_dir(spark, "bar_bronze")
-        records = bronze.agg(F.array_sort(F.collect_set("batch_id")).alias("batch_ids")).select(
-            F.lit(None).cast("date").alias("batch_day"), "batch_ids",
-            F.array(*[F.lit(e) for e in res.errors]).alias("errors"), F.lit(None).cast("long").alias("row_count"))
-        uri = tb.quarantine(bronze.withColumn("batch_day", F.lit(None).cast("date")), records, run, "bronze_ohlcv", "batch_day")
-        raise q.ValidationError(res.errors + [f"[quarantined={uri}]"])
+    q.validate(bronze, checks, "bronze_ohlcv", req)
+    loads.quarantine_bronze_batches(bronze, checks, new_run_dir(spark, "bar_bronze"), "bronze_ohlcv")
     return bronze
 
 
@@ -204,3 +198,45 @@ def fact_csv_export(spark: SparkSession, root: str) -> DataFrame:
     fact, _ = loads.load_daily_bars(spark, root, run, DEFAULT_AS_OF)
     csv_path, _ = tb.export_csv_and_parquet(fact, run, "fact_daily_market")
     return tb.read_csv_export(spark, csv_path, schemas.FACT_DAILY_MARKET)
+
+
+def publish_serving(spark: SparkSession, root: str, store: str, day: dt.date | None = None) -> DataFrame:
+    """Publish gold to the serving store at ``store``: dimensions and events replaced whole,
+    daily facts replaced for ``day`` (everything when no day is given), NaN stored as null.
+
+    Rows are clustered by their key within files so that point reads of a symbol or date skip
+    most row groups. Returns a manifest of table names and published row counts.
+    """
+    ctx = FeedContext(spark, root)
+    whole = {
+        "dim_date": (ctx.dim_date, schemas.DIM_DATE, ["date_key"]),
+        "dim_symbol": (ctx.dim_symbol, schemas.DIM_SYMBOL, ["symbol_key"]),
+        "fact_corporate_events": (ctx.event_fact, schemas.FACT_CORPORATE_EVENTS, ["symbol_key", "event_date"]),
+    }
+    counts = []
+    for name, (df, schema, order) in whole.items():
+        path = f"{store}/{name}"
+        tb.overwrite_via_scratch(spark, tb.conform(df, schema).sortWithinPartitions(*order), path, schema)
+        counts.append((name, spark.read.parquet(path).count()))
+    daily_facts = {
+        "fact_daily_market": (ctx.market_fact, schemas.FACT_DAILY_MARKET, ["symbol_key", "trading_date"]),
+        "fact_index_daily": (ctx.index_fact, schemas.FACT_INDEX_DAILY, ["index_code", "trading_date"]),
+    }
+    month = (F.year("trading_date") * 100 + F.month("trading_date")).cast("int")
+    for name, (df, schema, order) in daily_facts.items():
+        path = f"{store}/{name}"
+        rows = tb.conform(df, schema)
+        if day is not None:
+            rows = rows.where(F.col("trading_date") == F.lit(day)).withColumn("month", month)
+            tb.replace_where(spark, path, rows.sortWithinPartitions(*order), "month", [day.year * 100 + day.month],
+                             F.col("trading_date") == F.lit(day))
+        else:
+            tb.overwrite_via_scratch(spark, rows.withColumn("month", month).sortWithinPartitions(*order), path,
+                                     None, ["month"])
+        counts.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def serving_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every gold table to a fresh serving store; returns the manifest of row counts."""
+    return publish_serving(spark, root, f"{new_run_dir(spark, 'serving_publish')}/serving")

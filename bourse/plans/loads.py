@@ -76,6 +76,20 @@ def _stage(spark: SparkSession, raw: DataFrame, lake_root: str, domain: str, sch
     return tb.read_staging(spark, lake_root, domain, schema)
 
 
+def quarantine_bronze_batches(bronze: DataFrame, checks, lake_root: str, domain: str) -> dict[str, str]:
+    """Save every staged batch that fails the bronze suite whole under quarantine/, with records.
+
+    A batch is one (processing_date, batch_id) landing. Rows stay in bronze, where silver drops
+    what it cannot read; the quarantine keeps the evidence for the vendor.
+    """
+    bad = q.failing_batches(bronze, checks, ["processing_date", "batch_id"])
+    if bad.limit(1).count() == 0:
+        return {}
+    rows = bronze.join(bad.select("processing_date", "batch_id"), ["processing_date", "batch_id"], "left_semi")
+    records = bad.select("processing_date", F.array("batch_id").alias("batch_ids"), "errors", "row_count")
+    return {"bronze_quarantine": tb.quarantine(rows, records, lake_root, domain, "processing_date")}
+
+
 def load_daily_bars(
     spark: SparkSession,
     feed_root: str,
@@ -96,25 +110,18 @@ def load_daily_bars(
 
     bronze = cleaning.bronze_bars(staged, as_of)
     checks, req = q.bronze_bar_checks()
-    res = q.validate(bronze, checks, f"bronze_{domain}", req)
-    report.quality["bronze"] = res
-    if not res.is_valid:
-        records = bronze.agg(F.collect_set("batch_id").alias("batch_ids")).select(
-            F.lit(None).cast("date").alias("processing_date"), "batch_ids",
-            F.array(*[F.lit(e) for e in res.errors]).alias("errors"), F.lit(None).cast("long").alias("row_count"))
-        uri = tb.quarantine(bronze.withColumn("processing_date", F.lit(None).cast("date")), records, lake_root,
-                            f"bronze_{domain}", "processing_date")
-        raise q.ValidationError(res.errors + [f"[quarantined={uri}]"])
+    report.quality["bronze"] = q.validate(bronze, checks, f"bronze_{domain}", req)
+    report.paths.update(quarantine_bronze_batches(bronze, checks, lake_root, f"bronze_{domain}"))
     bronze_out = bronze if day is None else bronze.where(F.col("time") == F.lit(day))
     bronze_path = _lake(lake_root, f"bronze_{domain}")
-    tb.write_table(bronze_out, bronze_path, schemas.BRONZE_BARS, "append", ["processing_date"])
+    tb.write_table(bronze_out.withColumn("month", _month("processing_date")), bronze_path, None, "append", ["month"])
     report.paths["bronze"] = bronze_path
 
-    silver = cleaning.silver_bars(staged, as_of)
+    silver = cleaning.silver_bars(staged, as_of, symbol_name=key)
     silver_path = _lake(lake_root, f"silver_{domain}")
     tb.write_table(silver, silver_path, None, "overwrite")
     silver = spark.read.parquet(silver_path)
-    checks, req = q.silver_bar_checks()
+    checks, req = q.silver_bar_checks(key=key)
     report.quality["silver"] = q.validate(silver, checks, f"silver_{domain}", req)
     report.paths["silver"] = silver_path
 
@@ -134,7 +141,7 @@ def load_daily_bars(
     if kind == "stock":
         listing = cleaning.silver_listing(read_feed(spark, feed_root, "listing_feed"), as_of)
         dim_symbol = build_dim_symbol(listing, as_of)
-        fact = daily_market_fact(passing.withColumnRenamed(key, "symbol"), dim_symbol, dim_date, as_of, day)
+        fact = daily_market_fact(passing, dim_symbol, dim_date, as_of, day)
         checks, req = q.market_fact_checks(dim_symbol, dim_date)
         fact_schema, fact_name = schemas.FACT_DAILY_MARKET, "fact_daily_market"
     else:

@@ -1,0 +1,8 @@
+"""DuckDB statements that state what several jobs return, over views named after the feeds.
+
+They are independent formulations used to test the Spark jobs; each key is the job's name.
+"""
+
+from __future__ import annotations
+
+REFERENCE_SQL: dict[str, str] = {}

@@ -34,7 +34,7 @@ LINEAGE = "source:s!, batch_id:s!, ingested_at:ts!"
 PRICES = "open_price:d!, high_price:d!, low_price:d!, close_price:d!, volume:l!"
 
 BRONZE_BARS = _schema(
-    f"symbol:s!, time:dt!, open:d, high:d, low:d, close:d, volume:l, {LINEAGE}, processing_date:dt!", _T
+    f"symbol:s!, time:dt, open:d, high:d, low:d, close:d, volume:l, {LINEAGE}, processing_date:dt", _T
 )
 SILVER_BARS = _schema(
     f"symbol:s!, trading_date:dt!, {PRICES}, {LINEAGE}, updated_at:ts!", _T

@@ -66,7 +66,9 @@ def staging_path(root: str, domain: str) -> str:
 def write_staging(df: DataFrame, root: str, domain: str) -> str:
     """Land a raw batch under ``staging/<domain>/processing_date=P/batch_id=B`` (each row's own P, B)."""
     path = staging_path(root, domain)
-    df.write.mode("append").partitionBy("processing_date", "batch_id").parquet(path)
+    # One shuffle so that each landing folder receives one file instead of one per task.
+    (df.repartition("processing_date", "batch_id")
+       .write.mode("append").partitionBy("processing_date", "batch_id").parquet(path))
     return path
 
 
