@@ -53,8 +53,9 @@ def overwrite_via_scratch(spark: SparkSession, df: DataFrame, path: str, schema:
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a written table (absence only; read errors still raise)."""
-    return path_exists(spark, path) and path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    """True when ``path`` exists. Only absence means "no table": any other problem surfaces as an
+    error when the table is read, instead of silently starting a new table over an old one."""
+    return path_exists(spark, path)
 
 
 # ---- staging ----------------------------------------------------------------------------------
