@@ -102,12 +102,23 @@ def vwap_columns(k: float = BAND_K) -> list[F.Column]:
 
 
 def volume_ratio_column(lookback: int = VOLUME_LOOKBACK) -> F.Column:
-    """Volume over the mean of the ``lookback`` previous candles of the session, 2 decimals."""
+    """Volume over the mean of the ``lookback`` previous candles of the session, 2 decimals.
+
+    Rounded half away from zero on the exact ratio ``lookback * v / S`` (S the sum of the
+    previous volumes) with integer arithmetic, so the result never depends on float ties.
+    """
     w = _session_window()
     prev = w.rowsBetween(-lookback, -1)
-    mean = F.avg("volume").over(prev)
+    total = F.sum("volume").over(prev)
     enough = F.count("volume").over(prev) == lookback
-    return F.when(enough & (mean > 0), round_half_away(F.col("volume") / mean, 2)).alias("volume_ratio")
+    scaled = F.col("volume") * F.lit(200 * lookback) + total
+    hundredths = F.call_function("div", scaled, F.lit(2) * total)
+    return F.when(enough & (total > 0), hundredths / F.lit(100.0)).alias("volume_ratio")
+
+
+def exact_ratio_hundredths(volume: int, total: int, lookback: int = VOLUME_LOOKBACK) -> float:
+    """The same rounding as ``volume_ratio_column`` for Python integers."""
+    return ((volume * 200 * lookback + total) // (2 * total)) / 100.0
 
 
 def session_vwap(latest: DataFrame, k: float = BAND_K) -> DataFrame:

@@ -20,13 +20,21 @@ LATENCY_BUCKETS = ["<500ms", "500-1000ms", "1000-1500ms", "1500-2000ms", "2000-3
 
 
 def with_latency(feed: DataFrame) -> DataFrame:
-    """Add ``candle_time`` and ``latency_ms`` to raw candle messages."""
+    """Add ``candle_time``, ``latency_us`` (exact integer microseconds) and ``latency_ms``."""
     ct = F.timestamp_seconds("time")
-    return feed.withColumn("candle_time", ct).withColumn("latency_ms", millis_between(F.col("received_at"), ct))
+    us = F.unix_micros("received_at") - F.col("time") * F.lit(1_000_000)
+    return (feed.withColumn("candle_time", ct).withColumn("latency_us", us)
+            .withColumn("latency_ms", millis_between(F.col("received_at"), ct)))
+
+
+def _mean_ms() -> F.Column:
+    """Mean latency in ms from the exact integer microsecond sum, so that it does not depend on
+    the order in which partitions are added up."""
+    return F.sum("latency_us") / F.count("latency_us") / F.lit(1000.0)
 
 
 def _stats(lat: F.Column, qs: list[float]) -> list[F.Column]:
-    return [round_half_away(F.percentile(lat, q), 1) for q in qs]
+    return [round_half_away(F.percentile(lat, q) / F.lit(1000.0), 1) for q in qs]
 
 
 def latency_summary(feed: DataFrame, as_of: dt.datetime, window_minutes: int = 10) -> DataFrame:
@@ -36,10 +44,10 @@ def latency_summary(feed: DataFrame, as_of: dt.datetime, window_minutes: int = 1
     day = local_date_of_instant(as_of)
     recent = lat.where((local_date(F.col("candle_time")) == F.lit(day)) & (F.col("candle_time") >= since))
     x = F.col("latency_ms")
-    p50, p95, p99 = _stats(x, [0.5, 0.95, 0.99])
+    p50, p95, p99 = _stats(F.col("latency_us"), [0.5, 0.95, 0.99])
     return recent.agg(
         F.count("*").alias("n"),
-        round_half_away(F.avg(x), 1).alias("mean_ms"),
+        round_half_away(_mean_ms(), 1).alias("mean_ms"),
         p50.alias("p50_ms"),
         p95.alias("p95_ms"),
         p99.alias("p99_ms"),
@@ -70,8 +78,8 @@ def latency_per_minute(feed: DataFrame) -> DataFrame:
     x = F.col("latency_ms")
     return lat.groupBy(F.date_trunc("minute", "received_at").alias("minute")).agg(
         F.count("*").alias("n"),
-        round_half_away(F.avg(x), 1).alias("mean_ms"),
-        round_half_away(F.percentile(x, 0.95), 1).alias("p95_ms"),
+        round_half_away(_mean_ms(), 1).alias("mean_ms"),
+        round_half_away(F.percentile("latency_us", 0.95) / F.lit(1000.0), 1).alias("p95_ms"),
     )
 
 

@@ -1,8 +1,220 @@
 """DuckDB statements that state what several jobs return, over views named after the feeds.
 
 They are independent formulations used to test the Spark jobs; each key is the job's name.
+Timestamps are UTC; the local market day is the UTC+7 date.
 """
 
 from __future__ import annotations
 
-REFERENCE_SQL: dict[str, str] = {}
+# ISO instant with 'T' or one space before the clock; a missing zone means UTC.
+_ISO = r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$'"
+
+
+def _instant(col: str) -> str:
+    s = f"trim({col})"
+    zoned = f"CASE WHEN regexp_matches({s}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN {s} ELSE {s} || 'Z' END"
+    return f"CASE WHEN regexp_matches({s}, {_ISO}) THEN timezone('UTC', try_cast({zoned} AS TIMESTAMPTZ)) END"
+
+
+_CANDLE_LOG = """
+candle_log AS (
+  SELECT received_at, to_timestamp(time) AS candle_time, symbol, resolution, open, high, low, close, volume,
+         last_updated
+  FROM candle_feed
+  WHERE symbol IS NOT NULL AND symbol <> '' AND open > 0 AND high > 0 AND low > 0 AND close > 0 AND volume >= 0
+)"""
+
+_LATEST = _CANDLE_LOG + """,
+latest AS (
+  SELECT symbol, timezone('UTC', candle_time) AS candle_time, open, high, low, close, volume,
+         timezone('UTC', received_at) AS received_at
+  FROM candle_log
+  QUALIFY row_number() OVER (PARTITION BY symbol, candle_time ORDER BY received_at DESC, last_updated DESC,
+          close DESC, volume DESC, open DESC, high DESC, low DESC) = 1
+),
+sessions AS (
+  SELECT *, CAST(candle_time + INTERVAL 7 HOUR AS DATE) AS session_date,
+         (epoch(candle_time)::BIGINT + 25200) % 86400 AS sod
+  FROM latest
+)"""
+
+_SILVER_BARS = f"""
+typed AS (
+  SELECT upper(trim(symbol)) AS symbol,
+         CAST(try_strptime(substr(time, 1, 10), '%Y-%m-%d') AS DATE) AS trading_date,
+         open AS open_price, high AS high_price, low AS low_price, close AS close_price, volume, source, batch_id,
+         coalesce({_instant('ingested_at')}, TIMESTAMP '2026-12-31 00:00:00') AS ingested_at
+  FROM bar_feed
+),
+silver AS (
+  SELECT symbol, trading_date, open_price, high_price, low_price, close_price, volume, source, batch_id,
+         ingested_at, TIMESTAMP '2026-12-31 00:00:00' AS updated_at
+  FROM typed WHERE trading_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, trading_date ORDER BY ingested_at DESC NULLS LAST,
+          batch_id DESC NULLS LAST, close_price DESC NULLS LAST, volume DESC NULLS LAST, open_price DESC NULLS LAST,
+          high_price DESC NULLS LAST, low_price DESC NULLS LAST, source DESC NULLS LAST) = 1
+)"""
+
+_CALENDAR = """
+names AS (
+  SELECT holiday_date, string_agg(DISTINCT trim(holiday_name), ' | ' ORDER BY trim(holiday_name)) AS event_name
+  FROM holiday_list WHERE trim(holiday_name) <> '' GROUP BY holiday_date
+),
+cal AS (
+  SELECT CAST(d AS DATE) AS full_date, year(d) AS cal_year, dayofweek(d) IN (0, 6) AS is_weekend, n.event_name,
+         dayofweek(d) IN (0, 6) OR n.event_name IS NOT NULL AS is_day_off
+  FROM generate_series(DATE '2016-01-01', DATE '2027-12-31', INTERVAL 1 DAY) g(d)
+  LEFT JOIN names n ON n.holiday_date = CAST(d AS DATE)
+)"""
+
+# Share of each query: what it returns, as the Spark job computes it.
+BAR_SILVER_SQL = f"WITH {_SILVER_BARS} SELECT * FROM silver"
+
+SYMBOL_COVERAGE_SQL = f"""WITH {_SILVER_BARS},
+per AS (SELECT symbol, count(*) AS row_count, count(DISTINCT trading_date) AS distinct_days,
+               min(trading_date) AS first_date, max(trading_date) AS last_date FROM silver GROUP BY symbol)
+SELECT per.*, (SELECT min(row_count) = max(row_count) FROM per) AS all_equal FROM per"""
+
+BAR_GAPS_SQL = f"""WITH {_SILVER_BARS},
+g AS (SELECT symbol, lag(trading_date) OVER (PARTITION BY symbol ORDER BY trading_date) AS prev_date, trading_date
+      FROM silver)
+SELECT symbol, prev_date, trading_date, CAST(trading_date - prev_date AS INTEGER) AS gap_days
+FROM g WHERE trading_date - prev_date > 3"""
+
+AUDIT_BAR_VIOLATIONS_SQL = f"""WITH {_SILVER_BARS}
+SELECT symbol, trading_date, open_price, high_price, low_price, close_price, volume FROM silver
+WHERE coalesce(NOT (high_price >= low_price), false) OR coalesce(NOT (high_price >= open_price), false)
+   OR coalesce(NOT (high_price >= close_price), false) OR coalesce(NOT (low_price <= open_price), false)
+   OR coalesce(NOT (low_price <= close_price), false) OR coalesce(NOT (low_price > 0), false)
+   OR coalesce(NOT (volume >= 0), false)"""
+
+RSI_SIMPLE_SQL = f"""WITH {_SILVER_BARS},
+c AS (SELECT symbol, trading_date,
+             close_price - lag(close_price) OVER (PARTITION BY symbol ORDER BY trading_date) AS ch,
+             row_number() OVER (PARTITION BY symbol ORDER BY trading_date) AS n
+      FROM silver WHERE close_price IS NOT NULL),
+m AS (SELECT *, avg(greatest(ch, 0)) OVER w AS g, avg(greatest(-ch, 0)) OVER w AS l FROM c
+      WINDOW w AS (PARTITION BY symbol ORDER BY trading_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT symbol, trading_date,
+       CASE WHEN n > 14 THEN round(CASE WHEN l = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1.0 + g / l) END, 2) END AS rsi
+FROM m"""
+
+AUDIT_RAW_BARS_SQL = """
+SELECT 'missing_columns' AS check_name, 0::BIGINT AS failing
+UNION ALL SELECT 'rows_with_null', count(*) FILTER (WHERE symbol IS NULL OR time IS NULL OR open IS NULL OR high IS NULL
+    OR low IS NULL OR close IS NULL OR volume IS NULL) FROM bar_feed
+UNION ALL SELECT 'duplicate_rows', (SELECT count(*) FROM bar_feed) - (SELECT count(*) FROM (SELECT DISTINCT * FROM bar_feed))
+UNION ALL SELECT 'non_positive_price', count(*) FILTER (WHERE open <= 0 OR high <= 0 OR low <= 0 OR close <= 0) FROM bar_feed
+UNION ALL SELECT 'negative_volume', count(*) FILTER (WHERE volume < 0) FROM bar_feed
+UNION ALL SELECT 'bad_ohlc_order', count(*) FILTER (WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+    AND close IS NOT NULL AND (high < greatest(open, close, low) OR low > least(open, close))) FROM bar_feed"""
+
+CANDLE_STREAM_INGEST_SQL = f"""WITH {_CANDLE_LOG}
+SELECT timezone('UTC', received_at) AS received_at, timezone('UTC', candle_time) AS candle_time, symbol, resolution,
+       open, high, low, close, volume, last_updated FROM candle_log"""
+
+LATEST_CANDLE_VERSION_SQL = f"WITH {_LATEST} SELECT * FROM latest"
+
+SESSION_VWAP_SQL = f"""WITH {_LATEST},
+s AS (SELECT symbol, candle_time,
+        sum(CASE WHEN sod BETWEEN 32400 AND 53100 THEN CAST(volume AS DOUBLE) END) OVER w AS sv,
+        sum(CASE WHEN sod BETWEEN 32400 AND 53100 THEN (high + low + close) / 3.0 * volume END) OVER w AS spv,
+        sum(CASE WHEN sod BETWEEN 32400 AND 53100 THEN (high + low + close) / 3.0 * ((high + low + close) / 3.0)
+                 * volume END) OVER w AS sppv
+      FROM sessions
+      WINDOW w AS (PARTITION BY symbol, session_date ORDER BY candle_time ROWS UNBOUNDED PRECEDING)),
+v AS (SELECT symbol, candle_time, CASE WHEN sv > 0 THEN spv / sv END AS vwap,
+             CASE WHEN sv > 0 THEN sqrt(greatest(sppv / sv - (spv / sv) * (spv / sv), 0)) END AS sigma FROM s)
+SELECT symbol, candle_time, vwap, sigma, vwap + 2 * sigma AS upper_band, vwap - 2 * sigma AS lower_band FROM v"""
+
+VOLUME_RATIO_SQL = f"""WITH {_LATEST},
+r AS (SELECT symbol, candle_time, volume,
+             sum(volume) OVER w AS total, count(volume) OVER w AS n
+      FROM sessions WINDOW w AS (PARTITION BY symbol, session_date ORDER BY candle_time
+                                 ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT symbol, candle_time,
+       CASE WHEN n = 20 AND total > 0 THEN ((volume * 4000 + total) // (2 * total)) / 100.0 END AS volume_ratio
+FROM r"""
+
+INTRADAY_OVERLAYS_SQL = f"""WITH {_LATEST}
+SELECT symbol, candle_time, avg(close) OVER w AS ma_close, avg(volume) OVER w AS ma_volume,
+       volume >= 3 * avg(volume) OVER w AS is_spike, close >= open AS is_up
+FROM sessions WINDOW w AS (PARTITION BY symbol, session_date ORDER BY candle_time ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"""
+
+_LATENCY = """lat AS (SELECT received_at, symbol, epoch_us(received_at) - CAST(time AS BIGINT) * 1000000 AS us,
+                     (epoch_us(received_at) - CAST(time AS BIGINT) * 1000000) / 1000.0 AS ms
+              FROM candle_feed)"""
+
+LATENCY_HISTOGRAM_SQL = f"""WITH {_LATENCY},
+b AS (SELECT CASE WHEN ms < 500 THEN '<500ms' WHEN ms < 1000 THEN '500-1000ms' WHEN ms < 1500 THEN '1000-1500ms'
+                  WHEN ms < 2000 THEN '1500-2000ms' WHEN ms < 3000 THEN '2000-3000ms' ELSE '>3000ms' END AS bucket
+      FROM lat),
+names(bucket) AS (VALUES ('<500ms'), ('500-1000ms'), ('1000-1500ms'), ('1500-2000ms'), ('2000-3000ms'), ('>3000ms'))
+SELECT names.bucket, count(b.bucket) AS n FROM names LEFT JOIN b USING (bucket) GROUP BY names.bucket"""
+
+LATENCY_PER_MINUTE_SQL = f"""WITH {_LATENCY}
+SELECT timezone('UTC', date_trunc('minute', received_at)) AS minute, count(*) AS n, round(sum(us) / count(us) / 1000.0, 1) AS mean_ms,
+       round(quantile_cont(us, 0.95) / 1000.0, 1) AS p95_ms
+FROM lat GROUP BY 1"""
+
+FEED_MESSAGE_COUNTS_SQL = """
+WITH p AS (SELECT received_at, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN
+             CASE WHEN json_type(payload, '$.T') = 'VARCHAR' THEN payload ->> '$.T' ELSE 'control' END
+           ELSE 'broken' END AS tag FROM feed_log)
+SELECT timezone('UTC', date_trunc('minute', received_at)) AS minute, tag, count(*) AS n FROM p GROUP BY 1, 2"""
+
+QUOTE_SPREAD_SQL = """
+WITH q AS (SELECT seq, payload FROM feed_log
+           WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.T') = 'VARCHAR'
+             AND payload ->> '$.T' = 'q'),
+f AS (SELECT seq, payload ->> '$.symbol' AS symbol, payload ->> '$.boardId' AS board_id,
+             try_cast(json_extract(payload, '$.bid[0].price') AS DOUBLE) AS best_bid,
+             try_cast(json_extract(payload, '$.bid[0].qtty') AS BIGINT) AS bid_qty,
+             try_cast(json_extract(payload, '$.offer[0].price') AS DOUBLE) AS best_ask,
+             try_cast(json_extract(payload, '$.offer[0].qtty') AS BIGINT) AS ask_qty FROM q)
+SELECT *, best_ask - best_bid AS spread FROM f"""
+
+HOLIDAY_CALENDAR_SQL = """
+WITH n AS (SELECT holiday_date, lower(trim(holiday_name)) AS name FROM holiday_list WHERE trim(holiday_name) <> ''),
+k AS (SELECT holiday_date, name, CASE WHEN name LIKE '%nghỉ bù%' OR name LIKE '%hoán đổi%' OR name LIKE '%thay cho%'
+                                 THEN 'COMPENSATION' ELSE 'HOLIDAY' END AS kind FROM n)
+SELECT holiday_date, year(holiday_date) AS cal_year,
+       string_agg(DISTINCT name, ' | ' ORDER BY name) AS names, string_agg(DISTINCT kind, ' | ' ORDER BY kind) AS types
+FROM k GROUP BY holiday_date"""
+
+CALENDAR_YEAR_STATS_SQL = f"""WITH {_CALENDAR}
+SELECT cal_year, count(*) AS days, count(*) FILTER (WHERE is_weekend) AS weekend_days,
+       count(*) FILTER (WHERE is_day_off) AS days_off, count(*) FILTER (WHERE NOT is_day_off) AS trading_days
+FROM cal GROUP BY cal_year"""
+
+TRADING_DAY_FLAG_SQL = f"""WITH {_CALENDAR}
+SELECT CAST(d AS DATE) AS day, coalesce(NOT cal.is_day_off, false) AS is_trading_day
+FROM generate_series(DATE '2015-12-01', DATE '2028-01-31', INTERVAL 1 DAY) g(d)
+LEFT JOIN cal ON cal.full_date = CAST(d AS DATE)"""
+
+FACT_ORPHAN_CHECK_SQL = f"""WITH {_CANDLE_LOG}
+SELECT symbol, count(*) AS row_count FROM candle_log
+WHERE symbol NOT IN (SELECT upper(trim(ticker)) FROM listing_feed WHERE ticker IS NOT NULL)
+GROUP BY symbol"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "bar_silver": BAR_SILVER_SQL,
+    "symbol_coverage": SYMBOL_COVERAGE_SQL,
+    "bar_gaps": BAR_GAPS_SQL,
+    "audit_bar_violations": AUDIT_BAR_VIOLATIONS_SQL,
+    "rsi_simple": RSI_SIMPLE_SQL,
+    "audit_raw_bars": AUDIT_RAW_BARS_SQL,
+    "candle_stream_ingest": CANDLE_STREAM_INGEST_SQL,
+    "latest_candle_version": LATEST_CANDLE_VERSION_SQL,
+    "session_vwap": SESSION_VWAP_SQL,
+    "volume_ratio": VOLUME_RATIO_SQL,
+    "intraday_overlays": INTRADAY_OVERLAYS_SQL,
+    "latency_histogram": LATENCY_HISTOGRAM_SQL,
+    "latency_per_minute": LATENCY_PER_MINUTE_SQL,
+    "feed_message_counts": FEED_MESSAGE_COUNTS_SQL,
+    "quote_spread": QUOTE_SPREAD_SQL,
+    "holiday_calendar": HOLIDAY_CALENDAR_SQL,
+    "calendar_year_stats": CALENDAR_YEAR_STATS_SQL,
+    "trading_day_flag": TRADING_DAY_FLAG_SQL,
+    "fact_orphan_check": FACT_ORPHAN_CHECK_SQL,
+}

@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 
 from bourse.functions.numeric import round_half_away
 from bourse.functions.timeutil import local_date
-from bourse.operators.intraday import INDICATOR_COLUMNS, buffered_wilder_rsi, candle_log
+from bourse.operators.intraday import INDICATOR_COLUMNS, buffered_wilder_rsi, candle_log, exact_ratio_hundredths
 from bourse.operators.latest import latest_per_key
 from bourse.settings import (
     LOCAL_OFFSET_SECONDS,
@@ -75,7 +75,7 @@ EMIT_SCHEMA = StructType([
 
 
 def session_values(t, h, lo, c, v, lookback: int = VOLUME_LOOKBACK):
-    """VWAP, sigma, raw RSI and raw volume ratio of a session's candles sorted by time.
+    """VWAP, sigma, raw RSI and the (already rounded) volume ratio of a session's candles.
 
     The arithmetic follows the batch operators step for step (sequential running sums, the same
     RSI recurrence, integer volume sums), so stream and batch give identical values.
@@ -100,9 +100,9 @@ def session_values(t, h, lo, c, v, lookback: int = VOLUME_LOOKBACK):
     rsi = buffered_wilder_rsi(list(c))
     ratio = [None] * n
     for i in range(lookback, n):
-        mean = sum(int(x) for x in v[i - lookback:i]) / lookback
-        if mean > 0:
-            ratio[i] = v[i] / mean
+        total = sum(int(x) for x in v[i - lookback:i])
+        if total > 0:
+            ratio[i] = exact_ratio_hundredths(int(v[i]), total, lookback)
     return vwap, sigma, [None if x != x else x for x in rsi], ratio
 
 
@@ -185,7 +185,7 @@ def indicator_stream(accepted: DataFrame, lateness: str = "1 day") -> DataFrame:
         F.timestamp_micros("t").alias("candle_time"),
         "symbol", "open", "high", "low", "close", "volume", "vwap", "sigma",
         round_half_away(F.col("rsi_raw"), 2).alias("rsi14"),
-        round_half_away(F.col("ratio_raw"), 2).alias("volume_ratio"),
+        F.col("ratio_raw").alias("volume_ratio"),
         "version", "is_recomputed",
         F.current_timestamp().alias("created_at"),
         "session_date",
