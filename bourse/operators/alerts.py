@@ -9,11 +9,13 @@ which keeps each group small and exact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.operators.scan import clustered, ordered_scan
+from bourse.operators.scan import clustered
 from bourse.settings import (
     BAND_K,
     BAND_PCT,
@@ -187,22 +189,27 @@ def apply_cooldown(candidates: DataFrame, keys: list[str], cooldown: int = COOLD
     ).drop("_start")
     columns = candidates.columns
     limit = cooldown * 1_000_000
-
-    class State:
-        def __init__(self):
-            self.last = None
-
-    def step(st, part: pd.DataFrame) -> pd.DataFrame:
-        keep = []
-        for x in part["_t"].astype("int64").tolist():
-            ok = st.last is None or x - st.last >= limit
-            keep.append(ok)
-            if ok:
-                st.last = x
-        return part.loc[keep, columns]
-
-    ordered = clustered(runs, [*keys, "_run"], ["_t"])
-    return ordered_scan(ordered, [*keys, "_run"], candidates.schema, State, step)
+    run_keys = [*keys, "_run"]
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One pass over the clustered rows: a new (key, run) resets the last emitted time; the
+        # current run carries over into the next Arrow batch.
+        current, last = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ks = list(zip(*(pdf[c].tolist() for c in run_keys)))
+            ts = pdf["_t"].astype("int64").tolist()
+            keep = [False] * len(ts)
+            for i, (k, x) in enumerate(zip(ks, ts)):
+                if k != current:
+                    current, last = k, None
+                if last is None or x - last >= limit:
+                    keep[i] = True
+                    last = x
+            yield pdf.loc[keep, columns]
+
+    return clustered(runs, run_keys, ["_t"]).mapInPandas(scan, candidates.schema)
 
 
 def outbox_payloads(alerts: DataFrame) -> DataFrame:

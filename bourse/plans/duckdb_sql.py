@@ -1,6 +1,7 @@
 """DuckDB statements that state what several jobs return, over views named after the feeds.
 
-They are independent formulations used to test the Spark jobs; each key is the job's name.
+They are independent formulations used to test the Spark jobs; each constant is named after the
+job whose result it states.
 Timestamps are UTC; the local market day is the UTC+7 date.
 """
 
@@ -196,25 +197,3 @@ FACT_ORPHAN_CHECK_SQL = f"""WITH {_CANDLE_LOG}
 SELECT symbol, count(*) AS row_count FROM candle_log
 WHERE symbol NOT IN (SELECT upper(trim(ticker)) FROM listing_feed WHERE ticker IS NOT NULL)
 GROUP BY symbol"""
-
-REFERENCE_SQL: dict[str, str] = {
-    "bar_silver": BAR_SILVER_SQL,
-    "symbol_coverage": SYMBOL_COVERAGE_SQL,
-    "bar_gaps": BAR_GAPS_SQL,
-    "audit_bar_violations": AUDIT_BAR_VIOLATIONS_SQL,
-    "rsi_simple": RSI_SIMPLE_SQL,
-    "audit_raw_bars": AUDIT_RAW_BARS_SQL,
-    "candle_stream_ingest": CANDLE_STREAM_INGEST_SQL,
-    "latest_candle_version": LATEST_CANDLE_VERSION_SQL,
-    "session_vwap": SESSION_VWAP_SQL,
-    "volume_ratio": VOLUME_RATIO_SQL,
-    "intraday_overlays": INTRADAY_OVERLAYS_SQL,
-    "latency_histogram": LATENCY_HISTOGRAM_SQL,
-    "latency_per_minute": LATENCY_PER_MINUTE_SQL,
-    "feed_message_counts": FEED_MESSAGE_COUNTS_SQL,
-    "quote_spread": QUOTE_SPREAD_SQL,
-    "holiday_calendar": HOLIDAY_CALENDAR_SQL,
-    "calendar_year_stats": CALENDAR_YEAR_STATS_SQL,
-    "trading_day_flag": TRADING_DAY_FLAG_SQL,
-    "fact_orphan_check": FACT_ORPHAN_CHECK_SQL,
-}

@@ -73,7 +73,9 @@ def build_calendar(spark: SparkSession, feed_root: str, lake_root: str,
 
 def _stage(spark: SparkSession, raw: DataFrame, lake_root: str, domain: str, schema) -> DataFrame:
     tb.write_staging(raw, lake_root, domain)
-    return tb.read_staging(spark, lake_root, domain, schema)
+    # The landing is read by several steps; one reliable checkpoint keeps them from listing and
+    # opening every staged file again.
+    return tb.read_staging(spark, lake_root, domain, schema).checkpoint()
 
 
 def quarantine_bronze_batches(bronze: DataFrame, checks, lake_root: str, domain: str) -> dict[str, str]:
@@ -148,6 +150,8 @@ def load_daily_bars(
         fact = daily_index_fact(passing, dim_date, as_of, day)
         checks, req = q.index_fact_checks(dim_date)
         fact_schema, fact_name = schemas.FACT_INDEX_DAILY, "fact_index_daily"
+    # Validation and the write both read the fact; materialise its indicators once.
+    fact = fact.checkpoint()
     res = q.validate(fact, checks, fact_name, req)
     report.quality["gold"] = res
     res.raise_for_errors()

@@ -64,11 +64,24 @@ def staging_path(root: str, domain: str) -> str:
     return f"{root.rstrip('/')}/staging/{domain}"
 
 
-def write_staging(df: DataFrame, root: str, domain: str) -> str:
-    """Land a raw batch under ``staging/<domain>/processing_date=P/batch_id=B`` (each row's own P, B)."""
+def write_staging(df: DataFrame, root: str, domain: str, rows_per_file: int = 2_000_000) -> str:
+    """Land a raw batch under ``staging/<domain>/processing_date=P/batch_id=B`` (each row's own P, B).
+
+    A small sizing pass (one row per landing folder, aggregated on two columns) decides how many
+    files the largest folder needs; rows are then hashed on the folder plus a salt of that many
+    values. A daily landing of any size is spread over enough tasks, and a backfill of thousands
+    of small folders is written by every task in parallel with one file per folder.
+    """
     path = staging_path(root, domain)
-    # One shuffle so that each landing folder receives one file instead of one per task.
-    (df.repartition("processing_date", "batch_id")
+    spark = df.sparkSession
+    sizes = (df.groupBy("processing_date", "batch_id").count()
+               .agg(F.max("count").alias("largest"), F.count("*").alias("folders")).first())
+    largest, folders = sizes["largest"] or 0, sizes["folders"] or 0
+    split = max(1, -(-largest // rows_per_file))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, tasks, min(folders * split, 4 * tasks * split))
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(split)))
+    (salted.repartition(parts, "processing_date", "batch_id", "_salt").drop("_salt")
        .write.mode("append").partitionBy("processing_date", "batch_id").parquet(path))
     return path
 
@@ -118,6 +131,10 @@ def write_table(df: DataFrame, path: str, schema: StructType | None = None, mode
     if schema is not None:
         out = conform(df, schema)
         check_required(out, schema)
+    if partition_by:
+        # Without clustering, every task writes one file per partition value it holds; the
+        # rebalance gives each value few files and splits an oversized value across tasks.
+        out = out.hint("rebalance", *partition_by)
     w = out.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -11,7 +11,6 @@ def spark():
     s = get_session("local[4]", app="bourse-tests", shuffle_partitions=4)
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
         root = tempfile.mkdtemp(prefix="bourse-test-checkpoints-")
-        s.conf.set("spark.checkpoint.dir", root)
         s.sparkContext.setCheckpointDir(root)
     s.sparkContext.setLogLevel("ERROR")
     yield s
