@@ -16,10 +16,10 @@ def day_off_bars(stock_fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def missing_days(stock_fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Trading days between the first and last fact date that have no fact row."""
-    span = stock_fact.agg(F.min("trading_date").alias("_lo"), F.max("trading_date").alias("_hi"))
-    days = dim_date.where(~F.col("is_day_off")).crossJoin(F.broadcast(span)).where(
-        F.col("full_date").between(F.col("_lo"), F.col("_hi"))
-    ).select(F.col("full_date").alias("missing_date"))
+    lo = stock_fact.select(F.min("trading_date")).scalar()
+    hi = stock_fact.select(F.max("trading_date")).scalar()
+    days = dim_date.where(~F.col("is_day_off") & F.col("full_date").between(lo, hi)).select(
+        F.col("full_date").alias("missing_date"))
     have = stock_fact.select(F.col("trading_date").alias("missing_date")).distinct()
     return days.join(have, "missing_date", "left_anti")
 
@@ -84,8 +84,8 @@ def raw_bar_audit(raw: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("volume") < 0, F.lit(False))).alias("negative_volume"),
         F.count_if(~null_in_order & bad_order).alias("bad_ohlc_order"),
     )
-    distinct = raw.distinct().agg(F.count("*").alias("_distinct"))
-    both = counts.crossJoin(distinct)
+    distinct = raw.distinct().select(F.count("*")).scalar()
+    both = counts.withColumn("_distinct", distinct)
     rows = F.array(
         F.struct(F.lit("missing_columns").alias("check_name"), F.lit(missing).cast("long").alias("failing")),
         F.struct(F.lit("rows_with_null").alias("check_name"), F.col("rows_with_null").cast("long").alias("failing")),
@@ -142,9 +142,9 @@ def field_profile(df: DataFrame, specs: dict[str, list[str]] = LISTING_FIELD_SPE
         entries.append(F.struct(F.lit(field).alias("field"), chosen.alias("column"),
                                 F.coalesce(rate, F.lit(0.0)).alias("fill_rate"), status.alias("status")))
     rows = counts.select(F.inline(F.array(*entries)))
-    verdict = rows.agg(
+    verdict = rows.select(
         F.when(F.count_if(F.col("status") == "PASS") == F.count("*"), "OK")
         .when(F.count_if(F.col("status") == "PASS") == 0, "NO DATA")
-        .otherwise("PARTIAL").alias("overall")
-    )
-    return rows.crossJoin(verdict)
+        .otherwise("PARTIAL")
+    ).scalar()
+    return rows.withColumn("overall", verdict)

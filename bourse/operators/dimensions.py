@@ -56,11 +56,9 @@ def upsert_dim_symbol(existing: DataFrame, listing: DataFrame, as_of: dt.datetim
     keys = existing.select("symbol", "symbol_key")
     known = new_rows.join(keys, "symbol", "inner")
     newcomers = new_rows.join(keys, "symbol", "left_anti")
-    offset_row = existing.agg(F.coalesce(F.max("symbol_key"), F.lit(0)).alias("_offset"))
-    fresh = dense_rank_keys(newcomers, "symbol", "_local_key").crossJoin(F.broadcast(offset_row))
-    fresh = fresh.withColumn("symbol_key", (F.col("_local_key") + F.col("_offset")).cast("long")).drop(
-        "_local_key", "_offset"
-    )
+    offset = existing.select(F.coalesce(F.max("symbol_key"), F.lit(0))).scalar()
+    fresh = dense_rank_keys(newcomers, "symbol", "_local_key")
+    fresh = fresh.withColumn("symbol_key", (F.col("_local_key") + offset).cast("long")).drop("_local_key")
     gone = (
         existing.join(new_rows.select("symbol"), "symbol", "left_anti")
         .withColumn("listed_status", F.lit("DELISTED"))

@@ -120,8 +120,8 @@ def stream_activity(feed: DataFrame, alerts: DataFrame, as_of: dt.datetime) -> D
         F.count_if((F.col("received_at") > minute_ago) & (F.col("received_at") <= now)).alias("_recent"),
         F.count_if((local_date(ct) == day) & (ct <= now)).alias("candles_today"),
     )
-    alert_counts = alerts.agg(F.count_if(local_date(F.col("alert_time")) == day).alias("alerts_today"))
-    return feed_counts.crossJoin(alert_counts).select(
+    alerts_today = alerts.select(F.count_if(local_date(F.col("alert_time")) == day)).scalar()
+    return feed_counts.withColumn("alerts_today", alerts_today).select(
         round_half_away(F.col("_recent") / 60.0, 1).alias("msgs_per_sec"),
         F.col("candles_today").cast("long"),
         F.col("alerts_today").cast("long"),

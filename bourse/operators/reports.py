@@ -41,8 +41,8 @@ def market_turnover(fact: DataFrame, days: int = 20, lookback_days: int = 40) ->
     daily = fact.groupBy("trading_date").agg(
         (F.sum(F.col("close_price") * F.col("volume")) / 1e6).alias("total")
     )
-    latest = daily.agg(F.max("trading_date").alias("latest_date"))
-    recent = daily.crossJoin(F.broadcast(latest)).where(
+    latest = daily.select(F.max("trading_date")).scalar()
+    recent = daily.withColumn("latest_date", latest).where(
         F.col("trading_date").between(F.date_sub("latest_date", lookback_days), F.col("latest_date"))
     )
     top = recent.withColumn("_rn", F.row_number().over(Window.orderBy(F.col("trading_date").desc()))).where(
@@ -72,8 +72,9 @@ def relative_performance(stock_fact: DataFrame, dim_symbol: DataFrame, index_fac
     stocks = with_symbol(stock_fact, dim_symbol).select("symbol", "trading_date", "close_price")
     bench = index_fact.where(F.col("index_code") == benchmark).select("index_code", "trading_date", "close_price")
     s = _tail_return(_tail(stocks, "symbol", n), "symbol", n)
-    b = _tail_return(_tail(bench, "index_code", n), "index_code", n).select(F.col("ret").alias("benchmark_return"))
-    return s.crossJoin(F.broadcast(b)).select(
+    # One benchmark row at most: its return is a scalar; without 20 benchmark rows nothing is returned.
+    b = _tail_return(_tail(bench, "index_code", n), "index_code", n).select("ret").scalar()
+    return s.withColumn("benchmark_return", b).where(F.col("benchmark_return").isNotNull()).select(
         "symbol", F.col("ret").alias("stock_return"), "benchmark_return",
         (F.col("ret") - F.col("benchmark_return")).alias("relative"),
     )
@@ -165,8 +166,8 @@ def symbol_coverage(silver: DataFrame) -> DataFrame:
         F.min("trading_date").alias("first_date"),
         F.max("trading_date").alias("last_date"),
     )
-    spread = per.agg((F.min("row_count") == F.max("row_count")).alias("all_equal"))
-    return per.crossJoin(F.broadcast(spread))
+    all_equal = per.select(F.min("row_count") == F.max("row_count")).scalar()
+    return per.withColumn("all_equal", all_equal)
 
 
 def events_by_code(event_fact: DataFrame) -> DataFrame:
@@ -259,8 +260,8 @@ def recent_fact_rows(stock_fact: DataFrame, n: int = 50_000) -> DataFrame:
 
 
 def latest_eod_close(stock_fact: DataFrame, dim_symbol: DataFrame) -> DataFrame:
-    latest = stock_fact.agg(F.max("trading_date").alias("trading_date"))
-    on_latest = stock_fact.join(F.broadcast(latest), "trading_date", "left_semi")
+    latest = stock_fact.select(F.max("trading_date")).scalar()
+    on_latest = stock_fact.where(F.col("trading_date") == latest)
     return with_symbol(on_latest, dim_symbol).select("symbol", "trading_date", "close_price")
 
 
@@ -283,8 +284,8 @@ def event_markers(event_fact: DataFrame, stock_fact: DataFrame, dim_symbol: Data
 
 
 def latest_week(stock_fact: DataFrame, dim_symbol: DataFrame, dim_date: DataFrame, days: int = 7) -> DataFrame:
-    latest = stock_fact.agg(F.max("trading_date").alias("_max"))
-    recent = stock_fact.crossJoin(F.broadcast(latest)).where(F.col("trading_date") >= F.date_sub("_max", days - 1))
+    latest = stock_fact.select(F.max("trading_date")).scalar()
+    recent = stock_fact.where(F.col("trading_date") >= F.date_sub(latest, days - 1))
     cal = dim_date.select("date_key", "is_day_off", "event_name")
     return with_symbol(recent, dim_symbol, ("sector_name",)).join(cal, "date_key", "left").select(
         "symbol", "sector_name", "trading_date", "close_price", "pct_change", "is_day_off", "event_name"

@@ -126,15 +126,17 @@ def market_overview(spark: SparkSession, root: str) -> DataFrame:
     stocks = snap.where(F.col("entity_kind") == "stock").select(
         F.col("entity").alias("symbol"), "trading_date", "close_price", "pct_change"
     )
-    bench = snap.where((F.col("entity_kind") == "index") & (F.col("entity") == BENCHMARK_INDEX)).select(
-        F.col("close_price").alias("benchmark_level"), F.col("pct_change").alias("benchmark_pct_change")
-    )
+    bench = snap.where((F.col("entity_kind") == "index") & (F.col("entity") == BENCHMARK_INDEX))
     rel = rp.relative_performance(ctx.market_fact, ctx.dim_symbol, ctx.index_fact, BENCHMARK_INDEX)
     corr = rp.index_correlation(ctx.market_fact, ctx.dim_symbol, ctx.index_fact, BENCHMARK_INDEX)
-    turnover = rp.market_turnover(ctx.market_fact).select("turnover", "avg_turnover_20d")
+    turnover = rp.market_turnover(ctx.market_fact)
+    # The benchmark and the market turnover are one row each; they enter as scalar subqueries.
     return (
         stocks.join(rel, "symbol", "left").join(corr.select("symbol", "correlation"), "symbol", "left")
-        .crossJoin(F.broadcast(bench)).crossJoin(F.broadcast(turnover))
+        .withColumn("benchmark_level", bench.select("close_price").scalar())
+        .withColumn("benchmark_pct_change", bench.select("pct_change").scalar())
+        .withColumn("turnover", turnover.select("turnover").scalar())
+        .withColumn("avg_turnover_20d", turnover.select("avg_turnover_20d").scalar())
         .select("symbol", "trading_date", "close_price", "pct_change", "stock_return", "benchmark_return",
                 "relative", "correlation", "benchmark_level", "benchmark_pct_change", "turnover", "avg_turnover_20d")
     )
