@@ -197,3 +197,93 @@ FACT_ORPHAN_CHECK_SQL = f"""WITH {_CANDLE_LOG}
 SELECT symbol, count(*) AS row_count FROM candle_log
 WHERE symbol NOT IN (SELECT upper(trim(ticker)) FROM listing_feed WHERE ticker IS NOT NULL)
 GROUP BY symbol"""
+
+BAR_BRONZE_SQL = f"""
+SELECT upper(symbol) AS symbol, CAST(try_strptime(substr(time, 1, 10), '%Y-%m-%d') AS DATE) AS time,
+       open, high, low, close, volume, source, batch_id,
+       coalesce({_instant('ingested_at')}, TIMESTAMP '2026-12-31 00:00:00') AS ingested_at,
+       CAST(try_strptime(processing_date, '%Y-%m-%d') AS DATE) AS processing_date
+FROM bar_feed"""
+
+# Silver bars as known at 2026-11-20T00:00:00Z: rows without a readable stamp, or stamped later, are left out.
+BARS_AS_OF_SQL = f"""
+WITH known AS (
+  SELECT upper(trim(symbol)) AS symbol,
+         CAST(try_strptime(substr(time, 1, 10), '%Y-%m-%d') AS DATE) AS trading_date,
+         open AS open_price, high AS high_price, low AS low_price, close AS close_price, volume, source, batch_id,
+         {_instant('ingested_at')} AS ingested_at
+  FROM bar_feed
+)
+SELECT symbol, trading_date, open_price, high_price, low_price, close_price, volume, source, batch_id, ingested_at,
+       TIMESTAMP '2026-11-20 00:00:00' AS updated_at
+FROM known
+WHERE trading_date IS NOT NULL AND ingested_at IS NOT NULL AND ingested_at <= TIMESTAMP '2026-11-20 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY symbol, trading_date ORDER BY ingested_at DESC NULLS LAST,
+        batch_id DESC NULLS LAST, close_price DESC NULLS LAST, volume DESC NULLS LAST, open_price DESC NULLS LAST,
+        high_price DESC NULLS LAST, low_price DESC NULLS LAST, source DESC NULLS LAST) = 1"""
+
+_LISTING = f"""
+listing AS (
+  SELECT upper(trim(ticker)) AS symbol, company_name, sector_name, company_profile,
+         CAST(try_strptime(listing_date, '%Y-%m-%d') AS DATE) AS listing_date,
+         coalesce(exchange_code, 'HOSE') AS exchange_code, coalesce(listed_status, 'LISTED') AS listed_status,
+         source, batch_id, TIMESTAMP '2026-12-31 00:00:00' AS updated_at
+  FROM listing_feed
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(ticker)) ORDER BY {_instant('ingested_at')} DESC NULLS LAST,
+          batch_id DESC NULLS LAST, company_name DESC NULLS LAST, sector_name DESC NULLS LAST,
+          company_profile DESC NULLS LAST, listing_date DESC NULLS LAST, exchange_code DESC NULLS LAST,
+          listed_status DESC NULLS LAST, source DESC NULLS LAST) = 1
+)"""
+
+LISTING_SILVER_SQL = f"WITH {_LISTING} SELECT * FROM listing"
+
+DIM_SYMBOL_INITIAL_SQL = f"""WITH {_LISTING}
+SELECT row_number() OVER (ORDER BY symbol) AS symbol_key, symbol, company_name, sector_name, company_profile,
+       listing_date, exchange_code, listed_status, updated_at
+FROM listing"""
+
+SECTOR_DISTRIBUTION_SQL = f"""WITH {_LISTING}
+SELECT coalesce(sector_name, '(unknown)') AS sector, count(*) AS symbols FROM listing
+GROUP BY 1 ORDER BY symbols DESC, sector LIMIT 15"""
+
+EVENT_SILVER_SQL = f"""
+WITH typed AS (
+  SELECT id AS event_id, upper(trim(ticker)) AS symbol,
+         CAST(try_strptime(substr(display_date, 1, 10), '%Y-%m-%d') AS DATE) AS event_date,
+         upper(trim(event_code)) AS event_code, event_title AS title_vi,
+         try_cast(trim(value_per_share) AS DOUBLE) AS value, source, batch_id,
+         {_instant('ingested_at')} AS ingested_at
+  FROM event_feed
+)
+SELECT event_id, symbol, event_date, event_code,
+       CASE event_code
+         WHEN 'DIV' THEN 'Cổ tức tiền mặt' WHEN 'ISS' THEN 'Phát hành cổ phiếu'
+         WHEN 'DDIND' THEN 'GD nội bộ (cá nhân)' WHEN 'DDINS' THEN 'GD nội bộ (tổ chức)'
+         WHEN 'DDRP' THEN 'GD nội bộ (liên quan)' WHEN 'AGME' THEN 'ĐHĐCĐ thường niên'
+         WHEN 'EGME' THEN 'ĐHĐCĐ bất thường' WHEN 'AIS' THEN 'Niêm yết thêm' WHEN 'OTHE' THEN 'Sự kiện khác'
+         ELSE event_code END AS event_label,
+       title_vi, value, source, ingested_at
+FROM typed
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at DESC NULLS LAST, batch_id DESC NULLS LAST,
+        title_vi DESC NULLS LAST, symbol DESC NULLS LAST, event_date DESC NULLS LAST, event_code DESC NULLS LAST,
+        value DESC NULLS LAST, source DESC NULLS LAST) = 1"""
+
+LATEST_PRICES_SQL = f"""WITH {_LATEST}
+SELECT symbol, arg_max(close, candle_time) AS last_close, arg_max(volume, candle_time) AS last_volume,
+       max(candle_time) AS last_time, arg_min(close, candle_time) AS first_close
+FROM latest GROUP BY symbol"""
+
+# Window of ten minutes before the newest arrival, on that arrival's local day.
+LATENCY_SUMMARY_SQL = """WITH
+now AS (SELECT max(received_at) AS t FROM candle_feed)
+SELECT count(*) AS n, round(sum(us) / count(us) / 1000.0, 1) AS mean_ms,
+       round(quantile_cont(us, 0.5) / 1000.0, 1) AS p50_ms, round(quantile_cont(us, 0.95) / 1000.0, 1) AS p95_ms,
+       round(quantile_cont(us, 0.99) / 1000.0, 1) AS p99_ms, round(min(ms), 1) AS min_ms, round(max(ms), 1) AS max_ms
+FROM (
+  SELECT epoch_us(c.received_at) - CAST(c.time AS BIGINT) * 1000000 AS us,
+         (epoch_us(c.received_at) - CAST(c.time AS BIGINT) * 1000000) / 1000.0 AS ms
+  FROM candle_feed c, now
+  WHERE CAST(to_timestamp(c.time) AT TIME ZONE 'UTC' + INTERVAL 7 HOUR AS DATE)
+          = CAST(now.t AT TIME ZONE 'UTC' + INTERVAL 7 HOUR AS DATE)
+    AND epoch(to_timestamp(c.time)) >= epoch(now.t) - 600
+)"""
