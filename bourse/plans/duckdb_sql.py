@@ -39,13 +39,16 @@ sessions AS (
   FROM latest
 )"""
 
-_SILVER_BARS = f"""
+
+def _silver(table: str) -> str:
+    """CTEs ``typed`` and ``silver``: current version of each (symbol, day) of a staged bar table."""
+    return f"""
 typed AS (
   SELECT upper(trim(symbol)) AS symbol,
          CAST(try_strptime(substr(time, 1, 10), '%Y-%m-%d') AS DATE) AS trading_date,
          open AS open_price, high AS high_price, low AS low_price, close AS close_price, volume, source, batch_id,
          coalesce({_instant('ingested_at')}, TIMESTAMP '2026-12-31 00:00:00') AS ingested_at
-  FROM bar_feed
+  FROM {table}
 ),
 silver AS (
   SELECT symbol, trading_date, open_price, high_price, low_price, close_price, volume, source, batch_id,
@@ -56,6 +59,9 @@ silver AS (
           high_price DESC NULLS LAST, low_price DESC NULLS LAST, source DESC NULLS LAST) = 1
 )"""
 
+
+_SILVER_BARS = _silver("bar_feed")
+
 _CALENDAR = """
 names AS (
   SELECT holiday_date, string_agg(DISTINCT trim(holiday_name), ' | ' ORDER BY trim(holiday_name)) AS event_name
@@ -287,3 +293,55 @@ FROM (
           = CAST(now.t AT TIME ZONE 'UTC' + INTERVAL 7 HOUR AS DATE)
     AND epoch(to_timestamp(c.time)) >= epoch(now.t) - 600
 )"""
+
+
+_BAD_BAR = """open_price IS NULL OR open_price <= 0 OR high_price IS NULL OR high_price <= 0 OR low_price IS NULL
+  OR low_price <= 0 OR close_price IS NULL OR close_price <= 0 OR volume IS NULL OR volume < 0
+  OR high_price < low_price OR high_price < open_price OR high_price < close_price
+  OR low_price > open_price OR low_price > close_price"""
+
+
+def _fact(table: str) -> str:
+    """CTE ``fact``: silver rows of the days where no row breaks the bar rules, with the daily change."""
+    return _silver(table) + f""",
+failing AS (SELECT trading_date FROM silver GROUP BY trading_date HAVING bool_or({_BAD_BAR})),
+fact AS (
+  SELECT s.*, close_price - lag(close_price) OVER w AS price_change,
+         (close_price - lag(close_price) OVER w) / nullif(lag(close_price) OVER w, 0) AS pct_change
+  FROM silver s WHERE trading_date NOT IN (SELECT trading_date FROM failing)
+  WINDOW w AS (PARTITION BY symbol ORDER BY trading_date)
+)"""
+
+
+FACT_FRESHNESS_SQL = f"""WITH {_fact('bar_feed')}
+SELECT max(trading_date) AS latest_date, count(*) AS row_count FROM fact"""
+
+AUDIT_DAY_OFF_BARS_SQL = f"""WITH {_fact('bar_feed')}, {_CALENDAR}
+SELECT trading_date, count(*) AS row_count FROM fact JOIN cal ON cal.full_date = fact.trading_date
+WHERE cal.is_day_off GROUP BY trading_date"""
+
+AUDIT_MISSING_DAYS_SQL = f"""WITH {_fact('bar_feed')}, {_CALENDAR}
+SELECT full_date AS missing_date FROM cal
+WHERE NOT is_day_off AND full_date BETWEEN (SELECT min(trading_date) FROM fact) AND (SELECT max(trading_date) FROM fact)
+  AND full_date NOT IN (SELECT trading_date FROM fact)"""
+
+LATEST_EOD_CLOSE_SQL = f"""WITH {_fact('bar_feed')}
+SELECT symbol, trading_date, close_price FROM fact WHERE trading_date = (SELECT max(trading_date) FROM fact)"""
+
+TOP_VOLUME_SQL = f"""WITH {_fact('bar_feed')}
+SELECT symbol, round(avg(volume), 0) AS avg_volume, round(avg(close_price), 2) AS avg_close,
+       round(avg(pct_change), 4) AS avg_pct_change, count(*) AS days
+FROM fact GROUP BY symbol ORDER BY avg(volume) DESC, symbol LIMIT 10"""
+
+MONTHLY_COVERAGE_SQL = f"""
+WITH market AS (
+  WITH {_fact('bar_feed')}
+  SELECT 'market' AS fact, CAST(year(trading_date) * 100 + month(trading_date) AS INTEGER) AS year_month,
+         count(*) AS row_count, count(DISTINCT symbol) AS entities FROM fact GROUP BY 1, 2
+),
+idx AS (
+  WITH {_fact('index_feed')}
+  SELECT 'index' AS fact, CAST(year(trading_date) * 100 + month(trading_date) AS INTEGER) AS year_month,
+         count(*) AS row_count, count(DISTINCT symbol) AS entities FROM fact GROUP BY 1, 2
+)
+SELECT * FROM market UNION ALL SELECT * FROM idx"""
