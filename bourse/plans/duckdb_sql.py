@@ -345,3 +345,43 @@ idx AS (
          count(*) AS row_count, count(DISTINCT symbol) AS entities FROM fact GROUP BY 1, 2
 )
 SELECT * FROM market UNION ALL SELECT * FROM idx"""
+
+# EMA and Wilder averages are stated as the recurrences they are: one recursive step per row of a symbol.
+DAILY_INDICATORS_SQL = f"""
+WITH RECURSIVE {_SILVER_BARS},
+base AS (
+  SELECT symbol, trading_date, close_price, volume,
+         row_number() OVER w AS n,
+         close_price - lag(close_price) OVER w AS ch,
+         lag(close_price) OVER w AS prev_close,
+         avg(close_price) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS mean_close,
+         avg(volume) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS mean_volume
+  FROM silver WHERE close_price IS NOT NULL
+  WINDOW w AS (PARTITION BY symbol ORDER BY trading_date)
+),
+seeded AS (
+  SELECT *, avg(greatest(ch, 0)) OVER (PARTITION BY symbol ORDER BY n ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS g14,
+         avg(greatest(-ch, 0)) OVER (PARTITION BY symbol ORDER BY n ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS l14
+  FROM base
+),
+rec AS (
+  SELECT symbol, n, close_price AS e12, close_price AS e20, close_price AS e26,
+         CAST(NULL AS DOUBLE) AS ag, CAST(NULL AS DOUBLE) AS al
+  FROM seeded WHERE n = 1
+  UNION ALL
+  SELECT s.symbol, s.n,
+         (1 - 2.0 / 13) * r.e12 + (2.0 / 13) * s.close_price,
+         (1 - 2.0 / 21) * r.e20 + (2.0 / 21) * s.close_price,
+         (1 - 2.0 / 27) * r.e26 + (2.0 / 27) * s.close_price,
+         CASE WHEN s.n = 15 THEN s.g14 WHEN s.n > 15 THEN (13 * r.ag + greatest(s.ch, 0)) / 14 END,
+         CASE WHEN s.n = 15 THEN s.l14 WHEN s.n > 15 THEN (13 * r.al + greatest(-s.ch, 0)) / 14 END
+  FROM rec r JOIN seeded s ON s.symbol = r.symbol AND s.n = r.n + 1
+)
+SELECT s.symbol, s.trading_date, s.close_price, s.volume, s.ch AS price_change,
+       s.ch / nullif(s.prev_close, 0) AS pct_change,
+       CASE WHEN s.n >= 20 THEN s.mean_close END AS sma20,
+       CASE WHEN s.n >= 20 THEN r.e20 END AS ema20,
+       CASE WHEN s.n >= 15 THEN CASE WHEN r.al = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1 + r.ag / r.al) END END AS rsi14,
+       CASE WHEN s.n >= 26 THEN r.e12 - r.e26 END AS macd,
+       CASE WHEN s.n >= 20 THEN s.mean_volume END AS avg_volume_20d
+FROM seeded s JOIN rec r USING (symbol, n)"""
