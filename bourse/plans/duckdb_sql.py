@@ -347,16 +347,17 @@ idx AS (
 SELECT * FROM market UNION ALL SELECT * FROM idx"""
 
 # EMA and Wilder averages are stated as the recurrences they are: one recursive step per row of a symbol.
-DAILY_INDICATORS_SQL = f"""
-WITH RECURSIVE {_SILVER_BARS},
+def _indicators(rows: str) -> str:
+    """CTEs ``seeded`` (the rows of CTE ``rows`` with row number, change, moving means) and ``rec``
+    (the EMA and Wilder recurrences per row); join them on (symbol, n)."""
+    return f"""
 base AS (
-  SELECT symbol, trading_date, close_price, volume,
-         row_number() OVER w AS n,
+  SELECT *, row_number() OVER w AS n,
          close_price - lag(close_price) OVER w AS ch,
          lag(close_price) OVER w AS prev_close,
          avg(close_price) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS mean_close,
          avg(volume) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS mean_volume
-  FROM silver WHERE close_price IS NOT NULL
+  FROM {rows}
   WINDOW w AS (PARTITION BY symbol ORDER BY trading_date)
 ),
 seeded AS (
@@ -366,7 +367,8 @@ seeded AS (
 ),
 rec AS (
   SELECT symbol, n, close_price AS e12, close_price AS e20, close_price AS e26,
-         CAST(NULL AS DOUBLE) AS ag, CAST(NULL AS DOUBLE) AS al
+         CAST(NULL AS DOUBLE) AS ag, CAST(NULL AS DOUBLE) AS al,
+         CAST(NULL AS DOUBLE) AS eg, CAST(NULL AS DOUBLE) AS el
   FROM seeded WHERE n = 1
   UNION ALL
   SELECT s.symbol, s.n,
@@ -374,14 +376,62 @@ rec AS (
          (1 - 2.0 / 21) * r.e20 + (2.0 / 21) * s.close_price,
          (1 - 2.0 / 27) * r.e26 + (2.0 / 27) * s.close_price,
          CASE WHEN s.n = 15 THEN s.g14 WHEN s.n > 15 THEN (13 * r.ag + greatest(s.ch, 0)) / 14 END,
-         CASE WHEN s.n = 15 THEN s.l14 WHEN s.n > 15 THEN (13 * r.al + greatest(-s.ch, 0)) / 14 END
+         CASE WHEN s.n = 15 THEN s.l14 WHEN s.n > 15 THEN (13 * r.al + greatest(-s.ch, 0)) / 14 END,
+         CASE WHEN s.n = 2 THEN greatest(s.ch, 0) ELSE (13.0 / 14) * r.eg + (1.0 / 14) * greatest(s.ch, 0) END,
+         CASE WHEN s.n = 2 THEN greatest(-s.ch, 0) ELSE (13.0 / 14) * r.el + (1.0 / 14) * greatest(-s.ch, 0) END
   FROM rec r JOIN seeded s ON s.symbol = r.symbol AND s.n = r.n + 1
-)
-SELECT s.symbol, s.trading_date, s.close_price, s.volume, s.ch AS price_change,
-       s.ch / nullif(s.prev_close, 0) AS pct_change,
+)"""
+
+
+_INDICATOR_COLUMNS = """s.ch AS price_change, s.ch / nullif(s.prev_close, 0) AS pct_change,
        CASE WHEN s.n >= 20 THEN s.mean_close END AS sma20,
        CASE WHEN s.n >= 20 THEN r.e20 END AS ema20,
        CASE WHEN s.n >= 15 THEN CASE WHEN r.al = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1 + r.ag / r.al) END END AS rsi14,
        CASE WHEN s.n >= 26 THEN r.e12 - r.e26 END AS macd,
-       CASE WHEN s.n >= 20 THEN s.mean_volume END AS avg_volume_20d
+       CASE WHEN s.n >= 20 THEN s.mean_volume END AS avg_volume_20d"""
+
+DAILY_INDICATORS_SQL = f"""
+WITH RECURSIVE {_SILVER_BARS},
+closes AS (SELECT symbol, trading_date, close_price, volume FROM silver WHERE close_price IS NOT NULL),
+{_indicators('closes')}
+SELECT s.symbol, s.trading_date, s.close_price, s.volume, {_INDICATOR_COLUMNS}
+FROM seeded s JOIN rec r USING (symbol, n)"""
+
+RSI_EWM_SQL = f"""
+WITH RECURSIVE {_SILVER_BARS},
+closes AS (SELECT symbol, trading_date, close_price, volume FROM silver WHERE close_price IS NOT NULL),
+{_indicators('closes')}
+SELECT s.symbol, s.trading_date, CASE WHEN s.n >= 15 AND r.el <> 0 THEN 100.0 - 100.0 / (1 + r.eg / r.el) END AS rsi
 FROM seeded s JOIN rec r USING (symbol, n)"""
+
+
+def _daily_load(table: str, key: str) -> str:
+    fact = _fact(table).replace("\nfact AS (", "\nfact_rows AS (")
+    if key == "symbol_key":
+        keyed = f"""{_LISTING},
+keys AS (SELECT symbol, row_number() OVER (ORDER BY symbol) AS symbol_key FROM listing)"""
+        key_col, join = "k.symbol_key", "JOIN keys k ON k.symbol = s.symbol"
+    else:
+        keyed, key_col, join = "no_keys AS (SELECT 1)", "s.symbol AS index_code", ""
+    return f"""
+WITH RECURSIVE {fact}, {keyed},
+{_indicators('fact_rows')}
+SELECT {key_col}, CAST(strftime(s.trading_date, '%Y%m%d') AS INTEGER) AS date_key, s.trading_date,
+       s.open_price, s.high_price, s.low_price, s.close_price, s.volume, {_INDICATOR_COLUMNS},
+       TIMESTAMP '2026-12-31 00:00:00' AS updated_at
+FROM seeded s JOIN rec r USING (symbol, n) {join}"""
+
+
+DAILY_BAR_LOAD_SQL = _daily_load("bar_feed", "symbol_key")
+DAILY_INDEX_LOAD_SQL = _daily_load("index_feed", "index_code")
+FACT_CSV_EXPORT_SQL = DAILY_BAR_LOAD_SQL
+
+DAILY_SIGNALS_SQL = f"""
+WITH load AS ({DAILY_BAR_LOAD_SQL})
+SELECT symbol_key, date_key,
+       CASE WHEN sma20 IS NULL THEN 'Trung tính' WHEN close_price > sma20 THEN 'Mua' ELSE 'Bán' END AS sma_signal,
+       CASE WHEN ema20 IS NULL THEN 'Trung tính' WHEN close_price > ema20 THEN 'Mua' ELSE 'Bán' END AS ema_signal,
+       CASE WHEN rsi14 >= 70 THEN 'Bán' WHEN rsi14 <= 30 THEN 'Mua' ELSE 'Trung tính' END AS rsi_signal,
+       CASE WHEN macd IS NULL THEN 'Trung tính' WHEN macd > 0 THEN 'Mua' ELSE 'Bán' END AS macd_signal,
+       close_price >= ema20 AS above_ema20
+FROM load"""
