@@ -252,7 +252,7 @@ SECTOR_DISTRIBUTION_SQL = f"""WITH {_LISTING}
 SELECT coalesce(sector_name, '(unknown)') AS sector, count(*) AS symbols FROM listing
 GROUP BY 1 ORDER BY symbols DESC, sector LIMIT 15"""
 
-EVENT_SILVER_SQL = f"""
+_EVENT_SILVER = f"""
 WITH typed AS (
   SELECT id AS event_id, upper(trim(ticker)) AS symbol,
          CAST(try_strptime(substr(display_date, 1, 10), '%Y-%m-%d') AS DATE) AS event_date,
@@ -274,6 +274,8 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at DESC NULLS
         title_vi DESC NULLS LAST, symbol DESC NULLS LAST, event_date DESC NULLS LAST, event_code DESC NULLS LAST,
         value DESC NULLS LAST, source DESC NULLS LAST) = 1"""
 
+EVENT_SILVER_SQL = _EVENT_SILVER
+
 LATEST_PRICES_SQL = f"""WITH {_LATEST}
 SELECT symbol, arg_max(close, candle_time) AS last_close, arg_max(volume, candle_time) AS last_volume,
        max(candle_time) AS last_time, arg_min(close, candle_time) AS first_close
@@ -435,3 +437,23 @@ SELECT symbol_key, date_key,
        CASE WHEN macd IS NULL THEN 'Trung tính' WHEN macd > 0 THEN 'Mua' ELSE 'Bán' END AS macd_signal,
        close_price >= ema20 AS above_ema20
 FROM load"""
+
+
+# Events dated inside the default calendar 2016-01-01 .. 2027-12-31, keyed like the symbol dimension.
+CORPORATE_EVENT_LOAD_SQL = f"""
+WITH events AS ({_EVENT_SILVER}), {_LISTING},
+keys AS (SELECT symbol, row_number() OVER (ORDER BY symbol) AS symbol_key FROM listing)
+SELECT e.event_id, k.symbol_key, CAST(strftime(e.event_date, '%Y%m%d') AS INTEGER) AS date_key, e.symbol, e.event_date,
+       e.event_code, e.event_label, e.title_vi, e.value, TIMESTAMP '2026-12-31 00:00:00' AS updated_at
+FROM events e JOIN keys k USING (symbol)
+WHERE e.event_date BETWEEN DATE '2016-01-01' AND DATE '2027-12-31'"""
+
+EVENTS_BY_CODE_SQL = f"""
+WITH fact AS ({CORPORATE_EVENT_LOAD_SQL})
+SELECT event_code, min(event_label) AS event_label, count(*) AS events, count(DISTINCT symbol) AS symbols,
+       min(event_date) AS first_date, max(event_date) AS last_date
+FROM fact GROUP BY event_code"""
+
+EVENTS_BY_SYMBOL_SQL = f"""
+WITH fact AS ({CORPORATE_EVENT_LOAD_SQL})
+SELECT symbol, count(*) AS events, count(DISTINCT event_code) AS codes FROM fact GROUP BY symbol"""
