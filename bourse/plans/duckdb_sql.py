@@ -457,3 +457,13 @@ FROM fact GROUP BY event_code"""
 EVENTS_BY_SYMBOL_SQL = f"""
 WITH fact AS ({CORPORATE_EVENT_LOAD_SQL})
 SELECT symbol, count(*) AS events, count(DISTINCT event_code) AS codes FROM fact GROUP BY symbol"""
+
+PREVIOUS_CLOSE_SQL = f"""
+WITH {_fact('bar_feed')}, {_CALENDAR}, {_LATEST},
+probes AS (SELECT DISTINCT symbol, session_date AS day FROM sessions),
+tradable AS (
+  SELECT f.symbol, f.trading_date AS prev_date, f.close_price AS prev_close
+  FROM fact f JOIN cal ON cal.full_date = f.trading_date WHERE NOT cal.is_day_off
+)
+SELECT p.symbol, p.day, t.prev_date, t.prev_close
+FROM probes p ASOF LEFT JOIN tradable t ON p.symbol = t.symbol AND p.day > t.prev_date"""
