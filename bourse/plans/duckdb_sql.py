@@ -467,3 +467,13 @@ tradable AS (
 )
 SELECT p.symbol, p.day, t.prev_date, t.prev_close
 FROM probes p ASOF LEFT JOIN tradable t ON p.symbol = t.symbol AND p.day > t.prev_date"""
+
+EVENT_MARKERS_SQL = f"""
+WITH {_fact('bar_feed')},
+events AS ({CORPORATE_EVENT_LOAD_SQL}),
+span AS (SELECT symbol, min(trading_date) AS lo, max(trading_date) AS hi FROM fact GROUP BY symbol),
+inside AS (SELECT e.* FROM events e JOIN span s USING (symbol) WHERE e.event_date BETWEEN s.lo AND s.hi),
+bars AS (SELECT symbol, trading_date AS bar_date, high_price FROM fact)
+SELECT i.event_id, i.symbol, i.event_date, b.bar_date, b.high_price * 1.02 AS marker_y,
+       CASE WHEN i.title_vi IS NULL THEN i.event_label ELSE i.event_label || ': ' || i.title_vi END AS label
+FROM inside i ASOF JOIN bars b ON i.symbol = b.symbol AND i.event_date >= b.bar_date"""
