@@ -10,6 +10,7 @@ which documents a chunk holds, how long each is, and where the chunk stands.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,28 +25,65 @@ from pyspark.sql import functions as F
 #: Ids in a block, and in a chunk before it is closed at the end of a document.
 BLOCK, CHUNK = 1 << 16, 1 << 18
 WIDTH = 4
+#: Documents whose new words are encoded in one call.
+TOGETHER = 512
 
 _CHUNKS = "shard int, chunk int, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
 
+#: Places where a letter meets ASCII punctuation, the apostrophe left out; the tokenizer always splits there too.
+_SEAM = re.compile(r"(?<=[A-Za-z\xdf-\xf6\xf8-\xff])(?=[!-&(-/:-@[-`{-~])|(?<=[!-&(-/:-@[-`{-~])(?=[A-Za-z\xdf-\xf6\xf8-\xff])")
+
+
+def _split(word: bytes) -> list[str]:
+    text = word.decode("utf-8", "replace")
+    if text.isascii():
+        text = text.lower()
+    return [text] if "<|" in text else _SEAM.split(text)
+
+
 class WordIds(dict):
     """Little-endian ids of each text between white space, from the tokenizer the first time.
 
-    Only for tokenizers that split at white space and drop it, so that a text's ids are those of its pieces.
+    Only for tokenizers that split at white space and between letters and punctuation, ignore case and drop white space, so
+    that a text's ids are those of its pieces. Most new words are known pieces in a new combination.
     """
 
-    MOST = 400_000
+    MOST = 500_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        self.pieces: dict[str, bytes] = {}
+        ids = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(ids.values(), default=0) + 1, bool)
+        self.last[[k for token, k in ids.items() if token.endswith("</w>")]] = True
+
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Encodes all new runs of letters in the texts with one call, and finds their borders by the word-end tokens."""
+        if len(self.pieces) >= self.MOST:
+            self.pieces.clear()
         if len(self) >= self.MOST:
             self.clear()
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        words = {word: _split(word) for word in set().union(*texts) - self.keys()}
+        new = {p for parts in words.values() for p in parts if p.isalpha()} - self.pieces.keys()
+        if new:
+            runs = list(new)
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(runs):  # else the tokenizer marks no word ends, and each is encoded by itself
+                raw = ids.tobytes()
+                self.pieces.update((p, raw[WIDTH * a : WIDTH * b]) for p, a, b in zip(runs, np.append(0, ends), ends))
+        self.update((word, b"".join(map(self._piece, parts))) for word, parts in words.items())
+
+    def _piece(self, piece: str) -> bytes:
+        found = self.pieces.get(piece)
+        if found is None:
+            if len(self.pieces) >= self.MOST:
+                self.pieces.clear()
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            self.pieces[piece] = found = np.array(ids, "<u4").tobytes()
         return found
 
 
@@ -81,6 +119,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, shard, chunk = _word_ids(file), TaskContext.get().partitionId(), 0
+        size = 0
         doc_ids, lengths, held = [], [], []
 
         def closed() -> pd.DataFrame:
@@ -90,16 +129,20 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
             )
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                raw = text.encode("utf-8", "replace").split() if isinstance(text, str) else []
-                ids = b"".join(map(words.__getitem__, raw)) + end
-                doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                lengths.append(len(ids) // WIDTH)
-                held.append(ids)
-                if sum(lengths[-1:]) >= CHUNK or len(doc_ids) % 64 == 0 and sum(lengths) >= CHUNK:
-                    yield closed()
-                    chunk += 1
-                    doc_ids, lengths, held = [], [], []
+            for k in range(0, len(batch), TOGETHER):
+                some = batch.iloc[k : k + TOGETHER]
+                texts = [t.encode("utf-8", "replace").split() if isinstance(t, str) else [] for t in some["text"]]
+                words.learn(texts)
+                for doc_id, raw in zip(some["doc_id"], texts):
+                    ids = b"".join(map(words.__getitem__, raw)) + end
+                    doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
+                    lengths.append(len(ids) // WIDTH)
+                    held.append(ids)
+                    size += lengths[-1]
+                    if size >= CHUNK:
+                        yield closed()
+                        chunk, size = chunk + 1, 0
+                        doc_ids, lengths, held = [], [], []
         if doc_ids:
             yield closed()
 
