@@ -68,10 +68,10 @@ class OrphanKeyError(ValueError):
 
 
 def check_orphans(rows: DataFrame, dim_symbol: DataFrame | None, dim_date: DataFrame,
-                  symbol_col: str = "symbol", day_col: str = "trading_date", sample: int = 20) -> None:
+                  symbol_col: str = "symbol", day_col: str = "trading_date") -> None:
     """Raise with the sorted missing values when a symbol or date has no dimension row.
 
-    Only distinct values are compared, and at most ``sample`` of each kind reach the driver.
+    Only distinct values are compared; every missing one is named.
     """
     parts = []
     if dim_symbol is not None:
@@ -84,21 +84,12 @@ def check_orphans(rows: DataFrame, dim_symbol: DataFrame | None, dim_date: DataF
     found = parts[0]
     for p in parts[1:]:
         found = found.unionByName(p)
-    sample_rows = _bounded_sample(found, sample)
-    if sample_rows:
-        msgs = [f"{n} value(s) missing from {kind}: {', '.join(vals)}" for kind, n, vals in sample_rows]
+    missing_values = found.groupBy("kind").agg(F.array_sort(F.collect_set("v")).alias("v")).orderBy("kind").collect()
+    if missing_values:
+        msgs = [f"{len(r['v'])} value(s) missing from {r['kind']}: {', '.join(r['v'])}" for r in missing_values]
         raise OrphanKeyError("; ".join(msgs))
 
 
-def _bounded_sample(found: DataFrame, sample: int) -> list[tuple[str, int, list[str]]]:
-    counts = {r["kind"]: r["n"] for r in found.groupBy("kind").count().withColumnRenamed("count", "n").collect()}
-    out = []
-    for kind, n in sorted(counts.items()):
-        vals = [r["v"] for r in found.where(F.col("kind") == kind).orderBy("v").limit(sample).collect()]
-        out.append((kind, n, vals))
-    return out
-
-
 def daily_market_fact(
     passing: DataFrame,
     dim_symbol: DataFrame,

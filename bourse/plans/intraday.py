@@ -85,8 +85,9 @@ def candle_retention(spark: SparkSession, root: str, days: int = RETENTION_DAYS)
     path = f"{new_run_dir(spark, 'candle_retention')}/rt_candles"
     _candle_log_table(spark, ctx, path)
     today = F.lit(local_date_of(as_of))
+    schema = spark.read.parquet(path).schema
     tb.rewrite_table(spark, path, F.date_add(F.col("session_date"), days) > today, ["session_date"])
-    return spark.read.parquet(path).select(*it.CANDLE_LOG_COLUMNS)
+    return spark.read.schema(schema).parquet(path).select(*it.CANDLE_LOG_COLUMNS)
 
 
 def local_date_of(instant: dt.datetime) -> dt.date:
@@ -112,15 +113,20 @@ def backfill_session(spark: SparkSession, log: DataFrame, path: str, day: dt.dat
     """Recompute local day ``day``'s indicators from the stored candles.
 
     With ``reset``, that day's partition of the indicator table at ``path`` is replaced and other
-    days are left untouched; otherwise the rows are appended as a newer version.
+    days are left untouched; otherwise the rows are appended as a version above all that the day has.
+    Returns the day's current rows.
     """
     todays = log.where(local_date(F.col("candle_time")) == F.lit(day))
-    rows = _indicator_rows(it.session_indicators(it.latest_candles(todays)), 0, True, created)
+    version = 0
+    if not reset and tb.is_table(spark, path):
+        stored = spark.read.parquet(path).where(F.col("session_date") == F.lit(day))
+        version = (stored.agg(F.max("version")).first()[0] or 0) + 1
+    rows = _indicator_rows(it.session_indicators(it.latest_candles(todays)), version, True, created)
     if reset:
         tb.replace_where(spark, path, rows, "session_date", [day], F.lit(True), schemas.RT_INDICATORS)
     else:
         tb.write_table(rows, path, schemas.RT_INDICATORS, "append", ["session_date"])
-    return spark.read.parquet(path).where(F.col("session_date") == F.lit(day))
+    return spark.read.parquet(path).where((F.col("session_date") == F.lit(day)) & (F.col("version") == version))
 
 
 def session_backfill(spark: SparkSession, root: str) -> DataFrame:

@@ -116,7 +116,12 @@ def load_daily_bars(
     report.paths.update(quarantine_bronze_batches(bronze, checks, lake_root, f"bronze_{domain}"))
     bronze_out = bronze if day is None else bronze.where(F.col("time") == F.lit(day))
     bronze_path = _lake(lake_root, f"bronze_{domain}")
-    tb.write_table(bronze_out.withColumn("month", _month("processing_date")), bronze_path, None, "append", ["month"])
+    bronze_out = bronze_out.withColumn("month", _month("processing_date"))
+    if day is None:
+        tb.write_table(bronze_out, bronze_path, None, "overwrite", ["month"])
+    else:
+        months = [r[0] for r in bronze_out.select("month").distinct().collect()]
+        tb.replace_where(spark, bronze_path, bronze_out, "month", months, F.col("time") == F.lit(day))
     report.paths["bronze"] = bronze_path
 
     silver = cleaning.silver_bars(staged, as_of, symbol_name=key)

@@ -46,7 +46,7 @@ def overwrite_via_scratch(spark: SparkSession, df: DataFrame, path: str, schema:
     scratch = sibling_scratch(path)
     try:
         write_table(df, scratch, schema, "overwrite", partition_by)
-        staged = spark.read.parquet(scratch).select(*df.columns)
+        staged = spark.read.schema(df.schema).parquet(scratch).select(*df.columns)
         write_table(staged, path, schema, "overwrite", partition_by)
     finally:
         _remove_own_scratch(spark, scratch)
@@ -67,6 +67,8 @@ def staging_path(root: str, domain: str) -> str:
 def write_staging(df: DataFrame, root: str, domain: str, rows_per_file: int = 2_000_000) -> str:
     """Land a raw batch under ``staging/<domain>/processing_date=P/batch_id=B`` (each row's own P, B).
 
+    Landing a batch again replaces its folder, so a rerun leaves the same rows.
+
     A small sizing pass (one row per landing folder, aggregated on two columns) decides how many
     files the largest folder needs; rows are then hashed on the folder plus a salt of that many
     values. A daily landing of any size is spread over enough tasks, and a backfill of thousands
@@ -82,7 +84,8 @@ def write_staging(df: DataFrame, root: str, domain: str, rows_per_file: int = 2_
     parts = max(1, tasks, min(folders * split, 4 * tasks * split))
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(split)))
     (salted.repartition(parts, "processing_date", "batch_id", "_salt").drop("_salt")
-       .write.mode("append").partitionBy("processing_date", "batch_id").parquet(path))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("processing_date", "batch_id").parquet(path))
     return path
 
 
@@ -123,8 +126,12 @@ def check_required(df: DataFrame, schema: StructType) -> None:
 
 
 def write_table(df: DataFrame, path: str, schema: StructType | None = None, mode: str = "append",
-                partition_by: Sequence[str] = ()) -> None:
-    """Write a table, cast to its declared schema; ``append`` or ``overwrite`` only."""
+                partition_by: Sequence[str] = (), only_partitions: bool = False) -> None:
+    """Write a table, cast to its declared schema; ``append`` or ``overwrite`` only.
+
+    An overwrite replaces the whole table, whatever the session's overwrite mode, or with ``only_partitions`` just the
+    partitions that ``df`` has rows in.
+    """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"unsupported write mode {mode!r}")
     out = df
@@ -135,7 +142,7 @@ def write_table(df: DataFrame, path: str, schema: StructType | None = None, mode
         # Without clustering, every task writes one file per partition value it holds; the
         # rebalance gives each value few files and splits an oversized value across tasks.
         out = out.hint("rebalance", *partition_by)
-    w = out.write.mode(mode)
+    w = out.write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_partitions else "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -152,14 +159,19 @@ def replace_where(spark: SparkSession, path: str, new_rows: DataFrame, partition
         write_table(new_rows, path, schema, "overwrite", [partition_col])
         return
     existing = spark.read.parquet(path)
-    keep = existing.where(F.col(partition_col).isin(list(partitions)) & ~F.coalesce(drop, F.lit(False)))
-    merged = keep.unionByName(new_rows.select(*existing.columns))
+    touched = F.col(partition_col).isin(list(partitions))
+    merged = existing.where(touched & ~F.coalesce(drop, F.lit(False))).unionByName(new_rows.select(*existing.columns))
     scratch = f"{path.rstrip('/')}/_scratch-{uuid.uuid4().hex}"
     try:
         write_table(merged, scratch, schema, "overwrite", [partition_col])
-        staged = spark.read.parquet(scratch)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        staged.select(*existing.columns).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        staged = spark.read.schema(merged.schema).parquet(scratch).select(*existing.columns)
+        held = [r[0] for r in staged.select(partition_col).distinct().collect()]
+        emptied = [p for p in partitions if p not in held]
+        if emptied and existing.where(F.col(partition_col).isin(emptied)).take(1):
+            # Overwriting by partition leaves a partition without new rows as it was.
+            overwrite_via_scratch(spark, existing.where(~touched).unionByName(staged), path, None, [partition_col])
+        else:
+            write_table(staged, path, None, "overwrite", [partition_col], only_partitions=True)
     finally:
         _remove_own_scratch(spark, scratch)
 
@@ -169,15 +181,7 @@ def rewrite_table(spark: SparkSession, path: str, keep: Column, partition_by: Se
     if not is_table(spark, path):
         return
     existing = spark.read.parquet(path)
-    scratch = sibling_scratch(path)
-    try:
-        existing.where(keep).write.mode("overwrite").partitionBy(*partition_by).parquet(scratch)
-        staged = spark.read.parquet(scratch).select(*existing.columns)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-        staged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        _remove_own_scratch(spark, scratch)
+    overwrite_via_scratch(spark, existing.where(keep), path, None, partition_by)
 
 
 # ---- quarantine, archive, export ---------------------------------------------------------------
@@ -188,9 +192,7 @@ def quarantine(rows: DataFrame, records: DataFrame, root: str, domain: str, day_
     ``records`` holds ``day_col``, ``batch_ids`` and ``errors``; the data is partitioned by day.
     """
     base = f"{root.rstrip('/')}/quarantine/{domain}"
-    spark = rows.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.write.mode("overwrite").partitionBy(day_col).parquet(f"{base}/data")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(f"{base}/data")
     records.select(
         F.lit(domain).alias("domain"),
         F.col(day_col).cast("string").alias("processing_date"),
@@ -208,10 +210,8 @@ def write_archive(df: DataFrame, root: str, table: str, day, sort_by: Sequence[s
     n = df.count()
     if n == 0:
         return 0
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (df.withColumn("date", F.lit(str(day))).orderBy(*sort_by)
-       .write.mode("overwrite").partitionBy("date").parquet(f"{root.rstrip('/')}/archive/{table}"))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(f"{root.rstrip('/')}/archive/{table}"))
     return n
 
 

@@ -85,14 +85,19 @@ def update_symbol(key, batches, state, cooldown: int = COOLDOWN_SECONDS):
     if state.exists:
         s = state.get
         cur = {int(t): [int(vv)] + [s[i + 2][j] for i in range(8)] for j, (t, vv) in enumerate(zip(s[0], s[1]))}
-        emitted_before, seed, alert_version = set(s[10] or []), s[11], s[12]
+        sent = {int(t): (cur[int(t)][2], cur[int(t)][3]) for t in s[10] or []}
+        seed, alert_version = s[11], s[12]
     else:
-        cur, emitted_before, seed, alert_version = {}, set(), None, 0
+        cur, sent, seed, alert_version = {}, {}, None, 0
     changed = False
+    # A session a day behind the watermark is closed: it leaves the state whole, so its last alert set stays as it is.
+    open_from = _local_day(state.getCurrentWatermarkMs() * 1000 - _DAY_US)
     for pdf in batches:
         for row in pdf.itertuples(index=False):
             t, ver = int(row.t), int(row.version)
             old = cur.get(t)
+            if old is None and _local_day(t) < open_from:
+                continue
             if old is None or ver > old[0]:
                 cur[t] = [ver, bool(row.fired)] + [getattr(row, f) for f in _FIELDS]
                 changed = True
@@ -109,23 +114,22 @@ def update_symbol(key, batches, state, cooldown: int = COOLDOWN_SECONDS):
     rows = [
         {"symbol": symbol, "session_date": _local_day(t), "t": t,
          **{f: cur[t][2 + i] for i, f in enumerate(_FIELDS)},
-         "alert_version": alert_version, "is_marker": False, "is_new": t not in emitted_before}
+         "alert_version": alert_version, "is_marker": False, "is_new": sent.get(t) != (cur[t][2], cur[t][3])}
         for t in emitted
     ]
     rows += [{"symbol": symbol, "session_date": d, "t": None, **{f: None for f in _FIELDS},
               "alert_version": alert_version, "is_marker": True, "is_new": False} for d in sessions]
-    # Sessions a day behind the watermark leave the state; their last emitted alert seeds the next.
-    horizon = state.getCurrentWatermarkMs() * 1000 - _DAY_US
-    old_emitted = [t for t in emitted if t < horizon]
+    # The last alert of a closed session seeds the next one's cooldown.
+    old_emitted = [t for t in emitted if _local_day(t) < open_from]
     if old_emitted:
         seed = max(old_emitted + ([seed] if seed is not None else []))
-    kept_times = [t for t in times if t >= horizon]
+    kept_times = [t for t in times if _local_day(t) >= open_from]
     state.update((
         kept_times,
         [cur[t][0] for t in kept_times],
         [cur[t][1] for t in kept_times],
         *[[cur[t][2 + i] for t in kept_times] for i in range(len(_FIELDS))],
-        [t for t in emitted if t >= horizon],
+        [t for t in emitted if _local_day(t) >= open_from],
         seed,
         alert_version,
     ))

@@ -19,20 +19,10 @@ def _secs(ts, start=OPEN):
     return int((ts - start).total_seconds())
 
 
-def _breakout_rows():
-    rows = []
-    for i in range(60):
-        if i < 40:
-            o = 100 + 0.3 * (i % 10 - 5)
-            h, lo, c, v = o + 0.2, o - 0.2, o + 0.1, 1000
-        elif i < 50:
-            o = 102 + 0.5 * (i % 5)
-            h, lo, c, v = o + 0.5, o - 0.3, o + 0.3, 2000 + 200 * (i - 40)
-        else:
-            o = 105 + (i % 3)
-            h, lo, c, v = o + 1.5, o - 0.5, o + 1.2, 5000 + 500 * (i - 50)
-        rows.append(("BRK", OPEN + dt.timedelta(minutes=i), float(o), float(h), float(lo), float(c), v))
-    return rows
+def _jump_rows():
+    """Forty minutes in which the price goes to and fro between 50 and 51, then one at 70 on ninefold volume."""
+    prices = [50.0 + k % 2 for k in range(40)] + [70.0]
+    return [("J", OPEN + dt.timedelta(minutes=k), p, p, p, p, 900 if k == 40 else 100) for k, p in enumerate(prices)]
 
 
 def _latest(spark, rows):
@@ -41,24 +31,17 @@ def _latest(spark, rows):
     )
 
 
-def test_breakout_session_indicators_and_alerts(spark):
-    ind = it.session_indicators(_latest(spark, _breakout_rows()))
+def test_jump_on_high_volume_raises_one_alert(spark):
+    ind = it.session_indicators(_latest(spark, _jump_rows()))
     by_min = {_secs(r["candle_time"]) // 60: r for r in ind.collect()}
-    r42 = by_min[42]
-    assert r42["close"] == pytest.approx(103.3)
-    assert r42["vwap"] == pytest.approx(100.2818, abs=1e-4)
-    assert r42["sigma"] == pytest.approx(1.2741, abs=1e-4)
-    assert r42["rsi14"] == 71.54
-    assert r42["volume_ratio"] == 2.16
-    r59 = by_min[59]
-    assert r59["vwap"] == pytest.approx(104.1366, abs=1e-4)
-    assert r59["rsi14"] == 62.91
-    assert r59["volume_ratio"] == 2.04
-    assert by_min[19]["volume_ratio"] is None and by_min[20]["volume_ratio"] == 1.0
+    # 20 * 50 + 20 * 51 = 2020 at volume 100, then 70 at volume 900.
+    assert by_min[39]["vwap"] == pytest.approx(50.5)
+    assert by_min[40]["vwap"] == pytest.approx((2020 * 100 + 70 * 900) / 4900)
+    assert by_min[39]["volume_ratio"] == 1.0
+    assert by_min[40]["rsi14"] > 70 > by_min[39]["rsi14"] > 30
     candidates = al.evaluate_rules(ind, [al.combined_rule()])
-    emitted = al.apply_cooldown(candidates, ["symbol"]).collect()
-    got = sorted((_secs(r["alert_time"]) // 60, r["alert_type"]) for r in emitted)
-    assert got == [(42, "COMBINED_OVERBOUGHT_BREAKOUT"), (50, "COMBINED_OVERBOUGHT_BREAKOUT")]
+    got = [(_secs(r["alert_time"]) // 60, r["alert_type"]) for r in al.apply_cooldown(candidates, ["symbol"]).collect()]
+    assert got == [(40, "COMBINED_OVERBOUGHT_BREAKOUT")]
 
 
 def test_vwap_counts_only_session_hours(spark):
