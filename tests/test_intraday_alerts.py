@@ -31,7 +31,7 @@ def _latest(spark, rows):
     )
 
 
-def test_jump_on_high_volume_raises_one_alert(spark):
+def test_jump_on_ninefold_volume_is_a_pump_risk(spark):
     ind = it.session_indicators(_latest(spark, _jump_rows()))
     by_min = {_secs(r["candle_time"]) // 60: r for r in ind.collect()}
     # 20 * 50 + 20 * 51 = 2020 at volume 100, then 70 at volume 900.
@@ -41,7 +41,7 @@ def test_jump_on_high_volume_raises_one_alert(spark):
     assert by_min[40]["rsi14"] > 70 > by_min[39]["rsi14"] > 30
     candidates = al.evaluate_rules(ind, [al.combined_rule()])
     got = [(_secs(r["alert_time"]) // 60, r["alert_type"]) for r in al.apply_cooldown(candidates, ["symbol"]).collect()]
-    assert got == [(40, "COMBINED_OVERBOUGHT_BREAKOUT")]
+    assert got == [(40, "COMBINED_PUMP_RISK")]
 
 
 def test_vwap_counts_only_session_hours(spark):
