@@ -165,8 +165,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     def extract(texts: pd.Series, paths: pd.Series) -> pd.Series:
         return pd.Series([main_text(x, path) for x, path in zip(texts, paths)], dtype=object)
 
-    votes = pages.select("host", propose("html").alias("v")).filter("v.chars > 0").groupBy("host", "v.path").agg(F.count("*").alias("pages"), F.sum("v.chars").alias("chars"))
-    winners = stored(votes.groupBy("host").agg(F.max_by("path", F.struct("pages", "chars", "path")).alias("path")), "host_paths")
+    votes = pages.select("host", propose("html").alias("v")).groupBy("host", "v.path").agg(F.count("*").alias("pages"), F.sum("v.chars").alias("chars"))
+    winners = stored(votes.filter("chars > 0").groupBy("host").agg(F.max_by("path", F.struct("pages", "chars", "path")).alias("path")), "host_paths")
     return (
         pages.join(winners, "host", "left")
         .select("page_id", "url", extract("html", "path").alias("text"))
