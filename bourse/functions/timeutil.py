@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ def local_date_of_instant(instant, offset_seconds: int = LOCAL_OFFSET_SECONDS):
     return (instant.astimezone(dt.timezone.utc) + dt.timedelta(seconds=offset_seconds)).date()
 
 
+def on_local_day(epoch: Column, day, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> Column:
+    """Whether an epoch-second column lies on local ``day``: a plain range, so a Parquet scan can skip other days."""
+    start = calendar.timegm(day.timetuple()) - offset_seconds
+    return (epoch >= F.lit(start)) & (epoch < F.lit(start + 86400))
+
+
 def millis_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in milliseconds, as a double, for two timestamps."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1000.0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bourse.functions.timeutil import timestamp_literal
 from bourse.operators.calendar import date_key
-from bourse.operators.indicators import add_daily_indicators
+from bourse.operators.indicators import add_daily_indicators, day_changes
 
 FACT_MEASURES = [
     "open_price", "high_price", "low_price", "close_price", "volume", "price_change", "pct_change",
@@ -119,6 +119,23 @@ def daily_market_fact(
     )
 
 
+def daily_prices(passing: DataFrame, dim_symbol: DataFrame | None, dim_date: DataFrame, entity: str = "symbol") -> DataFrame:
+    """The rows of a daily fact with prices, volume and day-to-day changes only.
+
+    For reports that need no indicator: nothing here leaves the JVM, and the window behind the changes
+    disappears from the plan of a report that doesn't use them. Stocks get their ``symbol_key``; leave
+    ``dim_symbol`` out for indices.
+    """
+    bars = passing.where(F.col("close_price").isNotNull())
+    check_orphans(bars, dim_symbol, dim_date, symbol_col=entity)
+    priced = bars.select(
+        entity, date_key(F.col("trading_date")).alias("date_key"), "trading_date", *_PRICES, "volume", *day_changes(entity)
+    )
+    if dim_symbol is None:
+        return priced
+    return priced.join(dim_symbol.select("symbol", "symbol_key"), "symbol").drop("symbol")
+
+
 def daily_index_fact(
     passing: DataFrame,
     dim_date: DataFrame,

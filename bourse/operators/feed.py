@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourse.functions.numeric import round_half_away
+from bourse.functions.timeutil import local_date
 
 
 def parsed(log: DataFrame) -> DataFrame:
@@ -259,6 +260,19 @@ def decoded_envelope(log: DataFrame) -> DataFrame:
     )
 
 
+def foreign_flow_daily(p: DataFrame) -> DataFrame:
+    """Per symbol and local day: what foreign investors bought and sold, and the balance. All boards count together."""
+    totals = ["buy_volume", "sell_volume", "buy_amount", "sell_amount"]
+    flows = foreign_flows(p).where(F.col("symbol") != "")
+    per_day = flows.groupBy("symbol", local_date(F.col("received_at")).alias("day")).agg(
+        F.count("*").alias("messages"), *[F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in totals]
+    )
+    return per_day.select(
+        "*", (F.col("buy_volume") - F.col("sell_volume")).alias("net_volume"),
+        (F.col("buy_amount") - F.col("sell_amount")).alias("net_amount"),
+    )
+
+
 def message_counts(log: DataFrame) -> DataFrame:
     """Messages per arrival minute and tag; broken and control messages counted apart."""
     p = parsed(log)

@@ -10,7 +10,7 @@ job has one shuffle and no entity's history is ever held in memory at once.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -154,6 +154,13 @@ def _recurrence_pass(df: DataFrame, entity: str, date_col: str, close: str) -> D
     return ordered_scan(df, [entity], out_schema, _DailyState, _daily_step(close))
 
 
+def day_changes(entity: str, date_col: str = "trading_date", close: str = "close_price") -> list[Column]:
+    """``price_change`` and ``pct_change`` against the entity's previous row."""
+    prev = F.lag(close).over(Window.partitionBy(entity).orderBy(date_col))
+    change = F.col(close) - prev
+    return [change.alias("price_change"), F.try_divide(change, F.when(prev != 0, prev)).alias("pct_change")]
+
+
 def add_daily_indicators(
     df: DataFrame,
     entity: str,
@@ -167,13 +174,11 @@ def add_daily_indicators(
     """
     w = Window.partitionBy(entity).orderBy(date_col)
     n = F.row_number().over(w)
-    prev = F.lag(close).over(w)
     last20 = w.rowsBetween(-(SMA_PERIOD - 1), 0)
     lastv = w.rowsBetween(-(AVG_VOLUME_PERIOD - 1), 0)
     windowed = clustered(df, [entity], [date_col]).select(
         *df.columns,
-        (F.col(close) - prev).alias("price_change"),
-        F.try_divide(F.col(close) - prev, F.when(prev != 0, prev)).alias("pct_change"),
+        *day_changes(entity, date_col, close),
         F.when(n >= SMA_PERIOD, F.avg(close).over(last20)).alias("sma20"),
         F.when(n >= AVG_VOLUME_PERIOD, F.avg(volume).over(lastv)).alias("avg_volume_20d"),
     )

@@ -23,6 +23,7 @@ from bourse.operators.latest import latest_per_key
 from bourse.operators.scan import clustered, ordered_scan
 from bourse.settings import (
     BAND_K,
+    LOCAL_OFFSET_SECONDS,
     RSI_BUFFER,
     RSI_PERIOD,
     SESSION_END_SECONDS,
@@ -153,6 +154,31 @@ def intraday_overlays(latest: DataFrame, n: int = 20, spike: float = 3.0) -> Dat
     )
 
 
+#: Seconds in a bar of each chart resolution longer than a minute.
+RESOLUTIONS = {"3": 180, "5": 300, "15": 900, "30": 1800, "1H": 3600, "1D": 86400, "1W": 7 * 86400}
+
+
+def candle_rollup(latest: DataFrame) -> DataFrame:
+    """Open, high, low, close, volume and number of candles per symbol, resolution and bar.
+
+    Bars are cut on the local clock, weeks on Mondays. Candles are first brought together by symbol and day, so
+    that nearly all of a bar is added up before the second shuffle.
+    """
+    local = F.unix_seconds("candle_time") + F.lit(LOCAL_OFFSET_SECONDS)
+    # Day 0 of the epoch was a Thursday, so weeks start three days before it.
+    starts = [
+        F.struct(F.lit(name).alias("resolution"),
+                 F.timestamp_seconds(F.col("_t") - F.pmod(F.col("_t") + (3 * 86400 if name == "1W" else 0), F.lit(size))
+                                     - LOCAL_OFFSET_SECONDS).alias("bar_time"))
+        for name, size in RESOLUTIONS.items()
+    ]
+    days = latest.withColumn("_t", local).repartition("symbol", F.floor(F.col("_t") / 86400))
+    return days.select("*", F.inline(F.array(*starts))).groupBy("symbol", "resolution", "bar_time").agg(
+        F.min_by("open", "candle_time").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "candle_time").alias("close"), F.sum("volume").alias("volume"), F.count("*").alias("candles"),
+    )
+
+
 def buffered_wilder_rsi(closes: list[float], period: int = RSI_PERIOD, buffer: int = RSI_BUFFER) -> list[float]:
     """Wilder RSI of each candle over at most the last ``buffer`` closes, re-seeded per window.
 

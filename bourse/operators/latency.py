@@ -8,13 +8,14 @@ percentile sketch, whose memory does not grow with the data.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.functions.numeric import round_half_away
-from bourse.functions.timeutil import local_date, local_date_of_instant, millis_between, timestamp_literal
+from bourse.functions.timeutil import local_date, local_date_of_instant, millis_between, on_local_day, timestamp_literal
 
 LATENCY_BUCKETS = ["<500ms", "500-1000ms", "1000-1500ms", "1500-2000ms", "2000-3000ms", ">3000ms"]
 
@@ -39,10 +40,9 @@ def _stats(lat: F.Column, qs: list[float]) -> list[F.Column]:
 
 def latency_summary(feed: DataFrame, as_of: dt.datetime, window_minutes: int = 10) -> DataFrame:
     """Count, mean, p50, p95, p99, min and max latency over the recent window of the local day."""
-    lat = with_latency(feed)
-    since = timestamp_literal(as_of - dt.timedelta(minutes=window_minutes))
-    day = local_date_of_instant(as_of)
-    recent = lat.where((local_date(F.col("candle_time")) == F.lit(day)) & (F.col("candle_time") >= since))
+    start = as_of - dt.timedelta(minutes=window_minutes)
+    since = calendar.timegm(start.utctimetuple()) + (start.microsecond > 0)
+    recent = with_latency(feed.where(on_local_day(F.col("time"), local_date_of_instant(as_of)) & (F.col("time") >= since)))
     x = F.col("latency_ms")
     p50, p95, p99 = _stats(F.col("latency_us"), [0.5, 0.95, 0.99])
     return recent.agg(
@@ -72,15 +72,26 @@ def latency_quantiles_approx(feed: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
-def latency_per_minute(feed: DataFrame) -> DataFrame:
-    """Per arrival minute: message count, mean and exact p95 latency, 1 decimal."""
-    lat = with_latency(feed)
-    x = F.col("latency_ms")
-    return lat.groupBy(F.date_trunc("minute", "received_at").alias("minute")).agg(
+def _minute_stats() -> list[F.Column]:
+    return [
         F.count("*").alias("n"),
         round_half_away(_mean_ms(), 1).alias("mean_ms"),
         round_half_away(F.percentile("latency_us", 0.95) / F.lit(1000.0), 1).alias("p95_ms"),
-    )
+    ]
+
+
+def latency_per_minute(feed: DataFrame) -> DataFrame:
+    """Per arrival minute: message count, mean and exact p95 latency, 1 decimal."""
+    return with_latency(feed).groupBy(F.date_trunc("minute", "received_at").alias("minute")).agg(*_minute_stats())
+
+
+def latency_per_minute_stream(feed: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """The same report over a stream: a minute is emitted once, when no message may still arrive for it.
+
+    ``delay`` is how far ``received_at`` may run out of order between files.
+    """
+    timely = with_latency(feed).withWatermark("received_at", delay)
+    return timely.groupBy(F.window("received_at", "1 minute").alias("w")).agg(*_minute_stats()).select("w.start", "n", "mean_ms", "p95_ms").withColumnRenamed("start", "minute")
 
 
 def latency_bucket(x: F.Column) -> F.Column:

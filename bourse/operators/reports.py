@@ -8,13 +8,15 @@ one-row aggregates joined back, never collected.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.labels import BUY, NEUTRAL, SELL
 from bourse.functions.numeric import round_half_away
-from bourse.functions.timeutil import local_date
+from bourse.functions.timeutil import local_date, timestamp_literal
+from bourse.operators.facts import FACT_MEASURES
 from bourse.operators.asof import asof_lookup
 from bourse.settings import BAND_K
 
@@ -186,13 +188,14 @@ def events_by_symbol(event_fact: DataFrame) -> DataFrame:
     )
 
 
-_SNAPSHOT = ["trading_date", "close_price", "pct_change", "sma20", "ema20", "rsi14", "macd"]
+_SNAPSHOT = ["close_price", "pct_change", "sma20", "ema20", "rsi14", "macd"]
 
 
-def latest_snapshot(stock_fact: DataFrame, dim_symbol: DataFrame, index_fact: DataFrame) -> DataFrame:
-    """Latest fact row of every stock and every index."""
+def latest_snapshot(stock_fact: DataFrame, dim_symbol: DataFrame, index_fact: DataFrame,
+                    measures: Sequence[str] = _SNAPSHOT) -> DataFrame:
+    """Latest fact row of every stock and every index, with the chosen measures."""
     def newest(df: DataFrame, entity: str, kind: str) -> DataFrame:
-        return df.groupBy(entity).agg(F.max_by(F.struct(*_SNAPSHOT), "trading_date").alias("r")).select(
+        return df.groupBy(entity).agg(F.max_by(F.struct("trading_date", *measures), "trading_date").alias("r")).select(
             F.lit(kind).alias("entity_kind"), F.col(entity).alias("entity"), "r.*"
         )
     stocks = with_symbol(stock_fact, dim_symbol)
@@ -206,7 +209,6 @@ def recent_candles(indicators: DataFrame, day: dt.date, symbol: str = "", n: int
     if symbol:
         rows = rows.where(F.col("symbol") == symbol)
     if start is not None:
-        from bourse.functions.timeutil import timestamp_literal
         rows = rows.where(F.col("candle_time") >= timestamp_literal(start))
     top = rows.orderBy(F.col("candle_time").desc(), F.col("symbol").asc()).limit(n)
     return top.select("candle_time", "symbol", "close", "volume", "vwap", "sigma", "rsi14", "volume_ratio").orderBy(
@@ -292,6 +294,58 @@ def latest_week(stock_fact: DataFrame, dim_symbol: DataFrame, dim_date: DataFram
     )
 
 
+def price_history(stock_fact: DataFrame, dim_symbol: DataFrame, index_fact: DataFrame,
+                  first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Both daily facts by name in one table, between two dates (inclusive), ordered by kind, name and date."""
+    def named(df: DataFrame, entity: str, kind: str) -> DataFrame:
+        return df.select(F.lit(kind).alias("entity_kind"), F.col(entity).alias("entity"), "trading_date", *FACT_MEASURES)
+
+    rows = named(with_symbol(stock_fact, dim_symbol), "symbol", "stock").unionByName(named(index_fact, "index_code", "index"))
+    if first is not None:
+        rows = rows.where(F.col("trading_date") >= F.lit(first))
+    if last is not None:
+        rows = rows.where(F.col("trading_date") <= F.lit(last))
+    return rows.orderBy("entity_kind", "entity", "trading_date")
+
+
+def dividend_yield(stock_fact: DataFrame, dim_symbol: DataFrame, events: DataFrame, day: dt.date) -> DataFrame:
+    """Per stock: cash dividends of the twelve months up to ``day`` over its latest close by then.
+
+    Dividends are in single currency units a share, prices in thousands. Stocks that paid nothing have a yield of 0.
+    """
+    last = F.max_by(F.struct("trading_date", "close_price"), "trading_date")
+    closes = with_symbol(stock_fact, dim_symbol).where(F.col("trading_date") <= F.lit(day)).groupBy("symbol").agg(last.alias("r"))
+    paid = events.where(
+        (F.col("event_code") == "DIV") & F.col("value").isNotNull()
+        & (F.col("event_date") > F.add_months(F.lit(day), -12)) & (F.col("event_date") <= F.lit(day))
+    ).groupBy("symbol").agg(F.count("*").alias("payments"), F.sum("value").alias("dividend"))
+    dividend = F.coalesce("dividend", F.lit(0.0))
+    return closes.join(paid, "symbol", "left").select(
+        "symbol", F.col("r.trading_date").alias("price_date"), F.col("r.close_price").alias("close_price"),
+        F.coalesce("payments", F.lit(0)).cast("long").alias("payments"), dividend.alias("dividend"),
+        F.try_divide(dividend / 1000, F.col("r.close_price")).alias("dividend_yield"),
+    )
+
+
+def alert_outcomes(alerts: DataFrame, indicators: DataFrame, minutes: Sequence[int] = (5, 15, 30)) -> DataFrame:
+    """Return from each alert's price to the last close within some minutes after it, and to the session's last close.
+
+    The later closes are looked up once per candle with range frames over the session, so an alert is matched with
+    its own candle only. Without a later candle in reach a return is null.
+    """
+    session = Window.partitionBy("symbol", local_date(F.col("candle_time"))).orderBy(F.unix_seconds("candle_time"))
+    reach = {f"return_{m}m": m * 60 for m in minutes} | {"return_session": Window.unboundedFollowing}
+    later = indicators.select(
+        "symbol", F.col("candle_time").alias("alert_time"),
+        *[F.last("close").over(session.rangeBetween(1, end)).alias(name) for name, end in reach.items()],
+    )
+    return alerts.select("symbol", "alert_time", "alert_type", "severity", "price").join(
+        later, ["symbol", "alert_time"], "left"
+    ).select(
+        "symbol", "alert_time", "alert_type", "severity", "price", *[(F.col(n) / F.col("price") - 1).alias(n) for n in reach]
+    )
+
+
 def trailing_range(stock_fact: DataFrame, days: int) -> DataFrame:
     """Rows within ``days`` calendar days of each symbol's own latest date."""
     if days not in (30, 90, 180, 365):

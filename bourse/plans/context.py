@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.functions.timeutil import local_date
+from bourse.functions.timeutil import local_date_of_instant, on_local_day
 from bourse.operators import alerts as al
 from bourse.operators import cleaning, intraday
 from bourse.operators.calendar import build_dim_date
@@ -17,6 +17,7 @@ from bourse.operators.facts import (
     corporate_event_fact,
     daily_index_fact,
     daily_market_fact,
+    daily_prices,
     day_batch_errors,
     passing_bars,
 )
@@ -67,16 +68,31 @@ class FeedContext:
     def failing_days(self) -> DataFrame:
         return day_batch_errors(self.silver_bars)
 
+    @cached_property
+    def passing_market(self) -> DataFrame:
+        return passing_bars(self.silver_bars, self.failing_days)
+
+    @cached_property
+    def passing_index(self) -> DataFrame:
+        return passing_bars(self.silver_index, day_batch_errors(self.silver_index))
+
     @cached_property
     def market_fact(self) -> DataFrame:
-        passing = passing_bars(self.silver_bars, self.failing_days)
-        return daily_market_fact(passing, self.dim_symbol, self.dim_date, self.as_of)
+        return daily_market_fact(self.passing_market, self.dim_symbol, self.dim_date, self.as_of)
 
     @cached_property
     def index_fact(self) -> DataFrame:
-        silver = self.silver_index
-        passing = passing_bars(silver, day_batch_errors(silver))
-        return daily_index_fact(passing, self.dim_date, self.as_of)
+        return daily_index_fact(self.passing_index, self.dim_date, self.as_of)
+
+    @cached_property
+    def market_prices(self) -> DataFrame:
+        """The market fact without its indicators, for reports on prices and volumes."""
+        return daily_prices(self.passing_market, self.dim_symbol, self.dim_date)
+
+    @cached_property
+    def index_prices(self) -> DataFrame:
+        """The index fact without its indicators."""
+        return daily_prices(self.passing_index, None, self.dim_date, entity="index_code")
 
     @cached_property
     def silver_events(self) -> DataFrame:
@@ -114,10 +130,27 @@ class FeedContext:
         """Combined-rule alerts with the per-symbol cooldown (any alert type)."""
         return al.apply_cooldown(self.combined_candidates, ["symbol"])
 
+    def day_candles(self, day: dt.date) -> DataFrame:
+        """Raw candle messages of one local day; the scan skips the others."""
+        return self.candle_feed.where(on_local_day(F.col("time"), day))
+
+    def day_indicators(self, day: dt.date) -> DataFrame:
+        """Indicators of one local day. Sessions never cross midnight, so that day's messages are enough."""
+        return intraday.session_indicators(intraday.latest_candles(intraday.candle_log(self.day_candles(day))))
+
+    def day_alerts(self, day: dt.date) -> DataFrame:
+        """Combined-rule alerts of one local day.
+
+        The cooldown needs no earlier day: the rule alerts only once a session has a VWAP or a volume
+        history, longer after midnight than a cooldown lasts.
+        """
+        return al.apply_cooldown(al.evaluate_rules(self.day_indicators(day), [al.combined_rule()]), ["symbol"])
+
     @cached_property
     def latest_local_day(self) -> dt.date:
         """Local date of the newest candle; the default day of the intraday reports."""
-        return self.candle_feed.agg(F.max(local_date(F.timestamp_seconds("time")))).first()[0]
+        newest = self.candle_feed.agg(F.max("time")).first()[0]
+        return local_date_of_instant(dt.datetime.fromtimestamp(newest, tz=dt.timezone.utc))
 
     @cached_property
     def newest_arrival(self) -> dt.datetime:
@@ -127,4 +160,4 @@ class FeedContext:
 
     @cached_property
     def latest_trading_date(self) -> dt.date:
-        return self.market_fact.agg(F.max("trading_date")).first()[0]
+        return self.market_prices.agg(F.max("trading_date")).first()[0]

@@ -19,3 +19,8 @@ def quote_spread(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_message_counts(spark: SparkSession, root: str) -> DataFrame:
     return feed.message_counts(FeedContext(spark, root).feed("feed_log"))
+
+
+def foreign_flow_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Net buying by foreign investors per stock and local day."""
+    return feed.foreign_flow_daily(feed.parsed(FeedContext(spark, root).feed("feed_log")))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.functions.timeutil import local_date
+from bourse.functions.timeutil import local_date, local_date_of_instant, timestamp_literal
 from bourse.operators import alerts as al
 from bourse.operators import intraday as it
 from bourse.operators import latency as lt
@@ -84,21 +84,13 @@ def candle_retention(spark: SparkSession, root: str, days: int = RETENTION_DAYS)
     as_of = ctx.newest_arrival
     path = f"{new_run_dir(spark, 'candle_retention')}/rt_candles"
     _candle_log_table(spark, ctx, path)
-    today = F.lit(local_date_of(as_of))
+    today = F.lit(local_date_of_instant(as_of))
     schema = spark.read.parquet(path).schema
     tb.rewrite_table(spark, path, F.date_add(F.col("session_date"), days) > today, ["session_date"])
     return spark.read.schema(schema).parquet(path).select(*it.CANDLE_LOG_COLUMNS)
 
 
-def local_date_of(instant: dt.datetime) -> dt.date:
-    from bourse.functions.timeutil import local_date_of_instant
-
-    return local_date_of_instant(instant)
-
-
 def _indicator_rows(indicators: DataFrame, version: int, recomputed: bool, created: dt.datetime) -> DataFrame:
-    from bourse.functions.timeutil import timestamp_literal
-
     return indicators.select(
         *it.INDICATOR_COLUMNS,
         F.lit(version).cast("long").alias("version"),
@@ -143,14 +135,12 @@ def session_backfill(spark: SparkSession, root: str) -> DataFrame:
 def daily_archive_job(spark: SparkSession, ctx: FeedContext, run: str, day: dt.date,
                       alerts: DataFrame | None = None) -> tuple[DataFrame, dict[str, int]]:
     """Archive local day ``day``'s raw candles, indicators and alerts; returns rows and a manifest."""
-    ct = F.timestamp_seconds("time")
-    candles = ctx.candle_feed.where(local_date(ct) == F.lit(day)).select(
-        "symbol", ct.alias("candle_time"), "open", "high", "low", "close", "volume"
+    candles = ctx.day_candles(day).select(
+        "symbol", F.timestamp_seconds("time").alias("candle_time"), "open", "high", "low", "close", "volume"
     )
     manifest = {"candles": tb.write_archive(candles, run, "candles", day, ["symbol", "candle_time"])}
-    ind = ctx.indicators.where(local_date(F.col("candle_time")) == F.lit(day))
-    manifest["indicators"] = tb.write_archive(ind, run, "indicators", day, ["symbol", "candle_time"])
-    al_rows = (alerts if alerts is not None else ctx.stream_alerts).where(local_date(F.col("alert_time")) == F.lit(day))
+    manifest["indicators"] = tb.write_archive(ctx.day_indicators(day), run, "indicators", day, ["symbol", "candle_time"])
+    al_rows = ctx.day_alerts(day) if alerts is None else alerts.where(local_date(F.col("alert_time")) == F.lit(day))
     manifest["alerts"] = tb.write_archive(al_rows, run, "alerts", day, ["symbol", "alert_time"])
     path = f"{run}/archive/candles"
     if manifest["candles"]:
@@ -171,6 +161,23 @@ def latency_summary(spark: SparkSession, root: str) -> DataFrame:
     return lt.latency_summary(ctx.candle_feed, ctx.newest_arrival)
 
 
+def alert_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How the price moved after each alert of the candle stream."""
+    ctx = FeedContext(spark, root)
+    return rp.alert_outcomes(ctx.stream_alerts, ctx.indicators)
+
+
+def intraday_rsi_buffer(spark: SparkSession, root: str) -> DataFrame:
+    """Intraday RSI of sessions that outlast the buffer of closes, seeded afresh from the buffer at each candle."""
+    log = it.candle_log(FeedContext(spark, root).feed("long_session_feed"))
+    return it.session_indicators(it.latest_candles(log)).select("symbol", "candle_time", "close", "rsi14")
+
+
+def candle_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute candles rolled up to the longer chart resolutions."""
+    return it.candle_rollup(FeedContext(spark, root).latest_candles)
+
+
 def latency_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return lt.latency_quantiles_approx(FeedContext(spark, root).candle_feed)
 
@@ -185,7 +192,8 @@ def latency_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_activity(spark: SparkSession, root: str) -> DataFrame:
     ctx = FeedContext(spark, root)
-    return lt.stream_activity(ctx.candle_feed, ctx.stream_alerts, ctx.newest_arrival)
+    now = ctx.newest_arrival
+    return lt.stream_activity(ctx.candle_feed, ctx.day_alerts(local_date_of_instant(now)), now)
 
 
 def feed_status(spark: SparkSession, root: str) -> DataFrame:
@@ -201,13 +209,13 @@ def previous_close(spark: SparkSession, root: str) -> DataFrame:
     """Previous trading-day close for every (symbol, local day) with candles."""
     ctx = FeedContext(spark, root)
     probes = ctx.latest_candles.select("symbol", local_date(F.col("candle_time")).alias("day")).distinct()
-    return rp.previous_close(probes, ctx.market_fact, ctx.dim_symbol, ctx.dim_date)
+    return rp.previous_close(probes, ctx.market_prices, ctx.dim_symbol, ctx.dim_date)
 
 
 def _day_summary(ctx: FeedContext, day: dt.date) -> DataFrame:
-    todays = ctx.indicators.where(local_date(F.col("candle_time")) == F.lit(day))
+    todays = ctx.day_indicators(day)
     probes = todays.select("symbol").distinct().withColumn("day", F.lit(day))
-    prev = rp.previous_close(probes, ctx.market_fact, ctx.dim_symbol, ctx.dim_date)
+    prev = rp.previous_close(probes, ctx.market_prices, ctx.dim_symbol, ctx.dim_date)
     return rp.intraday_summary(todays, prev)
 
 
@@ -218,12 +226,12 @@ def intraday_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def vwap_signal(spark: SparkSession, root: str) -> DataFrame:
     ctx = FeedContext(spark, root)
-    return rp.vwap_signal(ctx.indicators, ctx.latest_local_day)
+    return rp.vwap_signal(ctx.day_indicators(ctx.latest_local_day), ctx.latest_local_day)
 
 
 def recent_candles(spark: SparkSession, root: str) -> DataFrame:
     ctx = FeedContext(spark, root)
-    return rp.recent_candles(ctx.indicators, ctx.latest_local_day)
+    return rp.recent_candles(ctx.day_indicators(ctx.latest_local_day), ctx.latest_local_day)
 
 
 def recent_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -236,8 +244,8 @@ def realtime_view(spark: SparkSession, root: str) -> DataFrame:
     ctx = FeedContext(spark, root)
     day = ctx.latest_local_day
     summary = _day_summary(ctx, day)
-    signal = rp.vwap_signal(ctx.indicators, day).select("symbol", "signal")
-    todays_alerts = ctx.stream_alerts.where(local_date(F.col("alert_time")) == F.lit(day)).groupBy("symbol").agg(
+    signal = rp.vwap_signal(ctx.day_indicators(day), day).select("symbol", "signal")
+    todays_alerts = ctx.day_alerts(day).groupBy("symbol").agg(
         F.count("*").alias("alerts_today"), F.max_by("alert_type", "alert_time").alias("last_alert_type")
     )
     return summary.join(signal, "symbol", "left").join(todays_alerts, "symbol", "left").select(

@@ -1,7 +1,8 @@
 """Serving reports over the gold model: market page, stock page and notebook summaries.
 
 Each function takes ``(spark, root)`` with ``root`` the landed-feed folder and returns a
-DataFrame built from the daily model of those feeds.
+DataFrame built from the daily model of those feeds. Only reports that show indicators compute them; the
+others rest on the fact's prices and volumes.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from bourse.operators import reports as rp
 from bourse.operators.calendar import calendar_year_stats as _year_stats
 from bourse.operators.calendar import day_range, holiday_calendar as _holidays, trading_day_flags
+from bourse.operators.facts import daily_index_fact, daily_market_fact
 from bourse.plans.context import FeedContext
 from bourse.settings import BENCHMARK_INDEX
 
@@ -23,21 +25,21 @@ TRAILING_DAYS = 90
 
 
 def market_turnover(spark: SparkSession, root: str) -> DataFrame:
-    return rp.market_turnover(FeedContext(spark, root).market_fact)
+    return rp.market_turnover(FeedContext(spark, root).market_prices)
 
 
 def relative_performance(spark: SparkSession, root: str) -> DataFrame:
     ctx = FeedContext(spark, root)
-    return rp.relative_performance(ctx.market_fact, ctx.dim_symbol, ctx.index_fact, BENCHMARK_INDEX)
+    return rp.relative_performance(ctx.market_prices, ctx.dim_symbol, ctx.index_prices, BENCHMARK_INDEX)
 
 
 def index_correlation(spark: SparkSession, root: str) -> DataFrame:
     ctx = FeedContext(spark, root)
-    return rp.index_correlation(ctx.market_fact, ctx.dim_symbol, ctx.index_fact, BENCHMARK_INDEX)
+    return rp.index_correlation(ctx.market_prices, ctx.dim_symbol, ctx.index_prices, BENCHMARK_INDEX)
 
 
 def fact_freshness(spark: SparkSession, root: str) -> DataFrame:
-    return rp.fact_freshness(FeedContext(spark, root).market_fact)
+    return rp.fact_freshness(FeedContext(spark, root).market_prices)
 
 
 def calendar_year_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +52,7 @@ def holiday_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_coverage(spark: SparkSession, root: str) -> DataFrame:
     ctx = FeedContext(spark, root)
-    return rp.monthly_coverage(ctx.market_fact, ctx.index_fact)
+    return rp.monthly_coverage(ctx.market_prices, ctx.index_prices)
 
 
 def symbol_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +80,7 @@ def recent_events(spark: SparkSession, root: str) -> DataFrame:
 
 def top_volume(spark: SparkSession, root: str) -> DataFrame:
     ctx = FeedContext(spark, root)
-    return rp.top_volume(ctx.market_fact, ctx.dim_symbol)
+    return rp.top_volume(ctx.market_prices, ctx.dim_symbol)
 
 
 def sector_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -86,17 +88,17 @@ def sector_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_fact_rows(spark: SparkSession, root: str) -> DataFrame:
-    return rp.recent_fact_rows(FeedContext(spark, root).market_fact)
+    return rp.recent_fact_rows(FeedContext(spark, root).market_prices)
 
 
 def latest_eod_close(spark: SparkSession, root: str) -> DataFrame:
     ctx = FeedContext(spark, root)
-    return rp.latest_eod_close(ctx.market_fact, ctx.dim_symbol)
+    return rp.latest_eod_close(ctx.market_prices, ctx.dim_symbol)
 
 
 def event_markers(spark: SparkSession, root: str) -> DataFrame:
     ctx = FeedContext(spark, root)
-    return rp.event_markers(ctx.event_fact, ctx.market_fact, ctx.dim_symbol)
+    return rp.event_markers(ctx.event_fact, ctx.market_prices, ctx.dim_symbol)
 
 
 def trading_day_flag(spark: SparkSession, root: str) -> DataFrame:
@@ -107,11 +109,33 @@ def trading_day_flag(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_week(spark: SparkSession, root: str) -> DataFrame:
     ctx = FeedContext(spark, root)
-    return rp.latest_week(ctx.market_fact, ctx.dim_symbol, ctx.dim_date)
+    return rp.latest_week(ctx.market_prices, ctx.dim_symbol, ctx.dim_date)
 
 
 def trailing_range(spark: SparkSession, root: str) -> DataFrame:
-    return rp.trailing_range(FeedContext(spark, root).market_fact, TRAILING_DAYS)
+    return rp.trailing_range(FeedContext(spark, root).market_prices, TRAILING_DAYS)
+
+
+def price_history(spark: SparkSession, root: str, entity: str | None = None, first: dt.date | None = None,
+                  last: dt.date | None = None) -> DataFrame:
+    """Daily prices and indicators of all stocks and indices, or of one, between two dates (both inclusive).
+
+    One entity's history is cut out before its indicators are computed, a date range only afterwards.
+    """
+    ctx = FeedContext(spark, root)
+    stocks, indices = ctx.passing_market, ctx.passing_index
+    if entity is not None:
+        stocks, indices = stocks.where(F.col("symbol") == entity), indices.where(F.col("index_code") == entity)
+    return rp.price_history(
+        daily_market_fact(stocks, ctx.dim_symbol, ctx.dim_date, ctx.as_of), ctx.dim_symbol,
+        daily_index_fact(indices, ctx.dim_date, ctx.as_of), first, last,
+    )
+
+
+def dividend_yield(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Cash dividend yield of every stock over the year up to ``day``, by default the latest trading date."""
+    ctx = FeedContext(spark, root)
+    return rp.dividend_yield(ctx.market_prices, ctx.dim_symbol, ctx.silver_events, day or ctx.latest_trading_date)
 
 
 def daily_signals(spark: SparkSession, root: str) -> DataFrame:
@@ -122,14 +146,14 @@ def market_overview(spark: SparkSession, root: str) -> DataFrame:
     """Market page in one table: per stock its latest close, 20-day relative return and
     correlation with the benchmark, next to the benchmark's level and the market turnover."""
     ctx = FeedContext(spark, root)
-    snap = rp.latest_snapshot(ctx.market_fact, ctx.dim_symbol, ctx.index_fact)
+    snap = rp.latest_snapshot(ctx.market_prices, ctx.dim_symbol, ctx.index_prices, ["close_price", "pct_change"])
     stocks = snap.where(F.col("entity_kind") == "stock").select(
         F.col("entity").alias("symbol"), "trading_date", "close_price", "pct_change"
     )
     bench = snap.where((F.col("entity_kind") == "index") & (F.col("entity") == BENCHMARK_INDEX))
-    rel = rp.relative_performance(ctx.market_fact, ctx.dim_symbol, ctx.index_fact, BENCHMARK_INDEX)
-    corr = rp.index_correlation(ctx.market_fact, ctx.dim_symbol, ctx.index_fact, BENCHMARK_INDEX)
-    turnover = rp.market_turnover(ctx.market_fact)
+    rel = rp.relative_performance(ctx.market_prices, ctx.dim_symbol, ctx.index_prices, BENCHMARK_INDEX)
+    corr = rp.index_correlation(ctx.market_prices, ctx.dim_symbol, ctx.index_prices, BENCHMARK_INDEX)
+    turnover = rp.market_turnover(ctx.market_prices)
     # The benchmark and the market turnover are one row each; they enter as scalar subqueries.
     return (
         stocks.join(rel, "symbol", "left").join(corr.select("symbol", "correlation"), "symbol", "left")

@@ -89,6 +89,7 @@ SCHEMAS = {
     "event_feed": EVENT_FEED,
     "holiday_list": HOLIDAY_LIST,
     "candle_feed": CANDLE_FEED,
+    "long_session_feed": CANDLE_FEED,
     "feed_log": FEED_LOG,
 }
 
