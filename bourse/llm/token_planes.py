@@ -35,11 +35,14 @@ _CHUNKS = "shard int, chunk int, n_ids long, doc_ids array<long>, lengths array<
 _SEAM = re.compile(r"(?<=[A-Za-z\xdf-\xf6\xf8-\xff])(?=[!-&(-/:-@[-`{-~])|(?<=[!-&(-/:-@[-`{-~])(?=[A-Za-z\xdf-\xf6\xf8-\xff])")
 
 
-def _split(word: bytes) -> list[str]:
-    text = word.decode("utf-8", "replace")
-    if text.isascii():
-        text = text.lower()
-    return [text] if "<|" in text else _SEAM.split(text)
+def _words(text: str | None) -> list[bytes]:
+    """The runs between white space, with A-Z in lower case unless the text may hold a special token, whose case counts."""
+    raw = text.encode("utf-8", "replace") if isinstance(text, str) else b""
+    return raw.split() if b"<|" in raw else raw.lower().split()
+
+
+def _split(word: str) -> list[str]:
+    return [word] if "<|" in word else _SEAM.split(word)
 
 
 class WordIds(dict):
@@ -66,8 +69,16 @@ class WordIds(dict):
             self.pieces.clear()
         if len(self) >= self.MOST:
             self.clear()
-        words = {word: _split(word) for word in set().union(*texts) - self.keys()}
-        new = {p for parts in words.values() for p in parts if p.isalpha()} - self.pieces.keys()
+        unknown = list(set().union(*texts) - self.keys())
+        if not unknown:
+            return
+        whole, mixed = {}, {}
+        for word, text in zip(unknown, b" ".join(unknown).decode("utf-8").split(" ")):
+            if text.isalpha():
+                whole[word] = text
+            else:
+                mixed[word] = _split(text)
+        new = {p for parts in mixed.values() for p in parts if p.isalpha()}.union(whole.values()) - self.pieces.keys()
         if new:
             runs = list(new)
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids, "<u4")
@@ -75,7 +86,8 @@ class WordIds(dict):
             if len(ends) == len(runs):  # else the tokenizer marks no word ends, and each is encoded by itself
                 raw = ids.tobytes()
                 self.pieces.update((p, raw[WIDTH * a : WIDTH * b]) for p, a, b in zip(runs, np.append(0, ends), ends))
-        self.update((word, b"".join(map(self._piece, parts))) for word, parts in words.items())
+        self.update(zip(whole, map(self._piece, whole.values())))
+        self.update((word, b"".join(map(self._piece, parts))) for word, parts in mixed.items())
 
     def _piece(self, piece: str) -> bytes:
         found = self.pieces.get(piece)
@@ -131,7 +143,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
         for batch in batches:
             for k in range(0, len(batch), TOGETHER):
                 some = batch.iloc[k : k + TOGETHER]
-                texts = [t.encode("utf-8", "replace").split() if isinstance(t, str) else [] for t in some["text"]]
+                texts = list(map(_words, some["text"]))
                 words.learn(texts)
                 for doc_id, raw in zip(some["doc_id"], texts):
                     ids = b"".join(map(words.__getitem__, raw)) + end
