@@ -8,11 +8,12 @@ neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from bourse.functions.timeutil import local_date
 from bourse.operators.intraday import candle_log, valid_candle
@@ -60,15 +61,38 @@ def start_candle_ingest(spark: SparkSession, source: str, log_path: str, checkpo
     return writer.start()
 
 
-def ingest_counts(query: StreamingQuery) -> IngestCounts:
-    """Sum of the observed counts over the micro-batches this query has run."""
-    out = IngestCounts()
-    for p in query.recentProgress:
-        m = (p.get("observedMetrics") or {}).get("candle_ingest") if isinstance(p, dict) else None
-        if m is None and not isinstance(p, dict):
-            m = (p.observedMetrics or {}).get("candle_ingest")
-        if m:
-            out.received += int(m["received"])
-            out.accepted += int(m["accepted"])
-            out.dropped += int(m["dropped"])
-    return out
+class IngestCounter(StreamingQueryListener):
+    """Observed counts of every micro-batch of the ingest queries that start while it is registered.
+
+    A query itself remembers only its latest progress reports, so longer runs have to be counted as they go.
+    """
+
+    def __init__(self):
+        self.batches: dict[str, dict[int, IngestCounts]] = {}
+        self._ended: set[str] = set()
+        self._change = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        m = event.progress.observedMetrics.get("candle_ingest")
+        if m is not None:
+            run = self.batches.setdefault(str(event.progress.runId), {})
+            run[event.progress.batchId] = IngestCounts(int(m["received"]), int(m["accepted"]), int(m["dropped"]))
+
+    def onQueryTerminated(self, event) -> None:
+        with self._change:
+            self._ended.add(str(event.runId))
+            self._change.notify_all()
+
+    def per_batch(self, query: StreamingQuery, timeout: float = 60) -> dict[int, IngestCounts]:
+        """Counts by batch id of a query that has stopped, once its last report has arrived."""
+        run = str(query.runId)
+        with self._change:
+            if not self._change.wait_for(lambda: run in self._ended, timeout):
+                raise TimeoutError("the stopped query has not reported its end")
+        return self.batches.get(run, {})
