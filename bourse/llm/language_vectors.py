@@ -17,11 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourse.llm.shingles import mixed
+from bourse.llm.stored import stored
 
 DIMENSIONS = 1024
 #: Characters handled at once; a longer text is handled alone, whole.
 BATCH_CHARS = 1 << 19
 UNKNOWN = "und"
+#: Cosines of unrelated vectors stay below this, four times their standard deviation.
+NOISE = 4 / DIMENSIONS**0.5
+#: Share of a language's own examples that may score below its floor.
+ODD = 0.01
 _SPACE = 32
 
 
@@ -140,6 +145,18 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     return docs.select(*kept, predict("text").alias("__found")).select(*kept, "__found.*")
 
 
+def in_known_languages(docs: DataFrame, examples: Column) -> DataFrame:
+    """The rows of ``docs(text, lang)`` whose text is like one of the languages of those that ``examples`` selects.
+
+    A text must score at least as high as all but the oddest examples of its language do, and above what chance gives.
+    """
+    found = stored(identify_languages(docs, learn_languages(docs.filter(examples))), "language_scores")
+    own = found.filter(examples & (F.col("lang") == F.col("lang_pred")))
+    floors = own.groupBy(F.col("lang_pred").alias("__lang")).agg(F.percentile_approx("score", ODD, 10_000).alias("__floor"))
+    floor = F.greatest("__floor", F.lit(NOISE))
+    return found.join(F.broadcast(floors), F.col("lang_pred") == F.col("__lang"), "left").filter(F.col("score") >= floor).select(*docs.columns)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A fixed quarter of the documents, by id, that prototypes are not learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -13,7 +13,7 @@ from bourse.llm.chat_parts import PART, chat_digests, format_chats, read_chats,
 from bourse.llm.decontaminate import contamination, remove_passages
 from bourse.llm.extendible import write_shards
 from bourse.llm.host_paths import extract_pages
-from bourse.llm.language_vectors import identify_languages, is_held_out, learn_languages
+from bourse.llm.language_vectors import identify_languages, in_known_languages, is_held_out, learn_languages
 from bourse.llm.ordinal_quality import fit_grades, grade_documents, graded_examples
 from bourse.llm.poisson_mix import balanced_weights, mix_sources
 from bourse.llm.token_planes import from_planes, planes, read_tokens, write_tokens
@@ -165,6 +165,23 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert identify_languages(odd, learn_languages(docs.limit(0))).filter("lang_pred = 'und'").count() == 4
 
 
+def test_unlearned_languages_go(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
+    learned = ~is_held_out(F.col("doc_id")) & (F.col("doc_id") >= 0)
+    foreign = [
+        "Szybki brązowy lis przeskakuje nad leniwym psem, a potem biegnie przez ciemny las do domu, gdzie czeka na niego rodzina.",
+        "Nopea ruskea kettu hyppää laiskan koiran yli ja juoksee sitten pimeän metsän läpi kotiin, missä perhe odottaa.",
+        "Быстрая коричневая лиса прыгает через ленивую собаку и бежит домой через тёмный лес",
+        "快速的棕色狐狸跳过了懒狗然后跑回家",
+        "12 %%",
+        None,
+    ]
+    rows = spark.createDataFrame([(-1 - k, text, None, "web", 0) for k, text in enumerate(foreign)], "doc_id long, text string, lang string, source string, n_chars long")
+    got = in_known_languages(docs.unionByName(rows), learned)
+    assert got.columns == docs.columns and got.filter("doc_id < 0").count() == 0
+    assert got.count() >= 0.98 * docs.count()
+
+
 def test_grades_of_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(os.path.join(data_dir, "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
     model = fit_grades(graded_examples(docs.filter(~is_held_out(F.col("doc_id"))), labels))
