@@ -1,6 +1,6 @@
 """Main text of web pages, by a vote of each host's pages on where their text stands.
 
-Pages of one host mostly share a template. Each page proposes its container: the innermost one that holds nearly all of
+Pages of one host mostly share a template. Each page proposes its container: the innermost one that holds all of
 its running text. A container is named by a generalised path of tags and classes, without numbers, so that the pages' proposals can be counted
 by host. Each page is then read again, and only the text under its host's winning path is taken. A page without that path
 falls back on its own proposal.
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from bourse.llm.stored import stored
 
-#: Share of a page's running text that its container must hold.
-COVER = 0.9
-
 _PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _ATTRIBUTE = re.compile(r"([\w-]+)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)")
 _SPACE = re.compile(r"\s+")
@@ -126,14 +123,14 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
 
 
 def _proposal(blocks: list[tuple[tuple[str, ...], str]]) -> tuple[str, int]:
-    """The innermost path that covers nearly all the text, and how many characters that is."""
+    """The innermost path that covers all the text, and how many characters that is."""
     chars: dict[str, int] = {}
     total = 0
     for paths, text in blocks:
         total += len(text)
         for path in set(paths):
             chars[path] = chars.get(path, 0) + len(text)
-    wide = [p for p, n in chars.items() if n >= COVER * total]
+    wide = [p for p, n in chars.items() if n == total]
     best = max(wide, key=lambda p: (p.count(">"), chars[p], p), default="")
     return best, chars.get(best, 0)
 

@@ -154,6 +154,13 @@ def test_pages(spark):
     assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_short_parts_beside_the_body_stay(spark):
+    body = "long body " * 60
+    page = f"<body><nav>Home</nav><article><h1>Title</h1><div class=lead>Lead</div><div class=text><p>{body}</div><section>End</section></article></body>"
+    pages = spark.createDataFrame([(k, f"http://a.example/{k}", page) for k in range(3)], "page_id long, url string, html string")
+    assert {r.text for r in extract_pages(pages).collect()} == {f"Title Lead {body.strip()} End"}
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     known = learn_languages(docs.filter(~is_held_out(F.col("doc_id"))))
