@@ -1,9 +1,7 @@
-"""Main text of web pages, by a vote of each host's pages on where their text stands.
+"""Main text of web pages: all running text outside navigation, advertisements, comments and other side parts.
 
-Pages of one host mostly share a template. Each page proposes its container: the innermost one that holds all of
-its running text. A container is named by a generalised path of tags and classes, without numbers, so that the pages' proposals can be counted
-by host. Each page is then read again, and only the text under its host's winning path is taken. A page without that path
-falls back on its own proposal.
+Side parts are told by their element, or by a word in their class, id or role. Each page is read by itself: where the main text
+stands differs between the pages of a host, so a container that suits most of them would lose text on the others.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourse.llm.stored import stored
-
 _PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _ATTRIBUTE = re.compile(r"([\w-]+)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)")
 _SPACE = re.compile(r"\s+")
@@ -26,8 +22,6 @@ _VOID = set("area base br col embed hr img input link meta source track wbr".spl
 _RAW = set("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that run inside a line of text.
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements that can be a page's container.
-_CONTAINER = set("body main article section div td center content".split())
 #: Elements that never hold main text.
 _APART = set("nav header footer aside form script style noscript template head menu dialog button select svg canvas object audio video iframe textarea title".split())
 #: Words in a class, id or role that mark such parts.
@@ -38,35 +32,25 @@ _APART_NAME = re.compile(
 _CLOSES = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def _name(tag: str, attributes: str) -> tuple[str, bool]:
-    """The generalised step of an element in a path, and whether it stands apart from main text."""
+def _is_apart(tag: str, attributes: str) -> bool:
+    """Whether an element stands apart from main text."""
     found = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)} if "=" in attributes else {}
     marks = " ".join(found.get(k, "") for k in ("class", "id", "role"))
     apart = tag in _APART or tag not in ("body", "html", "article", "main") and bool(_APART_NAME.search(marks))
-    classes = sorted({re.sub(r"\d+", "#", c) for c in found.get("class", "").lower().split()})
-    return ".".join([tag, *classes]), apart or "hidden" in attributes.split()
+    return apart or "hidden" in attributes.split()
 
 
-def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """The blocks of running text outside navigation and other side parts, each with the paths of its open containers."""
-    stack: list[tuple[str, str, bool]] = []
+def text_blocks(page: str) -> Iterator[str]:
+    """The blocks of running text outside navigation and other side parts."""
+    stack: list[tuple[str, bool]] = []
     held: list[str] = []
-    paths: tuple[str, ...] = ()
     apart, at = 0, 0
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def block() -> Iterator[str]:
         text = _SPACE.sub(" ", html.unescape("".join(held))).strip()
         held.clear()
         if text:
-            yield paths, text
-
-    def reset() -> tuple[str, ...]:
-        steps, out = [], []
-        for tag, step, _ in stack:
-            if tag in _CONTAINER:
-                steps.append(step)
-                out.append(">".join(steps))
-        return tuple(out)
+            yield text
 
     while found := _PIECE.search(page, at):
         if not apart:
@@ -110,62 +94,32 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             if any(x[0] not in _INLINE for x in gone):
                 yield from block()
             del stack[len(stack) - len(gone) :]
-            apart -= sum(x[2] for x in gone)
-            paths = reset() if any(x[0] in _CONTAINER for x in gone) else paths
+            apart -= sum(x[1] for x in gone)
         if not found[1]:
-            step, aside = _name(tag, found[3])
-            stack.append((tag, step, aside))
+            aside = _is_apart(tag, found[3])
+            stack.append((tag, aside))
             apart += aside
-            paths = reset() if tag in _CONTAINER else paths
     if not apart:
         held.append(page[at:])
     yield from block()
 
 
-def _proposal(blocks: list[tuple[tuple[str, ...], str]]) -> tuple[str, int]:
-    """The innermost path that covers all the text, and how many characters that is."""
-    chars: dict[str, int] = {}
-    total = 0
-    for paths, text in blocks:
-        total += len(text)
-        for path in set(paths):
-            chars[path] = chars.get(path, 0) + len(text)
-    wide = [p for p, n in chars.items() if n == total]
-    best = max(wide, key=lambda p: (p.count(">"), chars[p], p), default="")
-    return best, chars.get(best, 0)
-
-
-def main_text(page: str | None, path: str | None) -> str:
-    """The text under ``path``, or under the page's own proposal if it has no text there."""
-    blocks = list(text_blocks(page)) if isinstance(page, str) else []
-    under = [text for paths, text in blocks if path in paths]
-    if not under:
-        own, _ = _proposal(blocks)
-        under = [text for paths, text in blocks if not own or own in paths]
-    return " ".join(under)
+def main_text(page: str | None) -> str:
+    """All running text of a page outside its side parts."""
+    return " ".join(text_blocks(page)) if isinstance(page, str) else ""
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages(page_id, url, html)``.
 
     White space in a block counts as one space, and blocks are joined by one in page order. Null, empty and textless
-    pages give an empty text. Pages without a host vote together. Other columns are not read.
+    pages give an empty text. Other columns are not read.
     """
-    host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
-    pages = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"), host.alias("host"))
-
-    @F.pandas_udf("path string, chars long")
-    def propose(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_proposal(list(text_blocks(x))) if isinstance(x, str) else ("", 0) for x in texts], columns=["path", "chars"])
 
     @F.pandas_udf("string")
-    def extract(texts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([main_text(x, path) for x, path in zip(texts, paths)], dtype=object)
-
-    votes = pages.select("host", propose("html").alias("v")).groupBy("host", "v.path").agg(F.count("*").alias("pages"), F.sum("v.chars").alias("chars"))
-    winners = stored(votes.filter("chars > 0").groupBy("host").agg(F.max_by("path", F.struct("pages", "chars", "path")).alias("path")), "host_paths")
-    return (
-        pages.join(winners, "host", "left")
-        .select("page_id", "url", extract("html", "path").alias("text"))
-        .withColumn("n_chars", F.length("text").cast("long"))
+    def extract(texts: pd.Series) -> pd.Series:
+        return pd.Series([main_text(x) for x in texts], dtype=object)
+
+    return pages.select("page_id", F.col("url").cast("string").alias("url"), extract(F.col("html").cast("string")).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long")
     )

@@ -32,7 +32,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Main text of all pages, found where most pages of their host have it."""
+    """Main text of all pages, without their side parts."""
     return extract_pages(_table(spark, folder, "pages"))
 
 

@@ -161,6 +161,14 @@ def test_short_parts_beside_the_body_stay(spark):
     assert {r.text for r in extract_pages(pages).collect()} == {f"Title Lead {body.strip()} End"}
 
 
+def test_two_templates_on_one_host(spark):
+    usual = "<body><div class=top><p>Usual text</p></div></body>"
+    other = "<body><div class=top><p>Teaser</p></div><div class=story><p>The whole story</p></div></body>"
+    rows = [(k, f"http://a.example/{k}", other if k == 9 else usual) for k in range(10)]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: "Teaser The whole story" if k == 9 else "Usual text" for k in range(10)}
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     known = learn_languages(docs.filter(~is_held_out(F.col("doc_id"))))
