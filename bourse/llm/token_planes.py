@@ -1,6 +1,6 @@
 """Token ids of a corpus in a compact columnar file format.
 
-The ids of whole documents, in ascending doc_id order, are cut into chunks. A chunk's ids are split into blocks of
+The ids of whole documents, in ascending order of doc_id or another column, are cut into chunks. A chunk's ids are split into blocks of
 a fixed size, each block is transposed into byte planes (all lowest bytes, all second bytes, and so on) and each
 plane is compressed with zstandard; the high planes of small ids are almost free. Chunks are rows of a Parquet
 folder, so Spark's committer handles lost tasks and any file system works, and their other columns are the index:
@@ -119,12 +119,12 @@ def from_planes(packed: list[bytes]) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.empty(0, "<u4")
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 1) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 1, order: str = "doc_id") -> None:
     """Encodes ``docs(doc_id, text)`` and writes the ids, each document closed by ``end_id``, to ``path``.
 
     ``tokenizer`` is a file of the tokenizers library that splits at white space and drops it; every executor needs it. By
-    default it is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names. Null texts are empty. Documents with the same
-    doc_id follow each other in the order of their text's hash; those without one come first.
+    default it is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names. Null texts are empty. Documents stand in
+    ascending order of the column ``order``, nulls first, and those with the same value in the order of their text's hash.
     """
     file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     end = np.array([end_id], "<u4").tobytes()
@@ -158,9 +158,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
         if doc_ids:
             yield closed()
 
-    order = [F.col("doc_id"), F.xxhash64("text")]
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(run, _CHUNKS).write.parquet(path)
+    places = [F.col(order), F.xxhash64("text")]
+    others = [order] if order not in ("doc_id", "text") else []
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *others)
+    rows.repartitionByRange(*places).sortWithinPartitions(*places).mapInPandas(run, _CHUNKS).write.parquet(path)
 
 
 def chunk_index(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,7 @@ import os
 import re
 import zlib
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from helpers import LOWER
@@ -207,6 +208,13 @@ def test_grades_of_held_out_documents(spark, data_dir):
     assert grade_documents(odd, fit_grades(graded_examples(docs.limit(0), labels))).count() == 2
 
 
+def test_pipeline_tokens_are_shuffled(spark):
+    docs = spark.createDataFrame([(k // 4, f"text {k // 4}") for k in range(2000)], "doc_id long, text string")
+    ids = [r.doc_id for r in corpus_pipeline.tokens(spark, docs, "").orderBy("start").collect()]
+    assert sorted(ids) == [k // 4 for k in range(2000)]
+    assert sum(a == b for a, b in zip(ids, ids[1:])) < 20 and sum(a < b for a, b in zip(ids, ids[1:])) < 1200
+
+
 def test_small_chunks(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_planes, "CHUNK", 8)
     docs = spark.createDataFrame([(k % 90, "one two three " * (k % 5)) for k in range(200)], "doc_id long, text string")
