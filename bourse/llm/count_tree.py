@@ -34,17 +34,22 @@ class CountTree:
             self.children = [CountTree(points, order[:half]), CountTree(points, order[half:])]
 
 
-def overlap_pairs(points: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def overlap_pairs(points: np.ndarray, percent: int, side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs ``(i, j, bound)`` of points whose sets may reach ``percent`` Jaccard similarity.
 
     No pair that does reach it is missing: similarity >= p/100 means that
-    (100 + p) * shared >= p * (size of one + size of the other).
+    (100 + p) * shared >= p * (size of one + size of the other). With ``side``, one truth value for each point, only
+    points of different sides are paired.
     """
     points = points.astype(np.int64)
     sizes = points.sum(axis=1)
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    root = CountTree(points)
-    todo = [(root, root)]
+    if side is None:
+        root = CountTree(points)
+        todo = [(root, root)]
+    else:
+        halves = np.flatnonzero(side), np.flatnonzero(~side)
+        todo = [(CountTree(points, halves[0]), CountTree(points, halves[1]))] if all(map(len, halves)) else []
     while todo:
         x, y = todo.pop()
         if (100 + percent) * int(np.minimum(x.top, y.top).sum()) < percent * (x.least + y.least):

@@ -38,6 +38,8 @@ ROWS = 4
 MISS = 1e-7
 #: Classes in a block.
 BLOCK = 256
+#: Blocks' worth of classes in a part of a crowded key; two parts at most meet in one place.
+WIDE = 8
 
 _SKETCH = "doc_id long, n_shingles long, sig_a long, sig_b long, keys array<long>, counts binary"
 
@@ -104,10 +106,12 @@ def _bridges(percent: int):
     """Every pair of classes from different components that passes the bound."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame, ends in whole_groups(batches, ["key", "part"]):
+        for frame, ends in whole_groups(batches, ["key", "low", "high"]):
             points, node, component = _points(frame), frame["node"].to_numpy(), frame["component"].to_numpy()
+            part, low, high = (frame[c].to_numpy() for c in ("part", "low", "high"))
             for lo, hi in zip(ends[:-1], ends[1:]):
-                i, j, _ = overlap_pairs(points[lo:hi], percent)
+                side = part[lo:hi] == low[lo] if low[lo] != high[lo] else None
+                i, j, _ = overlap_pairs(points[lo:hi], percent, side)
                 apart = component[lo + i] != component[lo + j]
                 if apart.any():
                     yield pd.DataFrame({"a": node[lo + i[apart]], "b": node[lo + j[apart]]})
@@ -115,6 +119,33 @@ def _bridges(percent: int):
     return run
 
 
+def _meetings(placed: DataFrame) -> DataFrame:
+    """``key, node, component, part, low, high``: where classes of different components under one key meet.
+
+    The classes of ``placed(key, node, component)`` are dealt to parts of bounded size, and parts ``low`` and ``high`` meet
+    in one place, so each pair meets once for each key. Parts of a crowded key's largest component have negative numbers and
+    don't meet each other. Keys with a single component are left out.
+    """
+    mixed_keys = cut(
+        placed.groupBy("key", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("key")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("all"), F.count("*").alias("kinds"))
+        .filter("kinds > 1")
+    )
+    crowded = F.col("all") > BLOCK
+    in_main = crowded & (F.col("component") == F.col("main"))
+    mains = F.when(crowded, F.ceil(F.col("most") / (WIDE * BLOCK))).otherwise(0)
+    rests = F.when(crowded, F.ceil((F.col("all") - F.col("most")) / (WIDE * BLOCK))).otherwise(1)
+    part = F.when(in_main, -1 - F.pmod(F.xxhash64("node"), mains)).otherwise(F.pmod(F.xxhash64("node"), rests))
+    others = F.sequence(F.when(in_main, F.lit(0).cast("long")).otherwise(-mains), rests - 1)
+    return (
+        placed.join(mixed_keys, "key")
+        .select("key", "node", "component", part.alias("part"), F.explode(others).alias("other"))
+        .select("key", "node", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    )
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose n-gram sets reach the threshold, counted exactly."""
 
@@ -188,26 +219,13 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     links = cut(_verified(near.union(between_parts), docs, width, percent))
     labels = cut(connected_components(links))
 
-    placed = members.join(labels, "node", "left").select(
-        "key", "node", "size", F.coalesce("component", "node").alias("component")
-    )
-    mixed_keys = cut(
-        placed.groupBy("key", "component")
-        .agg(F.count("*").alias("n"))
-        .groupBy("key")
-        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("kinds"))
-        .filter("kinds > 1")
-    )
-    everywhere = F.sequence(F.lit(0).cast("long"), parts - 1)
-    own = F.array(F.pmod(F.xxhash64("node"), parts))
-    spread = (
-        placed.join(mixed_keys, "key")
-        .withColumn("part", F.explode(F.when(F.col("component") == F.col("main"), own).otherwise(everywhere)))
-        .join(points, "node")
-    )
+    placed = members.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     bridges = (
-        _sorted_blocks(spread, F.col("part"))
-        .select("key", "part", "node", "component", "counts")
+        _meetings(placed)
+        .join(points, "node")
+        .repartition("key", "low", "high")
+        .sortWithinPartitions("key", "low", "high", "n_shingles", "node")
+        .select("key", "part", "low", "high", "node", "component", "counts")
         .mapInPandas(_bridges(percent), "a long, b long")
     )
     more = cut(_verified(bridges, docs, width, percent))

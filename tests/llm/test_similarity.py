@@ -55,6 +55,25 @@ def test_large_group_of_changed_copies(spark, monkeypatch):
     assert got == want
 
 
+def test_classes_of_a_crowded_key_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 4)
+    component = {k: 0 if k < 90 else k // 2 for k in range(250)}
+    rows = [(7, k, c) for k, c in component.items()] + [(8, 1, 0), (8, 2, 0), (9, 1, 0), (9, 95, 47)]
+    places = {}
+    for r in ngram_join._meetings(spark.createDataFrame(rows, "key long, node long, component long")).collect():
+        places.setdefault((r.key, r.low, r.high), []).append((r.node, r.part))
+    assert max(map(len, places.values())) < 4 * ngram_join.WIDE * 4
+    met = [
+        (key, *sorted((a, b)))
+        for (key, low, high), found in places.items()
+        for k, (a, p) in enumerate(found)
+        for b, q in found[:k]
+        if component[a] != component[b] and (low == high or p != q)
+    ]
+    want = {(7, a, b) for a in component for b in component if a < b and component[a] != component[b]} | {(9, 1, 95)}
+    assert len(met) == len(want) and set(met) == want
+
+
 def test_odd_documents(spark):
     rows = [(1, None, "a"), (2, "", "a"), (3, " \n", None), (4, "Two Words", "b"), (5, "two words", "b"), (5, "two words", "b"), (6, "two", "c"), (None, "TWO words", "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
