@@ -71,16 +71,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> tu
         return F.when(F.size("words") >= length, runs).otherwise(F.array().cast("array<struct<at:int,length:int,gram:string>>"))
 
     text = F.coalesce("text", F.lit(""))
-    low = docs.select("doc_id", F.md5(text).alias("text_key"), _words(F.lower(text)).alias("words"))
+    low = docs.select("doc_id", F.md5(text).alias("text_key"), _words(_plain(text)).alias("words"))
     blocks = F.flatten(F.array(*[blocks_of(n, n) for n in sizes])) if sizes else F.array().cast("array<long>")
     scanned = stored(
         low.select("doc_id", "text_key", F.size("words").alias("n_words"), blocks.alias("blocks")),
         "scanned_documents",
     )
-    lowered = windows.withColumn("words", F.transform("words", F.lower))
     known = windows.select(F.lit(0).cast("long").alias("block")).limit(0)
     for n in sizes:
-        mine = lowered.filter((F.col("length") + 1).between(2 * n, 2 * n + 1))
+        mine = windows.filter((F.col("length") + 1).between(2 * n, 2 * n + 1))
         known = known.union(mine.select(F.explode(blocks_of(n, 1))))
     known = stored(known.distinct(), "benchmark_blocks")
     suspects = cut(

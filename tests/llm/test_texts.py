@@ -102,6 +102,12 @@ def test_leaks_against_plain_search(spark, data_dir, short):
     assert clean.columns == docs.columns and clean.count() == sum(not w[-1] for w in want)
 
 
+def test_greek_initials_are_found(spark):
+    docs = spark.createDataFrame([(1, "x y Α.Σ. z")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Α.Σ."), (2, "Σ")], "item_id long, text string")
+    assert [contamination(docs, items.filter(F.col("item_id") == k)).first().n_hit for k in (1, 2)] == [2, 1]
+
+
 def test_removed_passages_leave_the_rest(spark):
     docs = spark.createDataFrame([(1, "Keep this. a b c d, E f g h i j k! Stay?"), (2, "a b c"), (3, None)], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f g h i j k")], "item_id long, text string")
