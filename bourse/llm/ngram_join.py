@@ -243,12 +243,15 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
 
 def one_per_component(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row of each group of near copies: the one with the smallest doc_id.
+    """``docs`` with one row of each group of near copies: the one with the smallest doc_id, then the smallest text hash.
 
-    Rows without words are all kept, unless they repeat a doc_id; so are rows without a doc_id.
-    All columns of ``docs`` are returned.
+    Different texts with the same doc_id are judged one by one, and rows without a doc_id come last in their group.
+    Rows without words are all kept, unless they repeat both doc_id and text. All columns of ``docs`` are returned.
     """
-    found = ngram_components(docs, width, percent)
-    gone = found.filter("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti")
-    return kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.filter("doc_id is null"))
+    row = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+    found = ngram_components(docs.select(row.alias("doc_id"), "text"), width, percent)
+    groups = found.select(F.col("doc_id").alias("__row"), "component_id").distinct()
+    ids = docs.select(row.alias("__row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")).distinct()
+    first = ids.join(groups, "__row").groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "hash", "__row"))["__row"].alias("__row"))
+    kept = docs.withColumn("__row", row).join(first.select("__row"), "__row", "left_semi")
+    return kept.dropDuplicates(["__row"]).select(*docs.columns)

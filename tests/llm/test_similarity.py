@@ -81,10 +81,18 @@ def test_odd_documents(spark):
     assert got == [(0, 1, 4), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (5, 1, 4), (6, 1, 6)]
     kept = one_per_component(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 6]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [1, 2, 3, 4, 6]
     assert ngram_components(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_each_group(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(60)) for x in "abc")
+    rows = [(1, a), (2, a + " more"), (2, b), (2, c), (None, c), (None, "no id"), (None, "no id"), (None, "NO id")]
+    kept = one_per_component(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted(((r.doc_id or 0), r.text.lower()) for r in kept.collect())
+    assert got == [(0, "no id"), (1, a), (2, b), (2, c)]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(0, 60)] + [(101, 100), (101, 101), (100, 101)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
