@@ -14,6 +14,7 @@ from bourse.llm.ngram_join import ngram_components
 from bourse.llm.ordinal_quality import fit_grades, grade_documents, graded_examples
 from bourse.llm.poisson_mix import balanced_weights, mix_sources
 from bourse.llm.token_planes import read_tokens, write_tokens
+from bourse.llm.web_archive import capture_index, write_archives
 from bourse.workspace import new_run_dir
 
 #: Most bytes of text in a shard.
@@ -77,3 +78,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Writes documents to shards of bounded size and returns where each went."""
     path = new_run_dir(spark, "document_shards")
     return write_shards(_table(spark, folder, "documents"), path, SHARD_BYTES).select("doc_id", "n_bytes", "shard", "shard_bytes")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to web archives and returns what each capture read back from them is."""
+    path = new_run_dir(spark, "web_archives")
+    write_archives(_table(spark, folder, "pages"), path)
+    return capture_index(spark, path).drop("intact")
