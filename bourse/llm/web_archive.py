@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from bourse.llm.stored import stored
 
-VERSION = "WARC/1.1\r\n"
+#: What records start with, before the rest of the version. Its first letter doesn't recur, which Hadoop's line reader relies on.
+START = "WARC/1."
 BETWEEN = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 #: Shorter payloads are always archived whole.
@@ -58,29 +59,25 @@ def write_archives(pages: DataFrame, path: str, segment: int = SEGMENT) -> None:
     the smallest url. Line breaks in a url are percent-encoded. Other columns are not read.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    captures = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
-    captures = captures.withColumn("digest", F.sha2("payload", 256))
-    first = (
-        captures.filter(F.octet_length("payload") >= LEAST_REVISIT)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
-        .filter("first < last")
-        .select("digest", "first")
-    )
-    captures = captures.groupBy("page_id", "digest").agg(F.min("url").alias("url"), F.first("payload").alias("payload"))
-    captures = captures.join(first, "digest", "left").withColumn("again", F.coalesce(F.col("page_id") != F.col("first"), F.lit(False)))
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
+    rows = rows.withColumn("digest", F.sha2("payload", 256)).withColumn("record_id", _record_id(F.col("page_id"), F.col("digest")))
+    heads = rows.groupBy("record_id").agg(F.first("page_id").alias("page_id"), F.first("digest").alias("digest"), F.min("url").alias("url"), F.max(F.octet_length("payload")).alias("size"))
+    first = heads.filter(F.col("size") >= LEAST_REVISIT).groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).filter("first < last")
+    heads = heads.join(first, "digest", "left").withColumn("again", F.coalesce(F.col("page_id") != F.col("first"), F.lit(False)))
+    # Payloads are shuffled once: both sides are dealt by record_id.
+    captures = rows.groupBy("record_id").agg(F.first("payload").alias("payload")).join(heads.hint("merge"), "record_id")
     block = F.concat(F.lit(HTTP), F.when(F.col("again"), F.lit("")).otherwise(_chunked(F.col("payload")))).cast("binary")
     parts = captures.select(
-        "page_id", "url", "digest", "first", "again", F.octet_length(block).alias("total"), F.posexplode(_pieces(block, segment)).alias("at", "part")
+        "record_id", "page_id", "url", "digest", "first", "again", F.octet_length(block).alias("total"), F.posexplode(_pieces(block, segment)).alias("at", "part")
     )
-    own, last = _record_id(F.col("page_id"), F.col("digest")), F.ceil(F.col("total") / segment) - 1
+    own, last = F.col("record_id"), F.ceil(F.col("total") / segment) - 1
 
     def line(name: str, value: Column) -> Column:
         return F.coalesce(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n")), F.lit(""))
 
     later, several = F.col("at") > 0, F.col("total") > segment
     head = [
-        F.lit(VERSION),
+        F.lit(f"{START}1\r\n"),
         line("WARC-Type", F.when(later, "continuation").when(F.col("again"), "revisit").otherwise("response")),
         line("WARC-Record-ID", F.when(later, F.concat(F.rtrim(own, F.lit(">")), F.lit("/"), F.col("at") + 1, F.lit(">"))).otherwise(own)),
         line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
@@ -102,7 +99,7 @@ def write_archives(pages: DataFrame, path: str, segment: int = SEGMENT) -> None:
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The single records of gzip-compressed archives, as ``_RECORD``; ``complete`` tells whether a record has all its bytes."""
-    start = (BETWEEN + VERSION).encode()
+    start = START.encode()
 
     def parsed(raw: bytes) -> tuple[dict, bytes, int]:
         head, _, body = raw.partition(b"\r\n\r\n")
@@ -124,8 +121,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     held = None
                 if held:  # the line before ended inside a payload
                     held = held[0], held[1] + start + raw, held[2]
-                else:
-                    held = parsed(raw.removeprefix(VERSION.encode()))
+                elif raw:
+                    held = parsed(raw)
                 file = name
             yield _frame(out)
         if held:
@@ -135,7 +132,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         frame = pd.DataFrame(rows, columns=[x.split()[0] for x in _RECORD.split(", ")])
         return frame.astype({"page_id": "Int64", "segment": "Int32", "total": "Int64"})
 
-    lines = spark.read.option("lineSep", start.decode()).text(path)
+    lines = spark.read.option("lineSep", START).text(path)
     return lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value")).mapInPandas(run, _RECORD)
 
 

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from bourse.llm.web_archive import LEAST_REVISIT, capture_index, read_captures, write_archives
+from bourse.llm.web_archive import LEAST_REVISIT, capture_index, read_captures, read_records, write_archives
 
 # Made up to look like the start of a record inside a page.
 QUOTED = "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\n"
@@ -43,12 +43,23 @@ def test_files_are_archives(spark, scratch):
     assert f"Content-Length: {len(block) - 4}".encode() in head
 
 
-def test_damage_is_reported(spark, scratch):
-    def record(kind, number, body, more=""):
-        head = f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{number}>\r\n{more}Content-Length: {len(body)}\r\n\r\n"
-        return head.encode() + body + b"\r\n\r\n"
+def _record(kind, number, body, more="", version="1.1"):
+    head = f"WARC/{version}\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{number}>\r\n{more}Content-Length: {len(body)}\r\n\r\n"
+    return head.encode() + body + b"\r\n\r\n"
+
+
+def test_records_are_found_across_read_buffers(spark, scratch):
+    os.makedirs(f"{scratch}/warc")
+    for k in range(20):  # the second record starts at each place around the end of a buffer of 64 KB
+        size = (1 << 16) - 10 + k - len(_record("response", 1, b"x" * 60_000)) + 60_000
+        with gzip.open(f"{scratch}/warc/{k}.warc.gz", "wb") as f:
+            f.write(_record("response", 1, b"x" * (size - 5) + b"0\r\n\r\n") + _record("response", 2, b"y", version="1.0"))
+    got = read_records(spark, f"{scratch}/warc").groupBy("record_id", "complete").count().collect()
+    assert sorted(tuple(r) for r in got) == [("<1>", True, 20), ("<2>", True, 20)]
+
 
-    http = b"HTTP/1.1 200 OK\r\n\r\n"
+def test_damage_is_reported(spark, scratch):
+    record, http = _record, b"HTTP/1.1 200 OK\r\n\r\n"
     digest = f"WARC-Payload-Digest: sha256:{hashlib.sha256(b'good').hexdigest()}\r\n"
     records = [  # made up to be damaged, but for the first and the fourth
         record("response", 1, http + b"good", digest),
