@@ -25,6 +25,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_made: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; never reused, so reruns start clean."""
-    return f"{checkpoint_root(spark)}/bourse/{job}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/bourse/{job}/{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``new_run_dir`` named in this process, and no other."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this run")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _made.remove(path)
