@@ -45,9 +45,23 @@ def text_parts(text: Column) -> Column:
     )
 
 
+def _attached(part: Column) -> Column:
+    return F.coalesce(part["kind"].isin("image", "audio", "document"), F.lit(False))
+
+
+def _joined(parts: Column) -> Column:
+    """The parts with neighbouring texts as one, so that a control string spread over several texts is escaped too."""
+    def add(done: Column, part: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        text = F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit("")))
+        follows = (F.size(done) > 0) & ~_attached(last) & ~_attached(part)
+        return F.when(follows, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(last.withField("text", text)))).otherwise(F.concat(done, F.array(part)))
+
+    return F.when(F.size(parts) > 1, F.aggregate(parts, F.array().cast(f"array<{PART}>"), add)).otherwise(parts)
+
+
 def _written(part: Column) -> Column:
-    known = part["kind"].isin("image", "audio", "document")
-    return F.when(known, F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(escaped(F.coalesce(part["text"], F.lit(""))))
+    return F.when(_attached(part), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(escaped(F.coalesce(part["text"], F.lit(""))))
 
 
 def _tokens(part: Column) -> Column:
@@ -65,8 +79,8 @@ def format_chats(messages: DataFrame) -> DataFrame:
     null parts are none, and a part of unknown kind counts as text. An attachment of unknown size takes one token.
     """
     pieces = messages.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("parts", F.array().cast(f"array<{PART}>")).alias("parts")
-    )
+        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("parts", F.array()).cast(f"array<{PART}>").alias("parts")
+    ).withColumn("parts", _joined(F.col("parts")))
     pieces = pieces.withColumn("written", F.transform("parts", _written))
     pieces = pieces.withColumn("head", F.concat(F.lit(START), _role_out(F.col("role")), F.lit("\n"))).withColumn("body", F.array_join("written", ""))
     pieces = pieces.withColumn("piece", F.concat("head", "body", F.lit(END + "\n")))

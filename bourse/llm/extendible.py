@@ -30,22 +30,22 @@ def directory(sizes: DataFrame, limit: int) -> tuple[DataFrame, int]:
     bits = max(1, math.ceil(math.log2(max(1, FINENESS * total / limit))))
     while True:
         cells = stored(
-            sizes.groupBy(_prefix(bits).alias("cell")).agg(F.sum("__bytes").alias("bytes"), F.min("__hash").alias("a"), F.max("__hash").alias("b")),
+            sizes.groupBy(_prefix(bits).alias("__cell")).agg(F.sum("__bytes").alias("bytes"), F.min("__hash").alias("a"), F.max("__hash").alias("b")),
             "shard_cells",
         )
         if bits >= DEEPEST or not cells.filter((F.col("bytes") > limit) & (F.col("a") < F.col("b"))).take(1):
             break
         bits = min(DEEPEST, bits + 4)
-    levels = cells.select("cell", "bytes", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth")).withColumn(
-        "prefix", F.expr(f"shiftrightunsigned(cell, {bits} - depth)")
+    levels = cells.select("__cell", "bytes", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth")).withColumn(
+        "prefix", F.expr(f"shiftrightunsigned(__cell, {bits} - depth)")
     )
     fits = stored(
         levels.groupBy("depth", "prefix").agg(F.sum("bytes").alias("shard_bytes")).filter((F.col("shard_bytes") <= limit) | (F.col("depth") == bits)),
         "shard_prefixes",
     )
-    best = levels.join(fits, ["depth", "prefix"]).groupBy("cell").agg(F.min(F.struct("depth", "prefix", "shard_bytes")).alias("s"))
+    best = levels.join(fits, ["depth", "prefix"]).groupBy("__cell").agg(F.min(F.struct("depth", "prefix", "shard_bytes")).alias("s"))
     name = F.concat(F.lit("b"), F.expr("if(s.depth = 0, '', lpad(bin(s.prefix), s.depth, '0'))"))
-    return stored(best.select("cell", name.alias("shard"), "s.shard_bytes"), "shard_directory"), bits
+    return stored(best.select("__cell", name.alias("shard"), "s.shard_bytes"), "shard_directory"), bits
 
 
 def assign_shards(docs: DataFrame, limit: int, key: str = "doc_id") -> DataFrame:
@@ -60,7 +60,7 @@ def assign_shards(docs: DataFrame, limit: int, key: str = "doc_id") -> DataFrame
         {"__hash": F.xxhash64(key, "text"), "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")}
     )
     cells, bits = directory(rows.select("__hash", F.col("n_bytes").alias("__bytes")), limit)
-    return rows.withColumn("cell", _prefix(bits)).join(cells, "cell").drop("cell", "__hash")
+    return rows.withColumn("__cell", _prefix(bits)).join(cells, "__cell").drop("__cell", "__hash")
 
 
 def write_shards(docs: DataFrame, path: str, limit: int, key: str = "doc_id") -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourse.llm.shingles import mixed
-from bourse.llm.stored import stored
 
 DIMENSIONS = 1024
 #: Characters handled at once; a longer text is handled alone, whole.
@@ -25,8 +24,8 @@ BATCH_CHARS = 1 << 19
 UNKNOWN = "und"
 #: Cosines of unrelated vectors stay below this, four times their standard deviation.
 NOISE = 4 / DIMENSIONS**0.5
-#: Share of a language's own examples that may score below its floor.
-ODD = 0.01
+#: A language's floor is this percentile of the cosines that texts in other languages have with it, taken from so many examples.
+STRANGE, FLOOR_ROWS = 99, 20_000
 _SPACE = 32
 
 
@@ -121,40 +120,73 @@ def learn_languages(examples: DataFrame) -> dict[str, np.ndarray]:
     return dict(sorted(vectors.items()))
 
 
+def _cosines(texts: pd.Series, prototypes: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Cosines of each text with each prototype, and whether it has letters."""
+    matrix = np.array([*prototypes.values()], np.float32).reshape(-1, DIMENSIONS)
+    cosines, lettered = [np.empty((0, len(matrix)), np.float32)], [np.empty(0, bool)]
+    for block in _bundles(texts):
+        norms = np.linalg.norm(block, axis=1)
+        cosines.append(block @ matrix.T / np.maximum(norms, 1e-9)[:, None])
+        lettered.append(norms > 0)
+    return np.concatenate(cosines), np.concatenate(lettered)
+
+
+def _prediction(text: str, prototypes: dict[str, np.ndarray]) -> Column:
+    """``lang_pred`` and ``score`` of a text column, as a struct."""
+    names = np.array([*prototypes, UNKNOWN], dtype=object)
+
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        cosines, lettered = _cosines(texts, prototypes)
+        best = cosines.argmax(axis=1) if len(prototypes) else np.zeros(len(texts), int)
+        best = np.where(lettered & bool(prototypes), best, len(prototypes))
+        score = np.where(best < len(prototypes), np.clip(cosines.max(axis=1, initial=0), 0, 1), 0)
+        return pd.DataFrame({"lang_pred": names[best], "score": score.astype(float)})
+
+    return predict(text)
+
+
 def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the cosine with that language's prototype, 0 at least.
 
     Null texts and texts without letters get ``und`` and 0, as every text does if there are no prototypes. Ties go to the first
     language by name. Columns of ``docs`` with these names are replaced; no column but ``text`` is looked at.
     """
-    names = np.array([*prototypes, UNKNOWN], dtype=object)
-    matrix = np.array([*prototypes.values()], np.float32).reshape(-1, DIMENSIONS)
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    return docs.select(*kept, _prediction("text", prototypes).alias("__found")).select(*kept, "__found.*")
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        best, score = [], []
-        for block in _bundles(texts):
-            norms = np.linalg.norm(block, axis=1)
-            cosines = block @ matrix.T / np.maximum(norms, 1e-9)[:, None]
-            top = cosines.argmax(axis=1) if len(matrix) else np.zeros(len(block), int)
-            best.append(np.where((norms > 0) & bool(len(matrix)), top, len(matrix)))
-            score.append(np.where(best[-1] < len(matrix), np.clip(cosines.max(axis=1, initial=0), 0, 1), 0))
-        return pd.DataFrame({"lang_pred": names[np.concatenate(best)], "score": np.concatenate(score).astype(float)}) if best else pd.DataFrame({"lang_pred": [], "score": []})
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*kept, predict("text").alias("__found")).select(*kept, "__found.*")
+def language_floors(examples: DataFrame, prototypes: dict[str, np.ndarray], rows: int = FLOOR_ROWS) -> dict[str, float]:
+    """For each language the score below which a text is as unlike it as texts in the other languages are.
+
+    Taken from about ``rows`` rows of ``examples(text, lang)`` at most, chosen by the hash of their text. A floor is never below what
+    chance gives.
+    """
+    examples = examples.select("text", "lang").dropna()
+    share = rows / max(1, examples.count())
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            cosines, lettered = _cosines(batch["text"], prototypes)
+            yield pd.DataFrame({"lang": batch["lang"][lettered], "cosines": list(cosines[lettered])})
+
+    chosen = examples.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    sample = chosen.mapInPandas(run, "lang string, cosines array<float>").toPandas()
+    cosines = np.array(sample["cosines"].to_list(), float).reshape(-1, len(prototypes))
+    strange = [cosines[(sample["lang"] != lang).to_numpy(), k] for k, lang in enumerate(prototypes)]
+    return {lang: max(NOISE, float(np.percentile(x, STRANGE)) if len(x) else 0) for lang, x in zip(prototypes, strange)}
 
 
 def in_known_languages(docs: DataFrame, examples: Column) -> DataFrame:
     """The rows of ``docs(text, lang)`` whose text is like one of the languages of those that ``examples`` selects.
 
-    A text must score at least as high as all but the oddest examples of its language do, and above what chance gives.
+    A text must score higher with its language than texts in other languages do. All columns stay as they are.
     """
-    found = stored(identify_languages(docs, learn_languages(docs.filter(examples))), "language_scores")
-    own = found.filter(examples & (F.col("lang") == F.col("lang_pred")))
-    floors = own.groupBy(F.col("lang_pred").alias("__lang")).agg(F.percentile_approx("score", ODD, 10_000).alias("__floor"))
-    floor = F.greatest("__floor", F.lit(NOISE))
-    return found.join(F.broadcast(floors), F.col("lang_pred") == F.col("__lang"), "left").filter(F.col("score") >= floor).select(*docs.columns)
+    known = docs.filter(examples)
+    prototypes = learn_languages(known)
+    floors = F.create_map(*[F.lit(x) for pair in language_floors(known, prototypes).items() for x in pair]) if prototypes else F.lit(None).cast("map<string,double>")
+    found = _prediction("text", prototypes)
+    return docs.withColumn("__found", found).filter(F.col("__found.score") >= F.try_element_at(floors, F.col("__found.lang_pred"))).drop("__found")
 
 
 def is_held_out(doc_id: Column) -> Column:

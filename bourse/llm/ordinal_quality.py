@@ -46,20 +46,21 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_grades(examples: DataFrame, rows: int = FIT_ROWS, least: int = 3, steps: int = 300, sparsity: float = 0.5) -> OrdinalModel:
-    """Fits on at most about ``rows`` rows of ``examples(text, grade)``, chosen by the hash of their text.
+    """Fits on about ``rows`` rows of ``examples(text, grade)`` at most, chosen by the hash of their text.
 
     Grades are whole numbers from 0. Rows with a null are left out. Features in fewer than ``least`` rows get no weight, and
     ``sparsity`` (an L1 penalty) takes it from those that tell little, so that long texts don't add up noise.
     """
     examples = examples.select("text", F.col("grade").cast("int").alias("grade")).dropna()
     share = rows / max(1, examples.count())
-    chosen = examples.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).limit(rows)
+    chosen = examples.withColumn("key", F.xxhash64("text")).filter(F.pmod("key", F.lit(1 << 20)) < share * (1 << 20))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"grade": batch["grade"], "features": [_features(t) for t in batch["text"]]})
+            yield pd.DataFrame({"key": batch["key"], "grade": batch["grade"], "features": [_features(t) for t in batch["text"]]})
 
-    sample = chosen.mapInPandas(run, "grade int, features array<int>").toPandas()
+    # A fixed order, because sums of floating-point numbers depend on it.
+    sample = chosen.mapInPandas(run, "key long, grade int, features array<int>").toPandas().sort_values(["key", "grade"], ignore_index=True)
     grades = sample["grade"].to_numpy(int)
     top = int(grades.max(initial=1))
     lengths = np.array([len(x) for x in sample["features"]], int)
@@ -104,7 +105,12 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, at_least: float = 0.6)
     )
 
 
-def graded_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, grade`` of labelled documents: 0 toxic, 1 neither toxic nor good, 2 good."""
+def graded_examples(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
+    """``text, grade`` of at most ``rows`` labelled documents: 0 toxic, 1 neither toxic nor good, 2 good.
+
+    The labels are chosen first, by the hash of their doc_id, and only they are sent to where the texts are. Labels with a null are left
+    out, and each of several labels of one document gives an example.
+    """
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, 1 + F.col("quality"))
-    return docs.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")).dropna(), "doc_id")
+    chosen = labels.select("doc_id", grade.alias("grade")).dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

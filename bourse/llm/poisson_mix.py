@@ -36,12 +36,13 @@ def _cumulative(mean: Column) -> Column:
     return F.transform(chances, lambda _, k: F.aggregate(F.slice(chances, 1, k + 1), F.lit(0.0), lambda a, b: a + b))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, total: int | None = None, seed: int = 17) -> DataFrame:
-    """``docs`` repeated to the weights and shuffled; adds ``copy``, 1 for a document's first copy.
+def mix_sources(docs: DataFrame, weights: DataFrame, total: int | None = None, seed: int = 17, copy: str = "copy") -> DataFrame:
+    """``docs`` repeated to the weights and shuffled; adds a column named ``copy``, 1 for a document's first copy.
 
     ``weights(source, weight)`` need not add up to 1. ``total`` is the expected number of output rows, as many as
     in ``docs`` by default. A source without a weight, or with one that isn't positive, gives no rows; null is a source.
-    Rows come back in an order that depends only on their doc_id, text, copy and the seed.
+    Rows come back in an order that depends only on their doc_id, text, copy and the seed. Rows equal in doc_id and text draw the
+    same count. A column of ``docs`` named like ``copy`` is replaced.
     """
     counts = docs.groupBy("source").agg(F.count("*").alias("n"))
     shares = weights.filter("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
@@ -65,7 +66,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total: int | None = None, s
         docs.join(rates, docs["source"].eqNullSafe(rates["__source"]))
         .withColumn("__count", count)
         .filter("__count > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__count"))))
-        .orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy"), "doc_id", "copy")
-        .select(*[c for c in docs.columns if c != "copy"], "copy")
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("__count"))))
+        .orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "text", copy), "doc_id", copy)
+        .select(*[c for c in docs.columns if c != copy], copy)
     )

@@ -35,9 +35,9 @@ _CHUNKS = "shard int, chunk int, n_ids long, doc_ids array<long>, lengths array<
 _SEAM = re.compile(r"(?<=[A-Za-z\xdf-\xf6\xf8-\xff])(?=[!-&(-/:-@[-`{-~])|(?<=[!-&(-/:-@[-`{-~])(?=[A-Za-z\xdf-\xf6\xf8-\xff])")
 
 
-def _words(text: str | None) -> list[bytes]:
+def _words(raw: bytes | None) -> list[bytes]:
     """The runs between white space, with A-Z in lower case unless the text may hold a special token, whose case counts."""
-    raw = text.encode("utf-8", "replace") if isinstance(text, str) else b""
+    raw = raw or b""
     return raw.split() if b"<|" in raw else raw.lower().split()
 
 
@@ -89,6 +89,21 @@ class WordIds(dict):
         self.update(zip(whole, map(self._piece, whole.values())))
         self.update((word, b"".join(map(self._piece, parts))) for word, parts in mixed.items())
 
+    def encoded(self, texts: list[list[bytes]]) -> list[bytes]:
+        """The ids of each text. Those with a new word are set aside, so that all new words are encoded together."""
+        out, late = [], []
+        for text in texts:
+            try:
+                out.append(b"".join(map(self.__getitem__, text)))
+            except KeyError:
+                late.append(len(out))
+                out.append(b"")
+        if late:
+            self.learn([texts[k] for k in late])
+            for k in late:
+                out[k] = b"".join(map(self.__getitem__, texts[k]))
+        return out
+
     def _piece(self, piece: str) -> bytes:
         found = self.pieces.get(piece)
         if found is None:
@@ -143,10 +158,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
         for batch in batches:
             for k in range(0, len(batch), TOGETHER):
                 some = batch.iloc[k : k + TOGETHER]
-                texts = list(map(_words, some["text"]))
-                words.learn(texts)
-                for doc_id, raw in zip(some["doc_id"], texts):
-                    ids = b"".join(map(words.__getitem__, raw)) + end
+                for doc_id, raw in zip(some["doc_id"], words.encoded(list(map(_words, some["text"])))):
+                    ids = raw + end
                     doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
                     lengths.append(len(ids) // WIDTH)
                     held.append(ids)
@@ -160,7 +173,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
 
     places = [F.col(order), F.xxhash64("text")]
     others = [order] if order not in ("doc_id", "text") else []
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *others)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"), *others)
     rows.repartitionByRange(*places).sortWithinPartitions(*places).mapInPandas(run, _CHUNKS).write.parquet(path)
 
 
