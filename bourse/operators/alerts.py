@@ -212,8 +212,13 @@ def apply_cooldown(candidates: DataFrame, keys: list[str], cooldown: int = COOLD
     return clustered(runs, run_keys, ["_t"]).mapInPandas(scan, candidates.schema)
 
 
+def payload_document() -> Column:
+    """The JSON notification document of an alert row."""
+    return F.to_json(F.struct("symbol", "alert_type", "rule_name", "price", "indicator_value", "threshold",
+                              "alert_time", "message"))
+
+
 def outbox_payloads(alerts: DataFrame) -> DataFrame:
     """One JSON notification document per critical alert; warnings give nothing."""
-    doc = F.to_json(F.struct("symbol", "alert_type", "rule_name", "price", "indicator_value", "threshold",
-                             "alert_time", "message"))
-    return alerts.where(F.col("severity") == "CRITICAL").select("symbol", "alert_time", doc.alias("payload"))
+    return alerts.where(F.col("severity") == "CRITICAL").select(
+        "symbol", "alert_time", payload_document().alias("payload"))

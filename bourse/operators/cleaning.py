@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.functions.labels import event_label
-from bourse.functions.parsing import day_from_text, instant_from_text, number_from_text
+from bourse.functions.parsing import day_from_text, day_from_text_or_dmy, instant_from_text, number_from_text
 from bourse.functions.timeutil import timestamp_literal
 from bourse.operators.latest import latest_per_key
 
@@ -93,7 +93,7 @@ def _typed_listing(raw: DataFrame) -> DataFrame:
         "company_name",
         "sector_name",
         "company_profile",
-        F.call_function("try_to_date", F.col("listing_date"), F.lit("yyyy-MM-dd")).alias("listing_date"),
+        day_from_text_or_dmy(F.col("listing_date")).alias("listing_date"),
         F.coalesce(F.col("exchange_code"), F.lit("HOSE")).alias("exchange_code"),
         F.coalesce(F.col("listed_status"), F.lit("LISTED")).alias("listed_status"),
         "source",

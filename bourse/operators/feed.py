@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bourse.functions.numeric import round_half_away
 from bourse.functions.timeutil import local_date
 
 
@@ -35,42 +34,43 @@ def parsed(log: DataFrame) -> DataFrame:
     return df.withColumn("tag", tag)
 
 
-def _get(path: str, typ: str) -> Column:
+def json_field(path: str, typ: str) -> Column:
+    """A field of the parsed payload ``v``; null if it is absent or of another type."""
     return F.try_variant_get("v", path, typ)
 
 
 def _board_filter(df: DataFrame, board: str | None) -> DataFrame:
-    return df if board is None else df.where(_get("$.boardId", "string") == F.lit(board))
+    return df if board is None else df.where(json_field("$.boardId", "string") == F.lit(board))
 
 
-def _epoch_or_iso(path: str) -> Column:
+def instant_from_json(path: str) -> Column:
     """A time given as ISO text, epoch seconds or ``{seconds, nanos}``; anything else is null."""
     kind = F.schema_of_variant(F.variant_get("v", path, "variant"))
-    text = _get(path, "string")
+    text = json_field(path, "string")
     as_text = F.when(kind == "STRING", F.try_to_timestamp(text))
     as_number = F.when(kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"),
-                       F.timestamp_micros((_get(path, "double") * 1_000_000).cast("long")))
-    secs = _get(f"{path}.seconds", "bigint")
-    nanos = F.coalesce(_get(f"{path}.nanos", "bigint"), F.lit(0))
+                       F.timestamp_micros((json_field(path, "double") * 1_000_000).cast("long")))
+    secs = json_field(f"{path}.seconds", "bigint")
+    nanos = F.coalesce(json_field(f"{path}.nanos", "bigint"), F.lit(0))
     as_obj = F.when(kind.startswith("OBJECT") & secs.isNotNull(),
                     F.timestamp_micros(secs * 1_000_000 + F.floor(nanos / 1000).cast("long")))
     return F.coalesce(as_text, as_number, as_obj)
 
 
 def _levels(path: str) -> Column:
-    return _get(path, "array<struct<price double, qtty bigint>>")
+    return json_field(path, "array<struct<price double, qtty bigint>>")
 
 
 def quotes(p: DataFrame, board: str | None = None) -> DataFrame:
     q = _board_filter(p.where(F.col("tag") == "q"), board)
     return q.select(
         "seq", "received_at",
-        _get("$.symbol", "string").alias("symbol"),
-        _get("$.boardId", "string").alias("board_id"),
+        json_field("$.symbol", "string").alias("symbol"),
+        json_field("$.boardId", "string").alias("board_id"),
         F.transform(_levels("$.bid"), lambda x: F.struct(x["price"].alias("price"), x["qtty"].alias("quantity"))).alias("bid"),
         F.transform(_levels("$.offer"), lambda x: F.struct(x["price"].alias("price"), x["qtty"].alias("quantity"))).alias("offer"),
-        _get("$.totalBidQtty", "bigint").alias("total_bid_qty"),
-        _get("$.totalOfferQtty", "bigint").alias("total_offer_qty"),
+        json_field("$.totalBidQtty", "bigint").alias("total_bid_qty"),
+        json_field("$.totalOfferQtty", "bigint").alias("total_offer_qty"),
     )
 
 
@@ -87,128 +87,21 @@ def quote_spread(p: DataFrame, board: str | None = None) -> DataFrame:
     )
 
 
-def trades(p: DataFrame, board: str | None = None) -> DataFrame:
-    t = _board_filter(p.where(F.col("tag").isin("t", "te")), board)
-    return t.select(
-        "seq", "received_at", "tag",
-        _get("$.symbol", "string").alias("symbol"),
-        _get("$.boardId", "string").alias("board_id"),
-        _get("$.matchPrice", "double").alias("price"),
-        _get("$.matchQtty", "bigint").alias("quantity"),
-        _get("$.totalVolumeTraded", "bigint").alias("total_volume_traded"),
-        _get("$.grossTradeAmount", "double").alias("gross_trade_amount"),
-        _get("$.highestPrice", "double").alias("highest_price"),
-        _get("$.lowestPrice", "double").alias("lowest_price"),
-        _get("$.openPrice", "double").alias("open_price"),
-        _get("$.tradingSessionId", "string").alias("session_id"),
-        _get("$.side", "string").alias("side"),
-        _get("$.avgPrice", "double").alias("avg_price"),
-    )
-
-
-def candles(p: DataFrame) -> DataFrame:
-    """Candle messages; prices rounded to 2 decimals, a missing price read as 0."""
-    c = p.where(F.col("tag").isin("b", "bc"))
-    def px(name: str) -> Column:
-        return F.coalesce(round_half_away(_get(f"$.{name}", "double"), 2), F.lit(0.0)).alias(name)
-
-    return c.select(
-        "seq", "received_at",
-        _get("$.symbol", "string").alias("symbol"),
-        _get("$.resolution", "string").alias("resolution"),
-        px("open"), px("high"), px("low"), px("close"),
-        _get("$.volume", "bigint").alias("volume"),
-        F.timestamp_seconds(_get("$.time", "bigint")).alias("candle_time"),
-        _get("$.type", "string").alias("instrument_type"),
-        _get("$.lastUpdated", "bigint").alias("last_updated"),
-        (F.col("tag") == "bc").alias("is_closed"),
-    )
-
-
-def market_indices(p: DataFrame) -> DataFrame:
-    m = p.where(F.col("tag") == "mi")
-    return m.select(
-        "seq", "received_at",
-        _get("$.indexName", "string").alias("index_name"),
-        _get("$.valueIndexes", "double").alias("value"),
-        _get("$.priorValueIndexes", "double").alias("prior_value"),
-        _get("$.changedRatio", "double").alias("changed_ratio"),
-        _get("$.changedValue", "double").alias("changed_value"),
-        _get("$.totalVolumeTraded", "bigint").alias("total_volume_traded"),
-        _get("$.grossTradeAmount", "double").alias("gross_trade_amount"),
-        _get("$.fluctuationUpIssueCount", "int").alias("advancers"),
-        _get("$.fluctuationDownIssueCount", "int").alias("decliners"),
-        _get("$.fluctuationSteadinessIssueCount", "int").alias("unchanged"),
-        _get("$.tradingSessionId", "string").alias("session_id"),
-    )
-
-
 def foreign_flows(p: DataFrame, board: str | None = None) -> DataFrame:
     f = _board_filter(p.where(F.col("tag") == "f"), board)
     return f.select(
         "seq", "received_at",
-        _get("$.symbol", "string").alias("symbol"),
-        _get("$.boardId", "string").alias("board_id"),
-        F.timestamp_millis(_get("$.transactTime", "bigint")).alias("transact_time"),
-        _get("$.buyVolume", "bigint").alias("buy_volume"),
-        _get("$.sellVolume", "bigint").alias("sell_volume"),
-        _get("$.buyTradedAmount", "double").alias("buy_amount"),
-        _get("$.sellTradedAmount", "double").alias("sell_amount"),
-        _get("$.foreignerBuyPossibleQuantity", "bigint").alias("foreign_room"),
-    )
-
-
-def expected_prices(p: DataFrame, board: str | None = None) -> DataFrame:
-    e = _board_filter(p.where(F.col("tag") == "e"), board)
-    return e.select(
-        "seq", "received_at",
-        _get("$.symbol", "string").alias("symbol"),
-        _get("$.boardId", "string").alias("board_id"),
-        _get("$.expectedMatchPrice", "double").alias("expected_price"),
-        _get("$.expectedMatchQtty", "bigint").alias("expected_quantity"),
-    )
-
-
-def security_definitions(p: DataFrame, board: str | None = None) -> DataFrame:
-    s = _board_filter(p.where(F.col("tag") == "sd"), board)
-    return s.select(
-        "seq", "received_at",
-        _get("$.symbol", "string").alias("symbol"),
-        _get("$.boardId", "string").alias("board_id"),
-        _get("$.ceilingPrice", "double").alias("ceiling_price"),
-        _get("$.floorPrice", "double").alias("floor_price"),
-        _get("$.basicPrice", "double").alias("reference_price"),
-        _get("$.securityStatus", "string").alias("security_status"),
-        _epoch_or_iso("$.listingDate").alias("listing_date"),
-    )
-
-
-def orders(p: DataFrame) -> DataFrame:
-    o = p.where(F.col("tag") == "o")
-    return o.select(
-        "seq", "received_at",
-        _get("$.id", "string").alias("order_id"),
-        _get("$.side", "string").alias("side"),
-        _get("$.accountNo", "string").alias("account_no"),
-        _get("$.symbol", "string").alias("symbol"),
-        _get("$.price", "double").alias("price"),
-        _get("$.quantity", "bigint").alias("quantity"),
-        _get("$.fillQuantity", "bigint").alias("fill_quantity"),
-        _get("$.orderType", "string").alias("order_type"),
-        _get("$.orderStatus", "string").alias("order_status"),
+        json_field("$.symbol", "string").alias("symbol"),
+        json_field("$.boardId", "string").alias("board_id"),
+        F.timestamp_millis(json_field("$.transactTime", "bigint")).alias("transact_time"),
+        json_field("$.buyVolume", "bigint").alias("buy_volume"),
+        json_field("$.sellVolume", "bigint").alias("sell_volume"),
+        json_field("$.buyTradedAmount", "double").alias("buy_amount"),
+        json_field("$.sellTradedAmount", "double").alias("sell_amount"),
+        json_field("$.foreignerBuyPossibleQuantity", "bigint").alias("foreign_room"),
     )
 
 
-def control_messages(p: DataFrame) -> DataFrame:
-    c = p.where(F.col("tag") == "control")
-    return c.select("seq", "received_at", _get("$.action", "string").alias("action"), "payload")
-
-
-def rejected(p: DataFrame) -> DataFrame:
-    """Messages that are not JSON objects."""
-    return p.where(F.col("tag") == "broken").select("seq", "received_at", "payload")
-
-
 # Table each tag is decoded into.
 TAG_TABLES = {
     "q": "quotes", "t": "trades", "te": "trades", "b": "candles", "bc": "candles",
@@ -217,23 +110,6 @@ TAG_TABLES = {
 }
 
 
-def decode_tables(log: DataFrame, board: str | None = None) -> dict[str, DataFrame]:
-    """Every typed table of the log, by name."""
-    p = parsed(log)
-    return {
-        "quotes": quotes(p, board),
-        "trades": trades(p, board),
-        "candles": candles(p),
-        "market_indices": market_indices(p),
-        "foreign_flows": foreign_flows(p, board),
-        "expected_prices": expected_prices(p, board),
-        "security_definitions": security_definitions(p, board),
-        "orders": orders(p),
-        "control_messages": control_messages(p),
-        "rejected": rejected(p),
-    }
-
-
 def decoded_envelope(log: DataFrame) -> DataFrame:
     """One row per message: its tag, target table, symbol, board and main price and quantity.
 
@@ -242,18 +118,18 @@ def decoded_envelope(log: DataFrame) -> DataFrame:
     p = parsed(log)
     mapping = F.create_map(*[F.lit(x) for kv in TAG_TABLES.items() for x in kv])
     price = F.coalesce(
-        _get("$.matchPrice", "double"), _get("$.close", "double"), _get("$.valueIndexes", "double"),
-        _get("$.expectedMatchPrice", "double"), _get("$.price", "double"), _get("$.basicPrice", "double"),
+        json_field("$.matchPrice", "double"), json_field("$.close", "double"), json_field("$.valueIndexes", "double"),
+        json_field("$.expectedMatchPrice", "double"), json_field("$.price", "double"), json_field("$.basicPrice", "double"),
     )
     qty = F.coalesce(
-        _get("$.matchQtty", "bigint"), _get("$.volume", "bigint"), _get("$.expectedMatchQtty", "bigint"),
-        _get("$.quantity", "bigint"), _get("$.totalVolumeTraded", "bigint"),
+        json_field("$.matchQtty", "bigint"), json_field("$.volume", "bigint"), json_field("$.expectedMatchQtty", "bigint"),
+        json_field("$.quantity", "bigint"), json_field("$.totalVolumeTraded", "bigint"),
     )
     return p.select(
         "seq", "received_at", "tag",
         F.try_element_at(mapping, F.col("tag")).alias("table_name"),
-        F.coalesce(_get("$.symbol", "string"), _get("$.indexName", "string")).alias("symbol"),
-        _get("$.boardId", "string").alias("board_id"),
+        F.coalesce(json_field("$.symbol", "string"), json_field("$.indexName", "string")).alias("symbol"),
+        json_field("$.boardId", "string").alias("board_id"),
         price.alias("price"),
         qty.alias("quantity"),
         (F.col("tag") != "broken").alias("accepted"),

@@ -231,7 +231,7 @@ QUALIFY row_number() OVER (PARTITION BY symbol, trading_date ORDER BY ingested_a
 _LISTING = f"""
 listing AS (
   SELECT upper(trim(ticker)) AS symbol, company_name, sector_name, company_profile,
-         CAST(try_strptime(listing_date, '%Y-%m-%d') AS DATE) AS listing_date,
+         CAST(try_strptime(listing_date, ['%Y-%m-%d', '%d/%m/%Y']) AS DATE) AS listing_date,
          coalesce(exchange_code, 'HOSE') AS exchange_code, coalesce(listed_status, 'LISTED') AS listed_status,
          source, batch_id, TIMESTAMP '2026-12-31 00:00:00' AS updated_at
   FROM listing_feed

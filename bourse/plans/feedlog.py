@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourse.operators import feed
+from bourse.operators import feed, feed_tables
 from bourse.plans.context import FeedContext
+from bourse.workspace import new_run_dir
 
 
 def feed_log_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -24,3 +25,10 @@ def feed_message_counts(spark: SparkSession, root: str) -> DataFrame:
 def foreign_flow_daily(spark: SparkSession, root: str) -> DataFrame:
     """Net buying by foreign investors per stock and local day."""
     return feed.foreign_flow_daily(feed.parsed(FeedContext(spark, root).feed("feed_log")))
+
+
+def feed_table_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the socket log into a typed table for each kind of message and report what each received."""
+    path = f"{new_run_dir(spark, 'feed_table_load')}/feed"
+    feed_tables.write_feed_tables(FeedContext(spark, root).feed("feed_log"), path)
+    return feed_tables.feed_table_report(spark, path)

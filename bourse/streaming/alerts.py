@@ -6,8 +6,8 @@ the sessions still open, plus the last alert emitted before them. On each update
 is replayed over the candidates in time order and the whole emitted set of each open session is
 written again under a higher ``alert_version``, with one marker row per session so that a
 session whose alerts all disappeared is also visible. Readers take, per symbol and session,
-the rows of the highest version: the same alerts as one batch run. Alerts first emitted in an
-update are flagged ``is_new``; only those go to the notification outbox.
+the rows of the highest version: the same alerts as one batch run. Notifications come from
+``bourse.streaming.raised``, which also keeps alerts that are withdrawn later.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from bourse.operators.alerts import ALERT_COLUMNS, combined_rule, cooldown_keep, outbox_payloads
+from bourse.operators.alerts import ALERT_COLUMNS, combined_rule, cooldown_keep
 from bourse.settings import COOLDOWN_SECONDS, LOCAL_OFFSET_SECONDS
 from bourse.sources.schemas import RT_INDICATORS
 from bourse.streaming.sources import parquet_stream
@@ -48,7 +48,6 @@ STATE_SCHEMA = StructType([
     StructField("threshold", ArrayType(DoubleType())),
     StructField("deviation_pct", ArrayType(DoubleType())),
     StructField("message", ArrayType(StringType())),
-    StructField("emitted", ArrayType(LongType())),
     StructField("seed", LongType()),
     StructField("alert_version", LongType()),
 ])
@@ -66,7 +65,6 @@ EMIT_SCHEMA = StructType([
     StructField("message", StringType()),
     StructField("alert_version", LongType()),
     StructField("is_marker", BooleanType()),
-    StructField("is_new", BooleanType()),
 ])
 
 _DAY_US = 86_400_000_000
@@ -85,10 +83,9 @@ def update_symbol(key, batches, state, cooldown: int = COOLDOWN_SECONDS):
     if state.exists:
         s = state.get
         cur = {int(t): [int(vv)] + [s[i + 2][j] for i in range(8)] for j, (t, vv) in enumerate(zip(s[0], s[1]))}
-        sent = {int(t): (cur[int(t)][2], cur[int(t)][3]) for t in s[10] or []}
-        seed, alert_version = s[11], s[12]
+        seed, alert_version = s[10], s[11]
     else:
-        cur, sent, seed, alert_version = {}, {}, None, 0
+        cur, seed, alert_version = {}, None, 0
     changed = False
     # A session a day behind the watermark is closed: it leaves the state whole, so its last alert set stays as it is.
     open_from = _local_day(state.getCurrentWatermarkMs() * 1000 - _DAY_US)
@@ -114,11 +111,11 @@ def update_symbol(key, batches, state, cooldown: int = COOLDOWN_SECONDS):
     rows = [
         {"symbol": symbol, "session_date": _local_day(t), "t": t,
          **{f: cur[t][2 + i] for i, f in enumerate(_FIELDS)},
-         "alert_version": alert_version, "is_marker": False, "is_new": sent.get(t) != (cur[t][2], cur[t][3])}
+         "alert_version": alert_version, "is_marker": False}
         for t in emitted
     ]
     rows += [{"symbol": symbol, "session_date": d, "t": None, **{f: None for f in _FIELDS},
-              "alert_version": alert_version, "is_marker": True, "is_new": False} for d in sessions]
+              "alert_version": alert_version, "is_marker": True} for d in sessions]
     # The last alert of a closed session seeds the next one's cooldown.
     old_emitted = [t for t in emitted if _local_day(t) < open_from]
     if old_emitted:
@@ -129,7 +126,6 @@ def update_symbol(key, batches, state, cooldown: int = COOLDOWN_SECONDS):
         [cur[t][0] for t in kept_times],
         [cur[t][1] for t in kept_times],
         *[[cur[t][2 + i] for t in kept_times] for i in range(len(_FIELDS))],
-        [t for t in emitted if _local_day(t) >= open_from],
         seed,
         alert_version,
     ))
@@ -161,9 +157,9 @@ def final_alerts(versioned: DataFrame) -> DataFrame:
     ).select(*ALERT_COLUMNS)
 
 
-def start_alert_stream(spark: SparkSession, indicators_path: str, alerts_path: str, outbox_path: str,
-                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Stream the indicator table into the versioned alert table and the notification outbox.
+def start_alert_stream(spark: SparkSession, indicators_path: str, alerts_path: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Stream the indicator table into the versioned alert table.
 
     Each micro-batch is written under its own batch folder with overwrite, so a replayed batch
     after a restart replaces its earlier attempt instead of duplicating it.
@@ -172,14 +168,7 @@ def start_alert_stream(spark: SparkSession, indicators_path: str, alerts_path: s
     rows = alert_stream(parquet_stream(spark, indicators_path, ind_schema))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         batch.write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
-        new_rows = batch.where(F.col("is_new") & ~F.col("is_marker")).select(
-            F.timestamp_micros("t").alias("alert_time"), "symbol", F.lit("COMBINED").alias("rule_name"),
-            *_FIELDS,
-        )
-        outbox_payloads(new_rows).write.mode("overwrite").parquet(f"{outbox_path}/batch={batch_id}")
-        batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -3,8 +3,7 @@
 State is kept per session (symbol and local day): the current version of each of its candles
 (at most one per minute). When messages arrive, newer versions replace older ones, and every
 candle from the earliest changed one onward is recomputed and emitted again with a higher
-``version``; re-emitted neighbours carry ``is_recomputed`` so that alert rules look only at
-arriving candles. Readers take the highest version of each candle, which equals one batch run
+``version``; re-emitted neighbours carry ``is_recomputed``. Readers take the highest version of each candle, which equals one batch run
 over all messages. Sessions expire one day after they end, by event time.
 """
 
@@ -12,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +29,11 @@ from pyspark.sql.types import (
 
 from bourse.functions.numeric import round_half_away
 from bourse.functions.timeutil import local_date
-from bourse.operators.intraday import INDICATOR_COLUMNS, buffered_wilder_rsi, candle_log, exact_ratio_hundredths
+from bourse.operators.intraday import INDICATOR_COLUMNS, candle_log
 from bourse.operators.latest import latest_per_key
-from bourse.settings import (
-    LOCAL_OFFSET_SECONDS,
-    SESSION_END_SECONDS,
-    SESSION_START_SECONDS,
-    VOLUME_LOOKBACK,
-)
+from bourse.settings import LOCAL_OFFSET_SECONDS
 from bourse.sources.feeds import CANDLE_FEED
+from bourse.streaming.session_series import SessionSeries
 from bourse.streaming.sources import parquet_stream
 
 _DAY_MS = 86_400_000
@@ -74,88 +68,58 @@ EMIT_SCHEMA = StructType([
 ])
 
 
-def session_values(t, h, lo, c, v, lookback: int = VOLUME_LOOKBACK):
-    """VWAP, sigma, raw RSI and the (already rounded) volume ratio of a session's candles.
-
-    The arithmetic follows the batch operators step for step (sequential running sums, the same
-    RSI recurrence, integer volume sums), so stream and batch give identical values.
-    """
-    n = len(t)
-    sod = ((np.asarray(t, dtype=np.int64) // 1_000_000) + LOCAL_OFFSET_SECONDS) % 86400
-    inside = (sod >= SESSION_START_SECONDS) & (sod <= SESSION_END_SECONDS)
-    vwap = [None] * n
-    sigma = [None] * n
-    sv = spv = sppv = None
-    for i in range(n):
-        if inside[i]:
-            p = (h[i] + lo[i] + c[i]) / 3.0
-            vi = float(v[i])
-            sv = vi if sv is None else sv + vi
-            spv = p * vi if spv is None else spv + p * vi
-            sppv = p * p * vi if sppv is None else sppv + p * p * vi
-        if sv is not None and sv > 0:
-            w = spv / sv
-            vwap[i] = w
-            sigma[i] = float(np.sqrt(max(sppv / sv - w * w, 0.0)))
-    rsi = buffered_wilder_rsi(list(c))
-    ratio = [None] * n
-    for i in range(lookback, n):
-        total = sum(int(x) for x in v[i - lookback:i])
-        if total > 0:
-            ratio[i] = exact_ratio_hundredths(int(v[i]), total, lookback)
-    return vwap, sigma, [None if x != x else x for x in rsi], ratio
-
-
 def _session_end_ms(session_date: dt.date) -> int:
     midnight = dt.datetime.combine(session_date + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
     return int(midnight.timestamp() * 1000) - LOCAL_OFFSET_SECONDS * 1000
 
 
+def _rank(candle: tuple) -> tuple:
+    """What decides between two versions of a candle."""
+    o, h, lo, c, v, received, updated = candle
+    return received, updated, c, v, o, h, lo
+
+
 def update_session(key, batches, state):
     """Merge arriving versions into the session's state and emit the changed candles onward."""
     symbol, session_date = key
     if state.hasTimedOut:
         state.remove()
         return
+    series, version = SessionSeries(), 0
     if state.exists:
         t, o, h, lo, c, v, r, u, version = state.get
-        cur = {int(ti): (oi, hi, li, ci, int(vi), int(ri), int(ui))
-               for ti, oi, hi, li, ci, vi, ri, ui in zip(t, o, h, lo, c, v, r, u)}
-    else:
-        cur, version = {}, 0
+        series.times = [int(x) for x in t]
+        series.candles = [(*x[:4], int(x[4]), int(x[5]), int(x[6])) for x in zip(o, h, lo, c, v, r, u)]
+        series.refresh()
     arrived = set()
-    changed_from = None
+    start = None
     for pdf in batches:
         for row in pdf.itertuples(index=False):
             ti = int(row.t)
             new = (float(row.open), float(row.high), float(row.low), float(row.close), int(row.volume),
                    int(row.r), int(row.last_updated))
-            old = cur.get(ti)
+            old = series.find(ti)
             # Latest arrival wins; ties go to the vendor stamp, then close, then volume.
-            if old is None or (new[5], new[6], new[3], new[4], new[0], new[1], new[2]) > (
-                old[5], old[6], old[3], old[4], old[0], old[1], old[2]
-            ):
-                cur[ti] = new
+            if old is None or _rank(new) > _rank(old):
                 arrived.add(ti)
-                changed_from = ti if changed_from is None else min(changed_from, ti)
-    if changed_from is None:
+                start = min(series.put(ti, new), len(series.times) if start is None else start)
+    if start is None:
         return
-    times = sorted(cur)
-    cols = list(zip(*[cur[ti] for ti in times]))
-    o, h, lo, c, v, r, u = (list(x) for x in cols)
-    vwap, sigma, rsi, ratio = session_values(times, h, lo, c, v)
+    series.refresh(start)
+    times = series.times
+    o, h, lo, c, v, r, u = (list(x) for x in zip(*series.candles))
+    vwap, sigma, rsi, ratio = (list(x) for x in zip(*series.values[start:]))
     version += 1
-    start = times.index(changed_from)
     out = pd.DataFrame({
         "symbol": symbol,
         "session_date": session_date,
         "t": times[start:],
         "open": o[start:], "high": h[start:], "low": lo[start:], "close": c[start:],
         "volume": v[start:],
-        "vwap": pd.Series(vwap[start:], dtype="object"),
-        "sigma": pd.Series(sigma[start:], dtype="object"),
-        "rsi_raw": pd.Series(rsi[start:], dtype="object"),
-        "ratio_raw": pd.Series(ratio[start:], dtype="object"),
+        "vwap": pd.Series(vwap, dtype="object"),
+        "sigma": pd.Series(sigma, dtype="object"),
+        "rsi_raw": pd.Series(rsi, dtype="object"),
+        "ratio_raw": pd.Series(ratio, dtype="object"),
         "version": version,
         "is_recomputed": [ti not in arrived for ti in times[start:]],
     })

@@ -28,16 +28,6 @@ class IngestCounts:
     dropped: int = 0
 
 
-def candle_messages(candles: DataFrame) -> DataFrame:
-    """Accepted candles encoded as JSON messages, as a producer would publish them."""
-    body = F.to_json(F.struct(
-        F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("received_at"),
-        "symbol", "resolution", "open", "high", "low", "close", "volume",
-        F.col("bar_type").alias("type"), "time", F.col("last_updated").alias("lastUpdated"),
-    ))
-    return candles.where(valid_candle()).select(F.col("symbol").alias("key"), body.alias("value"))
-
-
 def start_candle_ingest(spark: SparkSession, source: str, log_path: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the ingest stream from the candle files at ``source`` into the log at ``log_path``."""
@@ -62,12 +52,13 @@ def start_candle_ingest(spark: SparkSession, source: str, log_path: str, checkpo
 
 
 class IngestCounter(StreamingQueryListener):
-    """Observed counts of every micro-batch of the ingest queries that start while it is registered.
+    """Observed counts of every micro-batch of the queries that start while it is registered.
 
     A query itself remembers only its latest progress reports, so longer runs have to be counted as they go.
     """
 
-    def __init__(self):
+    def __init__(self, metric: str = "candle_ingest"):
+        self.metric = metric
         self.batches: dict[str, dict[int, IngestCounts]] = {}
         self._ended: set[str] = set()
         self._change = threading.Condition()
@@ -79,7 +70,7 @@ class IngestCounter(StreamingQueryListener):
         pass
 
     def onQueryProgress(self, event) -> None:
-        m = event.progress.observedMetrics.get("candle_ingest")
+        m = event.progress.observedMetrics.get(self.metric)
         if m is not None:
             run = self.batches.setdefault(str(event.progress.runId), {})
             run[event.progress.batchId] = IngestCounts(int(m["received"]), int(m["accepted"]), int(m["dropped"]))

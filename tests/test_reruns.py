@@ -110,12 +110,3 @@ def test_closed_sessions_keep_their_alerts():
                     final[session] = int((~rows["is_marker"].astype(bool)).sum())
             state.watermark = (now - 3600) * 1000
     assert list(final.values()) == [9] * 5
-
-
-def test_alert_that_becomes_critical_is_new_again():
-    state = _State()
-    new = [
-        [r.severity for out in update_symbol(("S",), iter([_candidates([7_200_000_000], s, v)]), state) for r in out.itertuples() if r.is_new]
-        for v, s in enumerate(("WARNING", "WARNING", "CRITICAL"), 1)
-    ]
-    assert new == [["WARNING"], [], ["CRITICAL"]]
