@@ -22,6 +22,7 @@ from bourse.operators.facts import (
     passing_bars,
 )
 from bourse.settings import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
+from bourse.sources import tables as tb
 from bourse.sources.feeds import read_feed
 
 
@@ -29,11 +30,14 @@ class FeedContext:
     """Derived tables over the feeds under ``root``; each is built at most once per context.
 
     All are lazy DataFrames except where a property says it returns a Python value (a scalar
-    from a one-row aggregate, used as a literal parameter).
+    from a one-row aggregate, used as a literal parameter). With ``lake``, the root of a loaded lake, the
+    daily facts are read from its gold tables where they exist, instead of being computed from the feeds.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                 calendar_start: dt.date = CALENDAR_START, calendar_end: dt.date = CALENDAR_END):
+                 calendar_start: dt.date = CALENDAR_START, calendar_end: dt.date = CALENDAR_END,
+                 lake: str | None = None):
+        self.lake = lake
         self.spark = spark
         self.root = root
         self.as_of = as_of
@@ -43,6 +47,11 @@ class FeedContext:
     def feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.root, name)
 
+    def gold(self, table: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame | None:
+        """A loaded daily fact between two dates, or None if there is none."""
+        path = f"{(self.lake or '').rstrip('/')}/lake/{table}"
+        return tb.scan_days(self.spark, path, first, last) if self.lake and tb.is_table(self.spark, path) else None
+
     # ---- daily model ----
     @cached_property
     def silver_bars(self) -> DataFrame:
@@ -78,20 +87,28 @@ class FeedContext:
 
     @cached_property
     def market_fact(self) -> DataFrame:
+        if (stored := self.gold("fact_daily_market")) is not None:
+            return stored
         return daily_market_fact(self.passing_market, self.dim_symbol, self.dim_date, self.as_of)
 
     @cached_property
     def index_fact(self) -> DataFrame:
+        if (stored := self.gold("fact_index_daily")) is not None:
+            return stored
         return daily_index_fact(self.passing_index, self.dim_date, self.as_of)
 
     @cached_property
     def market_prices(self) -> DataFrame:
         """The market fact without its indicators, for reports on prices and volumes."""
+        if (stored := self.gold("fact_daily_market")) is not None:
+            return stored
         return daily_prices(self.passing_market, self.dim_symbol, self.dim_date)
 
     @cached_property
     def index_prices(self) -> DataFrame:
         """The index fact without its indicators."""
+        if (stored := self.gold("fact_index_daily")) is not None:
+            return stored
         return daily_prices(self.passing_index, None, self.dim_date, entity="index_code")
 
     @cached_property

@@ -216,7 +216,7 @@ def publish_serving(spark: SparkSession, root: str, store: str, day: dt.date | N
     counts = []
     for name, (df, schema, order) in whole.items():
         path = f"{store}/{name}"
-        tb.overwrite_via_scratch(spark, tb.conform(df, schema).sortWithinPartitions(*order), path, schema)
+        tb.overwrite_via_scratch(spark, tb.conform(df, schema), path, schema, sort_by=order)
         counts.append((name, spark.read.parquet(path).count()))
     daily_facts = {
         "fact_daily_market": (ctx.market_fact, schemas.FACT_DAILY_MARKET, ["symbol_key", "trading_date"]),
@@ -228,11 +228,10 @@ def publish_serving(spark: SparkSession, root: str, store: str, day: dt.date | N
         rows = tb.conform(df, schema)
         if day is not None:
             rows = rows.where(F.col("trading_date") == F.lit(day)).withColumn("month", month)
-            tb.replace_where(spark, path, rows.sortWithinPartitions(*order), "month", [day.year * 100 + day.month],
+            tb.replace_where(spark, path, rows, "month", [day.year * 100 + day.month],
                              F.col("trading_date") == F.lit(day))
         else:
-            tb.overwrite_via_scratch(spark, rows.withColumn("month", month).sortWithinPartitions(*order), path,
-                                     None, ["month"])
+            tb.overwrite_via_scratch(spark, rows.withColumn("month", month), path, None, ["month"], order)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

@@ -134,7 +134,10 @@ def session_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_archive_job(spark: SparkSession, ctx: FeedContext, run: str, day: dt.date,
                       alerts: DataFrame | None = None) -> tuple[DataFrame, dict[str, int]]:
-    """Archive local day ``day``'s raw candles, indicators and alerts; returns rows and a manifest."""
+    """Archive local day ``day``'s raw candles, indicators and alerts; returns the candles and the manifest.
+
+    The manifest, one row count per table, is stored beside the archive under ``manifest/date=D``.
+    """
     candles = ctx.day_candles(day).select(
         "symbol", F.timestamp_seconds("time").alias("candle_time"), "open", "high", "low", "close", "volume"
     )
@@ -142,6 +145,8 @@ def daily_archive_job(spark: SparkSession, ctx: FeedContext, run: str, day: dt.d
     manifest["indicators"] = tb.write_archive(ctx.day_indicators(day), run, "indicators", day, ["symbol", "candle_time"])
     al_rows = ctx.day_alerts(day) if alerts is None else alerts.where(local_date(F.col("alert_time")) == F.lit(day))
     manifest["alerts"] = tb.write_archive(al_rows, run, "alerts", day, ["symbol", "alert_time"])
+    counts = spark.createDataFrame(list(manifest.items()), "table_name string, row_count long")
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{run}/archive/manifest/date={day}")
     path = f"{run}/archive/candles"
     if manifest["candles"]:
         out = spark.read.parquet(path).where(F.col("date") == str(day)).drop("date")
@@ -182,10 +187,6 @@ def latency_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return lt.latency_quantiles_approx(FeedContext(spark, root).candle_feed)
 
 
-def latency_per_minute(spark: SparkSession, root: str) -> DataFrame:
-    return lt.latency_per_minute(FeedContext(spark, root).candle_feed)
-
-
 def latency_histogram(spark: SparkSession, root: str) -> DataFrame:
     return lt.latency_histogram(FeedContext(spark, root).candle_feed)
 

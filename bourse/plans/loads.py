@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bourse.functions.parsing import day_from_text
 from bourse.operators import cleaning
 from bourse.operators import quality as q
 from bourse.operators.calendar import build_dim_date
@@ -71,11 +72,16 @@ def build_calendar(spark: SparkSession, feed_root: str, lake_root: str,
     return dim, report
 
 
-def _stage(spark: SparkSession, raw: DataFrame, lake_root: str, domain: str, schema) -> DataFrame:
+def _stage(spark: SparkSession, raw: DataFrame, lake_root: str, domain: str, schema, whole: bool = True) -> DataFrame:
+    """Stage ``raw`` and read it back, or with ``whole`` everything that is staged."""
     tb.write_staging(raw, lake_root, domain)
+    staged = tb.read_staging(spark, lake_root, domain, schema)
+    if not whole:
+        landings = raw.select("processing_date", "batch_id").distinct()
+        staged = staged.join(landings, ["processing_date", "batch_id"], "left_semi").select(*staged.columns)
     # The landing is read by several steps; one reliable checkpoint keeps them from listing and
     # opening every staged file again.
-    return tb.read_staging(spark, lake_root, domain, schema).checkpoint()
+    return staged.checkpoint()
 
 
 def quarantine_bronze_batches(bronze: DataFrame, checks, lake_root: str, domain: str) -> dict[str, str]:
@@ -102,13 +108,20 @@ def load_daily_bars(
 ) -> tuple[DataFrame, LoadReport]:
     """Load staged daily bars (``kind`` ``stock`` or ``index``) into the daily fact.
 
-    Failing day batches are quarantined whole and left out of the history. With ``day``, only
-    that day's fact rows are replaced in their month partition; indicators still use all history.
+    Failing day batches are quarantined whole and left out of the history. With ``day``, only the
+    landings that hold bars of that day are staged, and only that day is replaced in silver and gold; its
+    indicators use the history in silver. The first load of a lake always takes in all history.
     Returns the fact rows of this run (all, or those of ``day``) read back from the lake.
     """
     report = LoadReport()
     feed, domain, key = ("bar_feed", "ohlcv", "symbol") if kind == "stock" else ("index_feed", "index", "index_code")
-    staged = _stage(spark, read_feed(spark, feed_root, feed), lake_root, domain, BAR_FEED)
+    silver_path = _lake(lake_root, f"silver_{domain}")
+    only_day = day is not None and tb.is_table(spark, silver_path)
+    raw = read_feed(spark, feed_root, feed)
+    of_day = day_from_text(F.col("time")) == F.lit(day)
+    if only_day:
+        raw = raw.join(raw.where(of_day).select("processing_date", "batch_id").distinct(), ["processing_date", "batch_id"], "left_semi").select(*raw.columns)
+    staged = _stage(spark, raw, lake_root, domain, BAR_FEED, whole=not only_day)
 
     bronze = cleaning.bronze_bars(staged, as_of)
     checks, req = q.bronze_bar_checks()
@@ -124,10 +137,12 @@ def load_daily_bars(
         tb.replace_where(spark, bronze_path, bronze_out, "month", months, F.col("time") == F.lit(day))
     report.paths["bronze"] = bronze_path
 
-    silver = cleaning.silver_bars(staged, as_of, symbol_name=key)
-    silver_path = _lake(lake_root, f"silver_{domain}")
-    tb.write_table(silver, silver_path, None, "overwrite")
-    silver = spark.read.parquet(silver_path)
+    silver = cleaning.silver_bars(staged, as_of, day if only_day else None, key).withColumn("month", _month())
+    if only_day:
+        tb.replace_where(spark, silver_path, silver, "month", [day.year * 100 + day.month], F.col("trading_date") == F.lit(day))
+    else:
+        tb.write_table(silver, silver_path, None, "overwrite", ["month"])
+    silver = tb.scan_days(spark, silver_path)
     checks, req = q.silver_bar_checks(key=key)
     report.quality["silver"] = q.validate(silver, checks, f"silver_{domain}", req)
     report.paths["silver"] = silver_path

@@ -117,12 +117,17 @@ def trailing_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_history(spark: SparkSession, root: str, entity: str | None = None, first: dt.date | None = None,
-                  last: dt.date | None = None) -> DataFrame:
+                  last: dt.date | None = None, lake: str | None = None) -> DataFrame:
     """Daily prices and indicators of all stocks and indices, or of one, between two dates (both inclusive).
 
-    One entity's history is cut out before its indicators are computed, a date range only afterwards.
+    With ``lake``, the root of a loaded lake, only the months of its facts that the dates touch are read. Otherwise one entity's
+    history is cut out of the feeds before its indicators are computed, a date range only afterwards.
     """
-    ctx = FeedContext(spark, root)
+    ctx = FeedContext(spark, root, lake=lake)
+    facts = ctx.gold("fact_daily_market", first, last), ctx.gold("fact_index_daily", first, last)
+    if all(x is not None for x in facts):
+        rows = rp.price_history(facts[0], ctx.dim_symbol, facts[1], first, last)
+        return rows if entity is None else rows.where(F.col("entity") == entity)
     stocks, indices = ctx.passing_market, ctx.passing_index
     if entity is not None:
         stocks, indices = stocks.where(F.col("symbol") == entity), indices.where(F.col("index_code") == entity)

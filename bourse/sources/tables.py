@@ -4,14 +4,16 @@ Replacing one day inside a month partition cannot use dynamic overwrite directly
 the month's other days), and Spark cannot overwrite a folder it is reading. So the touched
 partitions' surviving and new rows are first written to a scratch folder made by this run
 inside the table folder (an underscore-prefixed name, which table readers skip), then that copy
-overwrites exactly those partitions, and the scratch folder is removed. Plain Parquet gives no
-atomic commit and assumes one writer per table.
+overwrites exactly those partitions, and the scratch folder is removed. If that last write fails, the
+copy stays and the error names it. Plain Parquet gives no atomic commit and assumes one writer per table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +42,47 @@ def sibling_scratch(path: str) -> str:
     return f"{path.rstrip('/')}.__scratch-{uuid.uuid4().hex}"
 
 
+class InterruptedOverwrite(RuntimeError):
+    """A table could not be replaced. ``copy`` is the folder that holds its new rows, complete."""
+
+    def __init__(self, path: str, copy: str):
+        super().__init__(f"replacing {path} failed; a complete copy of its new rows is at {copy}")
+        self.copy = copy
+
+
+@contextmanager
+def _scratch_copy(spark: SparkSession, path: str, scratch: str) -> Iterator[Callable[[], AbstractContextManager[None]]]:
+    """Removes ``scratch`` at the end, unless replacing ``path`` from it, inside the given context, fails."""
+    failed = False
+
+    @contextmanager
+    def replacing() -> Iterator[None]:
+        nonlocal failed
+        try:
+            yield
+        except Exception as error:
+            failed = True
+            raise InterruptedOverwrite(path, scratch) from error
+
+    try:
+        yield replacing
+    finally:
+        if not failed:
+            _remove_own_scratch(spark, scratch)
+
+
 def overwrite_via_scratch(spark: SparkSession, df: DataFrame, path: str, schema: StructType | None = None,
-                          partition_by: Sequence[str] = ()) -> None:
-    """Overwrite ``path`` with ``df`` even when ``df`` reads ``path``: materialise, then replace."""
+                          partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+    """Overwrite ``path`` with ``df`` even when ``df`` reads ``path``: materialise, then replace.
+
+    A failure while ``df`` is computed leaves the table as it was.
+    """
     scratch = sibling_scratch(path)
-    try:
+    with _scratch_copy(spark, path, scratch) as replacing:
         write_table(df, scratch, schema, "overwrite", partition_by)
         staged = spark.read.schema(df.schema).parquet(scratch).select(*df.columns)
-        write_table(staged, path, schema, "overwrite", partition_by)
-    finally:
-        _remove_own_scratch(spark, scratch)
+        with replacing():
+            write_table(staged, path, schema, "overwrite", partition_by, sort_by=sort_by)
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
@@ -126,11 +159,11 @@ def check_required(df: DataFrame, schema: StructType) -> None:
 
 
 def write_table(df: DataFrame, path: str, schema: StructType | None = None, mode: str = "append",
-                partition_by: Sequence[str] = (), only_partitions: bool = False) -> None:
+                partition_by: Sequence[str] = (), only_partitions: bool = False, sort_by: Sequence[str] = ()) -> None:
     """Write a table, cast to its declared schema; ``append`` or ``overwrite`` only.
 
     An overwrite replaces the whole table, whatever the session's overwrite mode, or with ``only_partitions`` just the
-    partitions that ``df`` has rows in.
+    partitions that ``df`` has rows in. Files are sorted by ``sort_by``, so that reads of a few keys skip most row groups.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"unsupported write mode {mode!r}")
@@ -142,6 +175,8 @@ def write_table(df: DataFrame, path: str, schema: StructType | None = None, mode
         # Without clustering, every task writes one file per partition value it holds; the
         # rebalance gives each value few files and splits an oversized value across tasks.
         out = out.hint("rebalance", *partition_by)
+    if sort_by:
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     w = out.write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_partitions else "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -162,7 +197,7 @@ def replace_where(spark: SparkSession, path: str, new_rows: DataFrame, partition
     touched = F.col(partition_col).isin(list(partitions))
     merged = existing.where(touched & ~F.coalesce(drop, F.lit(False))).unionByName(new_rows.select(*existing.columns))
     scratch = f"{path.rstrip('/')}/_scratch-{uuid.uuid4().hex}"
-    try:
+    with _scratch_copy(spark, path, scratch) as replacing:
         write_table(merged, scratch, schema, "overwrite", [partition_col])
         staged = spark.read.schema(merged.schema).parquet(scratch).select(*existing.columns)
         held = [r[0] for r in staged.select(partition_col).distinct().collect()]
@@ -171,9 +206,21 @@ def replace_where(spark: SparkSession, path: str, new_rows: DataFrame, partition
             # Overwriting by partition leaves a partition without new rows as it was.
             overwrite_via_scratch(spark, existing.where(~touched).unionByName(staged), path, None, [partition_col])
         else:
-            write_table(staged, path, None, "overwrite", [partition_col], only_partitions=True)
-    finally:
-        _remove_own_scratch(spark, scratch)
+            with replacing():
+                write_table(staged, path, None, "overwrite", [partition_col], only_partitions=True)
+
+
+def scan_days(spark: SparkSession, path: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Rows of a table partitioned by ``month`` (yyyymm) whose ``trading_date`` lies between two dates, both inclusive.
+
+    The range is also put on the partition column, so months outside it aren't listed or opened.
+    """
+    rows = spark.read.parquet(path)
+    if first is not None:
+        rows = rows.where((F.col("month") >= first.year * 100 + first.month) & (F.col("trading_date") >= F.lit(first)))
+    if last is not None:
+        rows = rows.where((F.col("month") <= last.year * 100 + last.month) & (F.col("trading_date") <= F.lit(last)))
+    return rows.drop("month")
 
 
 def rewrite_table(spark: SparkSession, path: str, keep: Column, partition_by: Sequence[str] = ()) -> None:
@@ -189,7 +236,8 @@ def rewrite_table(spark: SparkSession, path: str, keep: Column, partition_by: Se
 def quarantine(rows: DataFrame, records: DataFrame, root: str, domain: str, day_col: str) -> str:
     """Save failing batches whole under ``quarantine/<domain>``, with one JSON record per batch.
 
-    ``records`` holds ``day_col``, ``batch_ids`` and ``errors``; the data is partitioned by day.
+    ``records`` holds ``day_col``, ``batch_ids`` and ``errors``; data and records are partitioned by day, and a day that is
+    quarantined again replaces its own.
     """
     base = f"{root.rstrip('/')}/quarantine/{domain}"
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(f"{base}/data")
@@ -198,20 +246,22 @@ def quarantine(rows: DataFrame, records: DataFrame, root: str, domain: str, day_
         F.col(day_col).cast("string").alias("processing_date"),
         "batch_ids", "errors", "row_count",
         F.concat(F.lit(f"{base}/data/{day_col}="), F.col(day_col).cast("string")).alias("uri"),
-    ).write.mode("append").json(f"{base}/records")
+    ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("processing_date").json(f"{base}/records")
     return base
 
 
 def write_archive(df: DataFrame, root: str, table: str, day, sort_by: Sequence[str]) -> int:
     """Write one day of ``table`` to ``archive/<table>/date=D`` sorted by ``sort_by``; rerun replaces D.
 
-    Returns the row count; an empty table writes nothing and reports 0.
+    Returns the row count. Without rows nothing is written, but what an earlier run left for the day is emptied.
     """
-    n = df.count()
+    n, path = df.count(), f"{root.rstrip('/')}/archive/{table}"
     if n == 0:
+        if path_exists(df.sparkSession, f"{path}/date={day}"):
+            df.limit(0).write.mode("overwrite").parquet(f"{path}/date={day}")
         return 0
     (df.withColumn("date", F.lit(str(day))).orderBy(*sort_by)
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(f"{root.rstrip('/')}/archive/{table}"))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
     return n
 
 
