@@ -9,6 +9,7 @@ which documents a chunk holds, how long each is, and where the chunk stands.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import zlib
@@ -155,6 +156,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
                 {"shard": [shard], "chunk": [chunk], "n_ids": [len(ids)], "doc_ids": [list(doc_ids)], "lengths": [list(lengths)], "planes": [planes(ids)]}
             )
 
+        gc.disable()  # nothing here is in a cycle, and the collector would walk through millions of words
         for batch in batches:
             for k in range(0, len(batch), TOGETHER):
                 some = batch.iloc[k : k + TOGETHER]
@@ -170,6 +172,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
                         doc_ids, lengths, held = [], [], []
         if doc_ids:
             yield closed()
+        gc.enable()
 
     places = [F.col(order), F.xxhash64("text")]
     others = [order] if order not in ("doc_id", "text") else []
