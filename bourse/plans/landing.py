@@ -22,7 +22,7 @@ def land_bars(spark: SparkSession, responses: Sequence[tuple[DataFrame, Column |
     schema = vendor.landing_schema(vendor.BARS, f"{vendor.LINEAGE}, processing_date date")
     batches = [
         vendor.normalized(
-            response, vendor.BARS, None if symbol is None else symbol, source=F.col("source"), batch_id=F.col("batch_id"),
+            response, vendor.BARS, symbol, source=F.col("source"), batch_id=F.col("batch_id"),
             ingested_at=vendor.stamp(loaded_at), processing_date=day_from_text(F.col("processing_date").cast("string")),
         )
         for response, symbol in responses
