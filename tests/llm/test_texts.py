@@ -176,6 +176,19 @@ def test_two_templates_on_one_host(spark):
     assert got == {k: "Teaser The whole story" if k == 9 else "Usual text" for k in range(10)}
 
 
+def test_link_columns_go_by_the_votes_of_a_host(spark):
+    story = "<div class=story><p>" + "Running text of the story. " * 9 + "</p><section class='share-price'>Up 3 points</section><ul><li>One<li>Two<li>Three</ul></div>"
+    full = "<div class='col-r'><p>Deals</p><a href=1>Toaster</a> <a href=2>Kettle</a> <a href=3>Blender</a></div>"
+    short = "<div class='col-r'><p>No deals today</p></div>"
+    pages = [f"<body><div class=top><h1>Title</h1></div>{story}{short if k == 4 else full}</body>" for k in range(5)]
+    pages.append("<body><article><header><h1>Own title</h1></header><p>Text</p></article></body>")
+    pages.append("<body><div class=index><a href=1>Only</a> <a href=2>some</a> <a href=3>links</a></div></body>")
+    rows = [(k, f"http://a.example/{k}", page) for k, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = "Title " + "Running text of the story. " * 9 + "Up 3 points One Two Three"
+    assert got == {k: want for k in range(5)} | {5: "Own title Text", 6: "Only some links"}
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     known = learn_languages(docs.filter(~is_held_out(F.col("doc_id"))))
