@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.labels import BUY, NEUTRAL, SELL
@@ -356,21 +356,26 @@ def trailing_range(stock_fact: DataFrame, days: int) -> DataFrame:
     )
 
 
-def daily_signals(stock_fact: DataFrame) -> DataFrame:
-    """Buy / sell / neutral from close against SMA20 and EMA20, RSI levels and the MACD sign."""
-    c = F.col("close_price")
+def signal_columns(close: Column) -> list[Column]:
+    """Buy / sell / neutral from ``close`` against SMA20 and EMA20, RSI levels and the MACD sign."""
 
-    def vs(avg: str) -> F.Column:
-        return F.when(F.col(avg).isNull(), NEUTRAL).when(c > F.col(avg), BUY).otherwise(SELL)
+    def vs(avg: str) -> Column:
+        return F.when(F.col(avg).isNull(), NEUTRAL).when(close > F.col(avg), BUY).otherwise(SELL)
 
     rsi = F.col("rsi14")
-    return stock_fact.select(
-        "symbol_key", "date_key",
+    return [
         vs("sma20").alias("sma_signal"),
         vs("ema20").alias("ema_signal"),
         F.when(rsi >= 70, SELL).when(rsi <= 30, BUY).otherwise(NEUTRAL).alias("rsi_signal"),
         F.when(F.col("macd").isNull(), NEUTRAL).when(F.col("macd") > 0, BUY).otherwise(SELL).alias("macd_signal"),
-        F.when(F.col("ema20").isNotNull(), c >= F.col("ema20")).alias("above_ema20"),
+    ]
+
+
+def daily_signals(stock_fact: DataFrame) -> DataFrame:
+    """The four signals of every stock and day, and whether its close is at or above EMA20."""
+    c = F.col("close_price")
+    return stock_fact.select(
+        "symbol_key", "date_key", *signal_columns(c), F.when(F.col("ema20").isNotNull(), c >= F.col("ema20")).alias("above_ema20")
     )
 
 

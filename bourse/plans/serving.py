@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.operators import reports as rp
+from bourse.operators import returns as rt
 from bourse.operators.calendar import calendar_year_stats as _year_stats
 from bourse.operators.calendar import day_range, holiday_calendar as _holidays, trading_day_flags
-from bourse.operators.facts import daily_index_fact, daily_market_fact
+from bourse.operators.cleaning import silver_bars
+from bourse.operators.facts import FACT_MEASURES, daily_index_fact, daily_market_fact, day_batch_errors, passing_bars
 from bourse.plans.context import FeedContext
 from bourse.settings import BENCHMARK_INDEX
 
 # Probe range of the trading-day lookup: a month past each end of the default calendar.
 TRADING_DAY_PROBES = (dt.date(2015, 12, 1), dt.date(2028, 1, 31))
 TRAILING_DAYS = 90
+# Newest landings whose effect the change report shows by default.
+NEW_LANDINGS = 30
 
 
 def market_turnover(spark: SparkSession, root: str) -> DataFrame:
@@ -169,3 +173,38 @@ def market_overview(spark: SparkSession, root: str) -> DataFrame:
         .select("symbol", "trading_date", "close_price", "pct_change", "stock_return", "benchmark_return",
                 "relative", "correlation", "benchmark_level", "benchmark_pct_change", "turnover", "avg_turnover_20d")
     )
+
+
+def market_breadth(spark: SparkSession, root: str) -> DataFrame:
+    return rt.market_breadth(FeedContext(spark, root).market_prices)
+
+
+def event_impact(spark: SparkSession, root: str, benchmark: str = BENCHMARK_INDEX) -> DataFrame:
+    ctx = FeedContext(spark, root)
+    return rt.event_impact(ctx.event_fact, ctx.market_prices, ctx.dim_symbol, ctx.index_prices, benchmark)
+
+
+def total_return_history(spark: SparkSession, root: str) -> DataFrame:
+    ctx = FeedContext(spark, root)
+    return rt.total_return_history(ctx.market_prices, ctx.dim_symbol, ctx.silver_events)
+
+
+def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
+    ctx = FeedContext(spark, root)
+    return rt.signal_backtest(ctx.market_fact, ctx.dim_symbol)
+
+
+def daily_fact_changes(spark: SparkSession, root: str, landed_by: str | None = None) -> DataFrame:
+    """What bars landed after the processing date ``landed_by`` changed in the daily market fact.
+
+    A late correction also changes the indicators of later days, and a late bad bar removes its whole day. By default the 30 newest
+    processing dates count as new.
+    """
+    ctx = FeedContext(spark, root)
+    feed = ctx.feed("bar_feed")
+    if landed_by is None:
+        newest = feed.select("processing_date").distinct().orderBy(F.desc("processing_date")).limit(NEW_LANDINGS + 1).collect()
+        landed_by = newest[-1][0] if len(newest) > NEW_LANDINGS else ""
+    earlier = silver_bars(feed.where(F.col("processing_date") <= landed_by), ctx.as_of)
+    old = daily_market_fact(passing_bars(earlier, day_batch_errors(earlier)), ctx.dim_symbol, ctx.dim_date, ctx.as_of)
+    return rt.fact_changes(old, ctx.market_fact, ["symbol_key", "date_key"], FACT_MEASURES)
