@@ -10,6 +10,9 @@ Two words are near if one inserted, deleted or replaced letter turns one into th
    the same in both words, so that side is part of the list's key. Crowded lists are split once more, by the edited side
    with one letter left out.
 4. Words that meet in a list are compared.
+
+All tables here grow with the vocabulary, and Spark takes those with exploded rows for much smaller than they are. So their joins ask
+for a sort-merge join, which never gathers a side in the driver.
 """
 
 from __future__ import annotations
@@ -93,14 +96,14 @@ def near_words(words: DataFrame, least: int) -> DataFrame:
         F.sequence(F.lit(0), F.length(padded) - q), lambda at: F.struct(at.alias("start"), q.alias("length"), F.substring(padded, at + 1, q).alias("gram")))))
     grams = words.select("word", "n", F.explode(places).alias("g")).select("word", "n", "g.*")
     counted = grams.groupBy("gram").agg(F.count("*").alias("count"))
-    spelled = grams.join(counted, "gram").groupBy("word", "n").agg(F.collect_list(F.struct("start", "length", "count")).alias("counts"))
+    spelled = grams.hint("merge").join(counted, "gram").groupBy("word", "n").agg(F.collect_list(F.struct("start", "length", "count")).alias("counts"))
     listed = stored(spelled.mapInPandas(_listed(longest), "word string, n long, gram string, side string, rest string"), "gram_lists")
     crowded = cut(listed.groupBy("gram", "side").agg(F.count("*").alias("size")).filter(F.col("size") > CROWDED))
     shorter = F.transform(F.sequence(F.lit(1), F.length("rest")), lambda at: F.concat(F.substring("rest", F.lit(1), at - 1), F.substring("rest", at + 1, F.length("rest"))))
     split = F.when(F.col("size").isNull(), F.array(F.lit(""))).when(F.length("rest") > 0, F.array_distinct(F.array_append(shorter, F.col("rest")))).otherwise(F.array("rest"))
-    placed = listed.join(crowded, ["gram", "side"], "left").select("word", "n", F.xxhash64("gram", "side").alias("list"), F.explode(split).alias("part"))
+    placed = listed.hint("merge").join(crowded, ["gram", "side"], "left").select("word", "n", F.xxhash64("gram", "side").alias("list"), F.explode(split).alias("part"))
     placed = stored(placed.select("word", "n", F.xxhash64("list", "part").alias("list")), "gram_places")
-    a, b = placed.alias("a"), placed.alias("b")
+    a, b = placed.alias("a").hint("merge"), placed.alias("b")
     close = (F.col("a.word") < F.col("b.word")) & (F.levenshtein("a.word", "b.word", 1) == 1)
     pairs = a.join(b, (F.col("a.list") == F.col("b.list")) & close).select(F.col("a.word").alias("x"), F.col("a.n").alias("nx"), F.col("b.word").alias("y"), F.col("b.n").alias("ny"))
     pairs = stored(pairs.distinct(), "near_words")
@@ -121,7 +124,7 @@ def spelling_variants(words: DataFrame, least: int = 6, often: int = 5, ratio: i
     near = near_words(counted, least).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("n")).alias("less"), "near")).alias("best"))
     good = -F.col("best.less") >= ratio * F.col("n")
     forms = stored(
-        counted.join(near, "word", "left").select(
+        counted.hint("merge").join(near, "word", "left").select(
             "word", F.when(good, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(good, -F.col("best.less")).alias("form_n")
         ),
         "word_forms",
@@ -130,5 +133,5 @@ def spelling_variants(words: DataFrame, least: int = 6, often: int = 5, ratio: i
     roots, steps = cut(forms.filter("form is not null").select("word", F.col("form").alias("root"))), 0
     while steps != (steps := roots.agg(F.bit_xor(F.xxhash64("word", "root"))).first()[0]):
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = cut(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root")))
-    return forms.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+        roots = cut(roots.hint("merge").join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root")))
+    return forms.hint("merge").join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

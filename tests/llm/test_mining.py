@@ -47,6 +47,16 @@ def test_variants_equal_brute_force(spark, monkeypatch, frequent, crowded):
     assert any(form != root and form for _, form, root, *_ in want)
 
 
+def test_vocabulary_is_never_broadcast(spark):
+    words = spark.createDataFrame([(w,) for w in ("variant", "varient", "another") for _ in range(6)], "word string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        got = {r.word: r.n_near for r in sv.spelling_variants(words).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert got == {"variant": 1, "varient": 1, "another": 0}
+
+
 def test_no_words(spark):
     assert sv.spelling_variants(spark.createDataFrame([(None,)], "word string")).count() == 0
 
