@@ -1,4 +1,4 @@
-"""The raw socket log as typed tables, one for each kind of message, from one parse and one write.
+"""The raw socket log as typed tables, one for each kind of message, from one write.
 
 All tables lie under one folder, partitioned by table name. A field has the same type in every table, so a single write fills them all,
 and each table is read with its own declared schema. Broken and unknown messages are kept as text in ``rejected``.
@@ -104,16 +104,26 @@ def table_of_message() -> Column:
     return F.when(is_object & control, "control").when(is_object & known.isNotNull(), known).otherwise("rejected")
 
 
+def feed_rows(log: DataFrame) -> DataFrame:
+    """Every message of ``log(seq, received_at, payload)`` with its ``table_name`` and the columns of all tables, in order of tables.
+
+    Messages are gathered and sorted by table as they came, and only then spread over the columns of all tables: rows with all those
+    columns take several times the memory. A table name is never null, so the writer takes this order and doesn't sort again.
+    """
+    table = F.coalesce(table_of_message(), F.lit("rejected"))
+    named = log.select("seq", "received_at", "payload", F.try_parse_json("payload").alias("v")).select("seq", "received_at", "payload", table.alias("table_name"))
+    routed = named.hint("rebalance", "table_name").sortWithinPartitions("table_name").withColumn("v", F.try_parse_json("payload"))
+    users = {f: [t for t, fields in FIELDS.items() if f in fields] for fields in FIELDS.values() for f in fields}
+    columns = [F.when(F.col("table_name").isin(*tables), _value(f)).alias(column_name(f)) for f, tables in users.items()]
+    return routed.select("seq", "received_at", *columns, "table_name")
+
+
 def write_feed_tables(log: DataFrame, path: str) -> None:
     """Write every message of ``log(seq, received_at, payload)`` to its table under ``path``, replacing what is there.
 
     Fields of another type than declared become null. Tables without messages are written too, empty.
     """
-    routed = log.withColumn("v", F.try_parse_json("payload")).withColumn("table_name", table_of_message())
-    users = {f: [t for t, fields in FIELDS.items() if f in fields] for fields in FIELDS.values() for f in fields}
-    columns = [F.when(F.col("table_name").isin(*tables), _value(f)).alias(column_name(f)) for f, tables in users.items()]
-    wide = routed.select("seq", "received_at", *columns, "table_name")
-    tb.write_table(wide, path, None, "overwrite", ["table_name"])
+    feed_rows(log).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table_name").parquet(path)
     for name in FIELDS:
         if not tb.path_exists(log.sparkSession, f"{path}/table_name={name}"):
             log.sparkSession.createDataFrame([], table_schema(name)).write.parquet(f"{path}/table_name={name}")

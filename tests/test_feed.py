@@ -71,6 +71,14 @@ def test_every_message_lands_in_its_table(spark, scratch):
     assert one["ohlc"].time == dt.datetime(1970, 1, 1, 0, 1) and one["rejected"].payload == '{"T":"t"' and one["account"].cash == 12.5
 
 
+def test_messages_are_sorted_before_they_are_spread_over_columns(spark):
+    log = spark.createDataFrame([(1, dt.datetime(2026, 11, 2), "{}")], "seq long, received_at timestamp, payload string")
+    rows = ft.feed_rows(log)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [table_name") == 1 and "match_price" in plan and "match_price" not in plan[plan.index("Sort [") :]
+    assert not rows.schema["table_name"].nullable  # else the writer sorts again
+
+
 def test_closed_candles_survive_the_message_stream(spark, scratch):
     good = '{"T":"bc","symbol":"A\\"B","resolution":"1","open":1.005,"high":2,"low":1,"close":1.5,"volume":0,"time":60,"type":"STOCK","lastUpdated":9}'
     dropped = [good.replace('"close":1.5', x) for x in ('"close":0.004', '"close":null', '"other":1')] + [good.replace('"volume":0', '"volume":-1'), good.replace('"time":60', '"time":null')]
