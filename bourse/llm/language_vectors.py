@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.llm.shingles import mixed
@@ -24,8 +24,8 @@ BATCH_CHARS = 1 << 19
 UNKNOWN = "und"
 #: Cosines of unrelated vectors stay below this, four times their standard deviation.
 NOISE = 4 / DIMENSIONS**0.5
-#: A language's floor is this percentile of the cosines that texts in other languages have with it, taken from so many examples.
-STRANGE, FLOOR_ROWS = 99, 20_000
+#: A language's floor is this percentile of the cosines that texts in other languages have with it, counted in so many steps up to 1.
+STRANGE, STEPS = 99, 10_000
 _SPACE = 32
 
 
@@ -156,25 +156,31 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     return docs.select(*kept, _prediction("text", prototypes).alias("__found")).select(*kept, "__found.*")
 
 
-def language_floors(examples: DataFrame, prototypes: dict[str, np.ndarray], rows: int = FLOOR_ROWS) -> dict[str, float]:
+def language_floors(examples: DataFrame, prototypes: dict[str, np.ndarray]) -> dict[str, float]:
     """For each language the score below which a text is as unlike it as texts in the other languages are.
 
-    Taken from about ``rows`` rows of ``examples(text, lang)`` at most, chosen by the hash of their text. A floor is never below what
-    chance gives.
+    Taken from all rows of ``examples(text, lang)``: each task counts its cosines by steps, Spark adds the counts up, and the floor is the
+    percentile's step. A floor is never below what chance gives.
     """
-    examples = examples.select("text", "lang").dropna()
-    share = rows / max(1, examples.count())
+    names = np.array([*prototypes], dtype=object)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((len(names), 2 * STEPS + 1), np.int64)
         for batch in batches:
             cosines, lettered = _cosines(batch["text"], prototypes)
-            yield pd.DataFrame({"lang": batch["lang"][lettered], "cosines": list(cosines[lettered])})
-
-    chosen = examples.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-    sample = chosen.mapInPandas(run, "lang string, cosines array<float>").toPandas()
-    cosines = np.array(sample["cosines"].to_list(), float).reshape(-1, len(prototypes))
-    strange = [cosines[(sample["lang"] != lang).to_numpy(), k] for k, lang in enumerate(prototypes)]
-    return {lang: max(NOISE, float(np.percentile(x, STRANGE)) if len(x) else 0) for lang, x in zip(prototypes, strange)}
+            steps = np.clip(np.ceil(cosines * STEPS), -STEPS, STEPS).astype(int) + STEPS
+            for k, lang in enumerate(names):
+                counts[k] += np.bincount(steps[lettered & (batch["lang"] != lang).to_numpy(), k], minlength=2 * STEPS + 1)
+        k, step = counts.nonzero()
+        yield pd.DataFrame({"lang": names[k], "step": step - STEPS, "n": counts[k, step]})
+
+    parts = examples.select("text", "lang").dropna().mapInPandas(run, "lang string, step long, n long")
+    by_lang = Window.partitionBy("lang")
+    counted = parts.groupBy("lang", "step").agg(F.sum("n").alias("n")).select(
+        "lang", "step", F.sum("n").over(by_lang.orderBy("step")).alias("up_to"), F.sum("n").over(by_lang).alias("total")
+    )
+    found = dict(counted.filter(F.col("up_to") * 100 >= F.col("total") * STRANGE).groupBy("lang").agg(F.min("step")).collect())
+    return {lang: max(NOISE, found.get(lang, 0) / STEPS) for lang in prototypes}
 
 
 def in_known_languages(docs: DataFrame, examples: Column) -> DataFrame:

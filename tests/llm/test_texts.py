@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -9,6 +10,7 @@ import pytest
 from helpers import LOWER
 from pyspark.sql import functions as F
 
+from bourse.llm import language_vectors as lv
 from bourse.llm import token_planes
 from bourse.llm.chat_parts import PART, chat_digests, format_chats, read_chats, text_parts
 from bourse.llm.decontaminate import contamination, remove_passages
@@ -217,6 +219,19 @@ def test_unlearned_languages_go(spark, data_dir):
     assert got.count() >= 0.98 * docs.count()
 
 
+def test_language_floors_count_every_example(spark):
+    # Made-up texts of two languages that share some letters.
+    rnd = random.Random(6)
+    rows = [("".join(rnd.choices(("abcd ", "bcde ")[k % 2], k=30)), "xy"[k % 2]) for k in range(24_000)]
+    examples = spark.createDataFrame([*rows, (None, "x"), ("abc", None), ("12", "y")], "text string, lang string")
+    known = learn_languages(examples)
+    cosines, _ = lv._cosines([text for text, _ in rows], known)
+    langs = np.array([lang for _, lang in rows])
+    want = {lang: np.percentile(cosines[langs != lang, k], lv.STRANGE) for k, lang in enumerate(known)}
+    got = lv.language_floors(examples, known)
+    assert min(want.values()) > lv.NOISE and got == pytest.approx(want, abs=2 / lv.STEPS)
+
+
 def test_grades_of_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(os.path.join(data_dir, "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
     model = fit_grades(graded_examples(docs.filter(~is_held_out(F.col("doc_id"))), labels))
