@@ -68,6 +68,9 @@ EMIT_SCHEMA = StructType([
 ])
 
 
+_MESSAGE = ["t", "open", "high", "low", "close", "volume", "r", "last_updated"]
+
+
 def _session_end_ms(session_date: dt.date) -> int:
     midnight = dt.datetime.combine(session_date + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
     return int(midnight.timestamp() * 1000) - LOCAL_OFFSET_SECONDS * 1000
@@ -94,11 +97,8 @@ def update_session(key, batches, state):
     arrived = set()
     start = None
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            ti = int(row.t)
-            new = (float(row.open), float(row.high), float(row.low), float(row.close), int(row.volume),
-                   int(row.r), int(row.last_updated))
-            old = series.find(ti)
+        for ti, *new in zip(*(pdf[c].tolist() for c in _MESSAGE)):
+            new, old = tuple(new), series.find(ti)
             # Latest arrival wins; ties go to the vendor stamp, then close, then volume.
             if old is None or _rank(new) > _rank(old):
                 arrived.add(ti)
