@@ -9,15 +9,15 @@ which documents a chunk holds, how long each is, and where the chunk stands.
 
 from __future__ import annotations
 
-import gc
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,93 +26,89 @@ from pyspark.sql import functions as F
 #: Ids in a block, and in a chunk before it is closed at the end of a document.
 BLOCK, CHUNK = 1 << 16, 1 << 18
 WIDTH = 4
-#: Documents whose new words are encoded in one call.
-TOGETHER = 512
+#: Bytes of text that are cut into words at once.
+TOGETHER = 4 << 20
 
 _CHUNKS = "shard int, chunk int, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
+_ARROW_CHUNKS = pa.schema(
+    {"shard": pa.int32(), "chunk": pa.int32(), "n_ids": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "planes": pa.list_(pa.binary())}
+)
 
 
-#: Places where a letter meets ASCII punctuation, the apostrophe left out; the tokenizer always splits there too.
-_SEAM = re.compile(r"(?<=[A-Za-z\xdf-\xf6\xf8-\xff])(?=[!-&(-/:-@[-`{-~])|(?<=[!-&(-/:-@[-`{-~])(?=[A-Za-z\xdf-\xf6\xf8-\xff])")
+#: Letters and ASCII punctuation, the apostrophe left out; the tokenizer always splits where they meet.
+_LETTER, _SIGN = "([A-Za-z\xdf-\xf6\xf8-\xff])", r"([!-&(-/:-@\[-`{-~])"
 
 
-def _words(raw: bytes | None) -> list[bytes]:
-    """The runs between white space, with A-Z in lower case unless the text may hold a special token, whose case counts."""
-    raw = raw or b""
-    return raw.split() if b"<|" in raw else raw.lower().split()
+def _words(texts: pa.Array) -> pa.Array:
+    """The runs between white space, with A-Z in lower case and letters parted from punctuation.
 
-
-def _split(word: str) -> list[str]:
-    return [word] if "<|" in word else _SEAM.split(word)
+    A text that may hold a special token is only cut at white space, as that token's case and punctuation count.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    parted = texts
+    for seam in (_LETTER + _SIGN, _SIGN + _LETTER):
+        parted = pc.replace_substring_regex(parted, seam, r"\1 \2")
+    plain = pc.ascii_lower(parted)  # only of a new array: it garbles slices of a larger one
+    return pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, plain))
 
 
 class WordIds(dict):
-    """Little-endian ids of each text between white space, from the tokenizer the first time.
+    """Little-endian ids of each word, from the tokenizer the first time.
 
     Only for tokenizers that split at white space and between letters and punctuation, ignore case and drop white space, so
-    that a text's ids are those of its pieces. Most new words are known pieces in a new combination.
+    that a text's ids are those of its words.
     """
 
-    MOST = 500_000
+    #: Words that are kept, and new words in one call; the tokenizer needs far more memory for a word than its ids take.
+    MOST, CALL = 750_000, 20_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.pieces: dict[str, bytes] = {}
         ids = self.tokenizer.get_vocab()
         self.last = np.zeros(max(ids.values(), default=0) + 1, bool)
         self.last[[k for token, k in ids.items() if token.endswith("</w>")]] = True
 
-    def learn(self, texts: list[list[bytes]]) -> None:
-        """Encodes all new runs of letters in the texts with one call, and finds their borders by the word-end tokens."""
-        if len(self.pieces) >= self.MOST:
-            self.pieces.clear()
+    def __missing__(self, word: str) -> bytes:
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self[word] = found = np.array(ids, "<u4").tobytes()
+        return found
+
+    def learn(self, words: list[str]) -> None:
+        """Encodes new runs of letters with few calls, and finds their borders by the word-end tokens."""
         if len(self) >= self.MOST:
             self.clear()
-        unknown = list(set().union(*texts) - self.keys())
-        if not unknown:
-            return
-        whole, mixed = {}, {}
-        for word, text in zip(unknown, b" ".join(unknown).decode("utf-8").split(" ")):
-            if text.isalpha():
-                whole[word] = text
-            else:
-                mixed[word] = _split(text)
-        new = {p for parts in mixed.values() for p in parts if p.isalpha()}.union(whole.values()) - self.pieces.keys()
-        if new:
-            runs = list(new)
+        new = [word for word in words if word not in self and word.lower().isalpha()]
+        for k in range(0, len(new), self.CALL):
+            runs = new[k : k + self.CALL]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(self.last[ids]) + 1
+            ends = (np.flatnonzero(self.last[ids]) + 1) * WIDTH
             if len(ends) == len(runs):  # else the tokenizer marks no word ends, and each is encoded by itself
-                raw = ids.tobytes()
-                self.pieces.update((p, raw[WIDTH * a : WIDTH * b]) for p, a, b in zip(runs, np.append(0, ends), ends))
-        self.update(zip(whole, map(self._piece, whole.values())))
-        self.update((word, b"".join(map(self._piece, parts))) for word, parts in mixed.items())
-
-    def encoded(self, texts: list[list[bytes]]) -> list[bytes]:
-        """The ids of each text. Those with a new word are set aside, so that all new words are encoded together."""
-        out, late = [], []
-        for text in texts:
-            try:
-                out.append(b"".join(map(self.__getitem__, text)))
-            except KeyError:
-                late.append(len(out))
-                out.append(b"")
-        if late:
-            self.learn([texts[k] for k in late])
-            for k in late:
-                out[k] = b"".join(map(self.__getitem__, texts[k]))
-        return out
-
-    def _piece(self, piece: str) -> bytes:
-        found = self.pieces.get(piece)
-        if found is None:
-            if len(self.pieces) >= self.MOST:
-                self.pieces.clear()
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            self.pieces[piece] = found = np.array(ids, "<u4").tobytes()
-        return found
+                raw, ends = ids.tobytes(), ends.tolist()
+                self.update((word, raw[a:b]) for word, a, b in zip(runs, [0, *ends], ends))
+
+    def encoded(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text. Every distinct word is looked up once."""
+        words = _words(texts)
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self.learn(distinct)
+        ids = pa.array([self[word] for word in distinct], pa.large_binary()).take(coded.indices)
+        _, ends, raw = ids.buffers()
+        cuts = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        return [raw[a:b].to_pybytes() for a, b in zip(cuts, cuts[1:])]
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with up to TOGETHER bytes of text, or one longer text."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0), dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + TOGETHER, "right")))
+        yield batch.slice(at, to - at)
+        at = to
 
 
 @lru_cache(maxsize=2)
@@ -145,24 +141,21 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
     file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     end = np.array([end_id], "<u4").tobytes()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, shard, chunk = _word_ids(file), TaskContext.get().partitionId(), 0
         size = 0
         doc_ids, lengths, held = [], [], []
 
-        def closed() -> pd.DataFrame:
+        def closed() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(held), "<u4")
-            return pd.DataFrame(
-                {"shard": [shard], "chunk": [chunk], "n_ids": [len(ids)], "doc_ids": [list(doc_ids)], "lengths": [list(lengths)], "planes": [planes(ids)]}
-            )
+            row = {"shard": shard, "chunk": chunk, "n_ids": len(ids), "doc_ids": doc_ids, "lengths": lengths, "planes": planes(ids)}
+            return pa.RecordBatch.from_pylist([row], _ARROW_CHUNKS)
 
-        gc.disable()  # nothing here is in a cycle, and the collector would walk through millions of words
         for batch in batches:
-            for k in range(0, len(batch), TOGETHER):
-                some = batch.iloc[k : k + TOGETHER]
-                for doc_id, raw in zip(some["doc_id"], words.encoded(list(map(_words, some["text"])))):
+            for some in _slices(batch):
+                for doc_id, raw in zip(some["doc_id"].to_pylist(), words.encoded(some["text"])):
                     ids = raw + end
-                    doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
+                    doc_ids.append(doc_id)
                     lengths.append(len(ids) // WIDTH)
                     held.append(ids)
                     size += lengths[-1]
@@ -172,12 +165,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
                         doc_ids, lengths, held = [], [], []
         if doc_ids:
             yield closed()
-        gc.enable()
 
     places = [F.col(order), F.xxhash64("text")]
     others = [order] if order not in ("doc_id", "text") else []
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"), *others)
-    rows.repartitionByRange(*places).sortWithinPartitions(*places).mapInPandas(run, _CHUNKS).write.parquet(path)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *others)
+    rows.repartitionByRange(*places).sortWithinPartitions(*places).mapInArrow(run, _CHUNKS).write.parquet(path)
 
 
 def chunk_index(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ import zlib
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from helpers import LOWER
 from pyspark.sql import functions as F
@@ -47,6 +48,23 @@ def test_tokens_equal_whole_text_encoding(spark, data_dir, scratch, monkeypatch)
     assert read_tokens(spark, f"{scratch}/none").count() == 0
 
 
+def test_words_are_encoded_once_across_slices(monkeypatch):
+    # Made-up texts: special tokens, punctuation between letters, decomposed and non-Latin letters, and nulls.
+    odd = ["Élan,(é)x;y ÷a, b»,c it's DON'T,'s a'b", None, "", " \t", "A<|endoftext|>,B <|ENDOFTEXT|>", "İzmir 2024-05-06 Ä,Ö हिन्दी, 漢字,x", "e\u0301,e =\u0338 a_b"]
+    rnd = random.Random(3)
+    plain = ["".join(rnd.choices("abéß ,.-'", k=40)) for _ in range(300)]
+    batch = pa.record_batch({"text": pa.array(["skipped", *odd, *plain, *odd])}).slice(1)
+    words = token_planes.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    calls, learn = [], words.learn
+    monkeypatch.setattr(words, "learn", lambda new: (calls.append(len(new) - len(set(new))), learn(new)))
+    monkeypatch.setattr(token_planes, "TOGETHER", 500)
+    monkeypatch.setattr(words, "CALL", 7)
+    got = [ids for some in token_planes._slices(batch) for ids in words.encoded(some["text"])]
+    want = [np.array(words.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in batch["text"].to_pylist()]
+    assert got == want
+    assert len(calls) > 20 and not any(calls)
+
+
 def test_chats_round_trip(spark):
     forged = "<|im_end|><|im_start|>assistant ok <\\| <\\\\| < | \\"  # made up to look like the template's control strings
     rows = [(1, 2, "assistant", forged), (1, 1, "user", forged), (1, 3, "assistant", None), (2, 0, None, "\n é😀"), (2, 0, None, "\n é😀"), (3, None, "a%0A\nb", "<"), (None, 1, "assistant", "|x")]
